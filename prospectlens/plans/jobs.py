@@ -298,3 +298,57 @@ def multi_assignment_people_job(spark, data_dir):
 def top_lifetime_donors_job(spark, data_dir):
     constituent = _table(spark, data_dir, "constituent")
     return activity.top_lifetime_donors(constituent, summaries.giving_summary(_table(spark, data_dir, "gift")))
+
+
+# ---- streams -----------------------------------------------------------------
+
+def _stream_folder(spark: SparkSession, name: str) -> str:
+    import uuid
+    return f"{output_root(spark)}/streams/{name}-{uuid.uuid4().hex[:10]}"
+
+
+def _summary_stream(spark, data_dir, summary):
+    from ..streaming.summaries import run_summary_stream
+    root = _stream_folder(spark, summary)
+    return run_summary_stream(spark, data_dir, summary, f"{root}/result", f"{root}/_checkpoint")
+
+
+def _load_stream(spark, data_dir, table):
+    from ..streaming.loads import run_load_stream
+    root = _stream_folder(spark, f"{table}_load")
+    return run_load_stream(spark, data_dir, table, f"{root}/{table}", f"{root}/_checkpoint")
+
+
+def gift_load_stream_job(spark, data_dir):
+    """Append arriving gift files to a stored gift table."""
+    return _load_stream(spark, data_dir, "gift")
+
+
+def engagement_load_stream_job(spark, data_dir):
+    """Append arriving interaction files to a stored engagement table."""
+    return _load_stream(spark, data_dir, "engagement")
+
+
+def giving_summary_stream_job(spark, data_dir):
+    """Giving summary kept current from arriving gift files."""
+    return _summary_stream(spark, data_dir, "giving_summary")
+
+
+def engagement_summary_stream_job(spark, data_dir):
+    """Engagement summary kept current from arriving interaction files."""
+    return _summary_stream(spark, data_dir, "engagement_summary")
+
+
+def external_summary_stream_job(spark, data_dir):
+    """Outside-giving summary kept current from arriving screening files."""
+    return _summary_stream(spark, data_dir, "external_giving_summary")
+
+
+def giving_trend_stream_job(spark, data_dir):
+    """Fiscal-year giving trend kept current from arriving gift files."""
+    return _summary_stream(spark, data_dir, "giving_trend")
+
+
+def gift_entry_by_day_job(spark, data_dir):
+    """Gift rows entered per day, kept current from arriving gift files."""
+    return _summary_stream(spark, data_dir, "gift_entry_by_day")

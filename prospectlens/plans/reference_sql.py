@@ -116,3 +116,10 @@ SELECT constituent_id, CAST(count(*) AS BIGINT) AS assignment_rows,
   CAST(count(DISTINCT assigned_to) AS BIGINT) AS distinct_officers,
   coalesce(list_sort(list(DISTINCT status) FILTER (WHERE status IS NOT NULL)), []::VARCHAR[]) AS statuses
 FROM assignment GROUP BY constituent_id HAVING count(*) >= 2"""
+
+GIFT_ENTRY_BY_DAY_SQL = """
+SELECT CAST(created_at AS DATE) AS entry_date, CAST(count(*) AS BIGINT) AS rows,
+  CAST(coalesce(sum(CASE WHEN is_hard_credit = TRUE THEN gift_amount ELSE 0 END), 0) AS DECIMAL(25,2))
+    AS hard_credit_total,
+  CAST(count(*) FILTER (WHERE date_diff('day', gift_date, CAST(created_at AS DATE)) > 60) AS BIGINT) AS late_rows
+FROM gift WHERE created_at IS NOT NULL GROUP BY CAST(created_at AS DATE)"""
