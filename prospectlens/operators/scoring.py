@@ -125,29 +125,38 @@ def score_bounds(config: ModelConfig = DEFAULT_CONFIG) -> tuple[int, int]:
     return aff_min + prop_min, aff_max + prop_max
 
 
-def scored_people(constituent: DataFrame, gift: DataFrame, engagement: DataFrame,
-                  external: DataFrame | None, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Eligible person rows with their summaries and both scorecards.
-
-    One row per eligible constituent row.  The summaries are aggregated
-    before the join (never the raw child rows), so the joins are one-to-one
-    on the person key; all sides are hash-partitioned on that key, which
-    lets Spark chain the left joins without reshuffling the people.
+def score_people(people: DataFrame, giving: DataFrame, engagement_measures_: DataFrame,
+                 external_summary: DataFrame | None, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Join precomputed per-person summaries to eligible people and add both scorecards.
+
+    `engagement_measures_` must carry the `declined` flag next to the
+    engagement summary columns.  Summaries are one row per person, so the
+    left joins are one-to-one; all sides are hash-partitioned on the person
+    key, which lets Spark chain the joins without reshuffling the people.
     Summaries grow with the population, so no side is forced to broadcast.
     """
-    people = eligible_constituents(constituent)
-    rows = (people
-            .join(giving_summary(gift, config), KEY, "left")
-            .join(engagement_measures(engagement, config, with_declined=True), KEY, "left"))
+    rows = people.join(giving, KEY, "left").join(engagement_measures_, KEY, "left")
     aff = affinity_components(config)
     rows = rows.withColumns(aff).withColumn("total_affinity_score", total(aff))
-    if external is not None:
-        rows = rows.join(external_giving_summary(external, config), KEY, "left")
+    if external_summary is not None:
+        rows = rows.join(external_summary, KEY, "left")
         prop = propensity_components(config)
         rows = rows.withColumns(prop).withColumn("total_propensity_score", total(prop))
     return rows
 
 
+def scored_people(constituent: DataFrame, gift: DataFrame, engagement: DataFrame,
+                  external: DataFrame | None, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Eligible person rows with their summaries and both scorecards.
+
+    One row per eligible constituent row.  The summaries are aggregated
+    before the join (never the raw child rows).
+    """
+    return score_people(eligible_constituents(constituent), giving_summary(gift, config),
+                        engagement_measures(engagement, config, with_declined=True),
+                        None if external is None else external_giving_summary(external, config), config)
+
+
 def affinity_score(constituent: DataFrame, gift: DataFrame, engagement: DataFrame,
                    config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Attachment to the institution: eight components and their total (-2 to 12)."""

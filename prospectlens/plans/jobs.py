@@ -352,3 +352,23 @@ def giving_trend_stream_job(spark, data_dir):
 def gift_entry_by_day_job(spark, data_dir):
     """Gift rows entered per day, kept current from arriving gift files."""
     return _summary_stream(spark, data_dir, "gift_entry_by_day")
+
+
+# ---- whole-model jobs ----------------------------------------------------------
+
+def deploy_prospect_model_job(spark, data_dir):
+    """Build and store the whole model under the output folder."""
+    from .deploy import deploy_prospect_model
+    return deploy_prospect_model(spark, data_dir, f"{output_root(spark)}/model_build")
+
+
+def publish_reports_job(spark, data_dir):
+    """Store the five standard reports from one grading."""
+    from .deploy import publish_reports
+    return publish_reports(spark, data_dir, f"{output_root(spark)}/published")
+
+
+def register_views_job(spark, data_dir):
+    """Publish the six derived views for ad hoc SQL."""
+    from .deploy import build_derived, register_views
+    return register_views(spark, build_derived(tables(spark, data_dir)))

@@ -68,6 +68,11 @@ def ungraded_rows(tables: dict[str, DataFrame], config: ModelConfig = DEFAULT_CO
     """
     scored = scored_people(tables["constituent"], tables["gift"], tables["engagement"],
                            tables["external_giving"], config)
+    return rows_from_scored(scored, tables["assignment"])
+
+
+def rows_from_scored(scored: DataFrame, assignment: DataFrame) -> DataFrame:
+    """Unified rows before grading from scored eligible people and assignments."""
     types = dict(scored.dtypes)
     # Per id: d eligible rows, and the multiset of their affinity totals (at
     # most one entry per possible score, so bounded by the score range).
@@ -84,7 +89,7 @@ def ungraded_rows(tables: dict[str, DataFrame], config: ModelConfig = DEFAULT_CO
               .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("pair.m") * F.col("d"))))
               .withColumn("total_affinity_score", F.col("pair.a"))
               .drop("mix", "d", "pair", "_copy"))
-    rows = paired.join(assignment_side(tables["assignment"]), KEY, "left")
+    rows = paired.join(assignment_side(assignment), KEY, "left")
     return rows.select(
         *IDENTITY, *[n for n, _ in GIVING], *[n for n, _ in ENGAGEMENT], *[n for n, _ in EXTERNAL],
         "total_affinity_score", "total_propensity_score",

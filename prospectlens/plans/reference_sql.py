@@ -5,7 +5,8 @@ boundaries, or on top-k ties, have no entry here; tests check their laws.
 """
 
 from ..functions.sql_text import percentage, rounded_ratio
-from ..operators.reference_sql import UNIFIED_ROWS_CTE_SQL
+from ..operators.reference_sql import (AFFINITY_SCORE_SQL, ENGAGEMENT_SUMMARY_SQL, EXTERNAL_GIVING_SUMMARY_SQL,
+                                       GIVING_SUMMARY_SQL, PROPENSITY_SCORE_SQL, UNIFIED_ROWS_CTE_SQL)
 
 
 def _participation(key: str) -> str:
@@ -123,3 +124,27 @@ SELECT CAST(created_at AS DATE) AS entry_date, CAST(count(*) AS BIGINT) AS rows,
     AS hard_credit_total,
   CAST(count(*) FILTER (WHERE date_diff('day', gift_date, CAST(created_at AS DATE)) > 60) AS BIGINT) AS late_rows
 FROM gift WHERE created_at IS NOT NULL GROUP BY CAST(created_at AS DATE)"""
+
+
+_UNIFIED_COUNT_SQL = f"WITH {UNIFIED_ROWS_CTE_SQL} SELECT count(*) FROM unified"
+
+_DERIVED_COUNTS = [
+    ("giving_summary", f"SELECT count(*) FROM ({GIVING_SUMMARY_SQL})"),
+    ("engagement_summary", f"SELECT count(*) FROM ({ENGAGEMENT_SUMMARY_SQL})"),
+    ("external_giving_summary", f"SELECT count(*) FROM ({EXTERNAL_GIVING_SUMMARY_SQL})"),
+    ("affinity_score", f"SELECT count(*) FROM ({AFFINITY_SCORE_SQL})"),
+    ("propensity_score", f"SELECT count(*) FROM ({PROPENSITY_SCORE_SQL})"),
+    ("unified_prospect_model", _UNIFIED_COUNT_SQL),
+]
+
+DEPLOY_DATASET_COUNTS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS dataset, CAST(count(*) AS BIGINT) AS rows FROM {t}"
+     for t in ("constituent", "gift", "engagement", "external_giving", "assignment")]
+    + [f"SELECT '{name}', CAST(({sql}) AS BIGINT)" for name, sql in _DERIVED_COUNTS])
+
+_VIEW_OF = {"giving_summary": "v_nu_giving_summary", "engagement_summary": "v_engagement_summary",
+            "external_giving_summary": "v_external_giving_summary", "affinity_score": "v_affinity_score",
+            "propensity_score": "v_propensity_score", "unified_prospect_model": "v_unified_prospect_model"}
+
+REGISTERED_VIEW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{_VIEW_OF[name]}' AS view_name, CAST(({sql}) AS BIGINT) AS rows" for name, sql in _DERIVED_COUNTS)
