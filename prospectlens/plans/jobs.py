@@ -372,3 +372,19 @@ def register_views_job(spark, data_dir):
     """Publish the six derived views for ad hoc SQL."""
     from .deploy import build_derived, register_views
     return register_views(spark, build_derived(tables(spark, data_dir)))
+
+
+# ---- exploration -----------------------------------------------------------------
+
+def prospect_segmentation_job(spark, data_dir):
+    """k-means segments of eligible people, labelled best-first, per person row."""
+    from .segmentation import segment_prospects
+    t = tables(spark, data_dir)
+    scored = scoring.scored_people(t["constituent"], t["gift"], t["engagement"], t["external_giving"])
+    return segment_prospects(scored)
+
+
+def scoring_what_if_job(spark, data_dir):
+    """Grades of the standard model against a model with every recency window a year later."""
+    from .whatif import NEXT_YEAR_VARIANT, compare_models
+    return compare_models(tables(spark, data_dir), NEXT_YEAR_VARIANT)
