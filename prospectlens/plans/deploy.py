@@ -57,7 +57,7 @@ def build_derived(tables: dict[str, DataFrame], config: ModelConfig = DEFAULT_CO
     ext_s = summaries.external_giving_summary(tables["external_giving"], config)
     people = scoring.eligible_constituents(tables["constituent"])
     scored = scoring.score_people(people, gift_s, eng_m, ext_s, config)
-    graded = model.quantile_groups(model.rows_from_scored(scored, tables["assignment"]),
+    graded = model.quantile_groups(model.rows_from_scored(scored, tables["assignment"], config),
                                    F.col("score_sum"), config.grade_labels, scoring.score_bounds(config))
     return {
         "giving_summary": gift_s,

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, ModelConfig
 from ..operators.assignments import assignment_side
 from ..operators.grading import quantile_groups
-from ..operators.scoring import combined_score_column, score_bounds, scored_people
+from ..operators.scoring import (affiliation_points, combined_score_column, constituent_type_points,
+                                score_bounds, scored_people)
 from ..operators.summaries import KEY
 
 IDENTITY = ("constituent_id", "full_name", "first_name", "last_name", "class_year", "degree_type",
@@ -68,27 +69,41 @@ def ungraded_rows(tables: dict[str, DataFrame], config: ModelConfig = DEFAULT_CO
     """
     scored = scored_people(tables["constituent"], tables["gift"], tables["engagement"],
                            tables["external_giving"], config)
-    return rows_from_scored(scored, tables["assignment"])
+    return rows_from_scored(scored, tables["assignment"], config)
 
 
-def rows_from_scored(scored: DataFrame, assignment: DataFrame) -> DataFrame:
-    """Unified rows before grading from scored eligible people and assignments."""
-    types = dict(scored.dtypes)
-    # Per id: d eligible rows, and the multiset of their affinity totals (at
-    # most one entry per possible score, so bounded by the score range).
-    mix = (scored.groupBy(KEY, "total_affinity_score").agg(F.count(F.lit(1)).alias("m"))
+def _own_points(config: ModelConfig):
+    """The part of a row's affinity that comes from the person row itself, not its id's summaries."""
+    return constituent_type_points(config) + affiliation_points(config)
+
+
+def rows_from_scored(scored: DataFrame, assignment: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Unified rows before grading from scored eligible people and assignments.
+
+    A row's affinity splits into the id's part (summaries) and its own part
+    (person type and affiliation flag).  Each row c of an id with d eligible
+    rows is paired with every eligible row a of the id (taking a's own part)
+    and, for propensity, again with each of the d rows; so c is repeated
+    once per (own part, count m) entry of the id's multiset, m * d times.
+    The multiset has at most one entry per possible own-part value, and is
+    built from the person table alone.
+    """
+    own = _own_points(config)
+    mix = (scored.select(KEY, own.alias("own"))
+           .groupBy(KEY, "own").agg(F.count(F.lit(1)).alias("m"))
            .groupBy(KEY)
-           .agg(F.collect_list(F.struct(F.col("total_affinity_score").alias("a"), F.col("m"))).alias("mix"),
-                F.sum("m").alias("d")))
+           .agg(F.collect_list(F.struct(F.col("own"), F.col("m"))).alias("mix"), F.sum("m").alias("d")))
+    types = dict(scored.dtypes)
     base = scored.select(
         *[F.col(c) for c in IDENTITY if c != KEY], KEY,
         *_zero_filled(GIVING, types), *_zero_filled(ENGAGEMENT, types), *_zero_filled(EXTERNAL, types),
+        (F.col("total_affinity_score") - own).alias("_id_part"),
         "total_propensity_score", F.col("updated_at").alias("record_last_updated"))
     paired = (base.join(mix, KEY)
               .withColumn("pair", F.explode("mix"))
               .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("pair.m") * F.col("d"))))
-              .withColumn("total_affinity_score", F.col("pair.a"))
-              .drop("mix", "d", "pair", "_copy"))
+              .withColumn("total_affinity_score", (F.col("_id_part") + F.col("pair.own")).cast("int"))
+              .drop("mix", "d", "pair", "_copy", "_id_part"))
     rows = paired.join(assignment_side(assignment), KEY, "left")
     return rows.select(
         *IDENTITY, *[n for n, _ in GIVING], *[n for n, _ in ENGAGEMENT], *[n for n, _ in EXTERNAL],
