@@ -37,13 +37,3 @@ def fiscal_year_of(date_col: Column, start_month: int = 7) -> Column:
 def fill_fiscal_year(stored: Column, date_col: Column, start_month: int = 7) -> Column:
     """The stored fiscal year when present, otherwise the one derived from the date."""
     return F.coalesce(stored, fiscal_year_of(date_col, start_month)).cast("int")
-
-
-def count_distinct_years(year_col: Column) -> Column:
-    """Distinct non-NULL years in a group.
-
-    Years per group are few and bounded, so a set keeps the aggregation to a
-    single hash-aggregate pass instead of the row expansion Spark uses for
-    several exact distinct counts in one aggregate.
-    """
-    return F.size(F.collect_set(year_col)).cast("bigint")

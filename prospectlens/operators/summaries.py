@@ -1,12 +1,21 @@
 """Per-person summaries of giving, engagement and outside philanthropy.
 
 Each summary returns one row per `constituent_id` found in its input
-(orphans and ineligible people included).  All are single `groupBy` passes:
-Spark aggregates partially on the map side, so a person holding a large share
-of the rows (a roll-up record) costs one partial row per map task rather than
-one oversized reduce group.  Exact distinct counts of record ids use Spark's
-distinct-aggregate rewrite, which shuffles on (person, id) first and so also
-spreads a hot person over many tasks.
+(orphans and ineligible people included).
+
+Exact distinct counts are computed by explicit pre-aggregation rather than
+by Spark's rewrite of several `count(DISTINCT)` in one aggregate (which
+expands every input row once per distinct column before shuffling):
+
+* measures over years (sums, maxima, flags, distinct years) are first
+  aggregated per (person, year), then per person;
+* distinct record ids are counted as groups of (person, id).
+
+Both first steps aggregate map-side and shuffle on a compound key, so a
+person holding a large share of all rows (a roll-up record) is spread over
+many tasks and reaches the per-person step already reduced.  The two
+per-person results are joined on the person key, on which both are already
+hash-partitioned.
 """
 
 from __future__ import annotations
@@ -15,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ModelConfig
-from ..functions.columns import any_row, count_distinct_years
+from ..functions.columns import any_row
 from ..functions.rounding import exact_mean
 
 KEY = "constituent_id"
@@ -39,6 +48,12 @@ def _in_campaign(fy: Column, config: ModelConfig) -> Column:
     return fy.between(config.campaign_first_fy, config.campaign_last_fy)
 
 
+def distinct_count(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Distinct non-NULL `value` per `keys`, as a count of (keys, value) groups."""
+    return (df.where(F.col(value).isNotNull()).select(*keys, value).distinct()
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias(name)))
+
+
 def giving_summary(gift: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Hard-credit giving per person with the campaign consistency score.
 
@@ -47,26 +62,27 @@ def giving_summary(gift: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> Dat
     exact, rounded half away from zero to 6 decimals.
     """
     fy = F.col("fiscal_year")
-    level = F.col("gift_level")
-    flags = [any_row(level == label).alias(f"has_{label.lower()}_gift")
-             for label, _ in config.gift_level_points]
-    agg = (hard_credit(gift)
-           .groupBy(KEY)
-           .agg(F.count_distinct("gift_id").alias("total_gift_count"),
-                count_distinct_years(fy).alias("giving_years"),
-                F.sum("gift_amount").alias("lifetime_giving"),
-                F.max("gift_amount").alias("largest_gift"),
-                F.count("gift_amount").alias("_amounts"),
-                F.min(fy).alias("first_giving_fy"),
-                F.max(fy).alias("most_recent_fy"),
-                *flags,
-                any_row(fy.isin(*config.recent_gift_years)).alias("recent_giver_flag"),
-                count_distinct_years(F.when(_in_campaign(fy, config), fy)).alias("campaign_giving_years")))
-    level_cols = [f"has_{label.lower()}_gift" for label, _ in config.gift_level_points]
-    return agg.select(
-        KEY, "total_gift_count", "giving_years", "lifetime_giving", "largest_gift",
+    hard = hard_credit(gift)
+    levels = [(f"has_{label.lower()}_gift", F.col("gift_level") == label) for label, _ in config.gift_level_points]
+    per_year = hard.groupBy(KEY, "fiscal_year").agg(
+        F.sum("gift_amount").alias("_sum"), F.count("gift_amount").alias("_n"),
+        F.max("gift_amount").alias("_max"), *[any_row(cond).alias(name) for name, cond in levels])
+    per_person = per_year.groupBy(KEY).agg(
+        F.count(fy).alias("giving_years"),
+        F.sum("_sum").cast("decimal(25,2)").alias("lifetime_giving"),
+        F.max("_max").alias("largest_gift"),
+        F.sum("_n").alias("_amounts"),
+        F.min(fy).alias("first_giving_fy"),
+        F.max(fy).alias("most_recent_fy"),
+        *[F.max(name).alias(name) for name, _ in levels],
+        any_row(fy.isin(*config.recent_gift_years)).alias("recent_giver_flag"),
+        F.count(F.when(_in_campaign(fy, config), fy)).alias("campaign_giving_years"))
+    gifts = distinct_count(hard, [KEY], "gift_id", "total_gift_count")
+    return per_person.join(gifts, KEY, "left").select(
+        KEY, F.coalesce(F.col("total_gift_count"), F.lit(0)).cast("bigint").alias("total_gift_count"),
+        "giving_years", "lifetime_giving", "largest_gift",
         exact_mean(F.col("lifetime_giving"), F.col("_amounts"), 6, 19, 2).alias("avg_gift"),
-        "first_giving_fy", "most_recent_fy", *level_cols, "recent_giver_flag",
+        "first_giving_fy", "most_recent_fy", *[name for name, _ in levels], "recent_giver_flag",
         "campaign_giving_years",
         consistency_points(F.col("campaign_giving_years"), config).alias("consistency_score"))
 
@@ -74,9 +90,9 @@ def giving_summary(gift: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> Dat
 def giving_consistency(gift: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Campaign years given in (hard credit) and the 0-2 consistency points."""
     fy = F.col("fiscal_year")
-    return (hard_credit(gift)
-            .groupBy(KEY)
-            .agg(count_distinct_years(F.when(_in_campaign(fy, config), fy)).alias("campaign_giving_years"))
+    years = hard_credit(gift).select(KEY, "fiscal_year").distinct()
+    return (years.groupBy(KEY)
+            .agg(F.count(F.when(_in_campaign(fy, config), fy)).alias("campaign_giving_years"))
             .withColumn("consistency_score", consistency_points(F.col("campaign_giving_years"), config)))
 
 
@@ -90,16 +106,25 @@ def engagement_measures(engagement: DataFrame, config: ModelConfig = DEFAULT_CON
     etype = F.col("engagement_type")
     fy = F.col("fiscal_year")
     is_visit = etype == config.visit_type
-    measures = [
-        F.count_distinct("engagement_id").alias("total_engagements"),
-        F.count_distinct(F.when(is_visit, F.col("engagement_id"))).alias("total_visits"),
-        any_row(is_visit & fy.isin(*config.recent_visit_years)).alias("recent_visit_flag"),
-        F.max(fy).alias("most_recent_engagement_fy"),
-        count_distinct_years(fy).alias("engagement_years"),
-    ]
+    per_year = engagement.groupBy(KEY, "fiscal_year").agg(
+        any_row(is_visit & fy.isin(*config.recent_visit_years)).alias("_recent_visit"),
+        any_row(etype == config.declined_type).alias("_declined"))
+    year_measures = [F.max("_recent_visit").alias("recent_visit_flag"),
+                     F.max(fy).alias("most_recent_engagement_fy"),
+                     F.count(fy).alias("engagement_years")]
+    if with_declined:
+        year_measures.append(F.max("_declined").alias("declined"))
+    per_person = per_year.groupBy(KEY).agg(*year_measures)
+    per_interaction = (engagement.where(F.col("engagement_id").isNotNull())
+                       .groupBy(KEY, "engagement_id").agg(any_row(is_visit).alias("_visit")))
+    counts = per_interaction.groupBy(KEY).agg(F.count(F.lit(1)).alias("total_engagements"),
+                                              F.sum("_visit").cast("bigint").alias("total_visits"))
+    cols = [KEY, F.coalesce(F.col("total_engagements"), F.lit(0)).cast("bigint").alias("total_engagements"),
+            F.coalesce(F.col("total_visits"), F.lit(0)).cast("bigint").alias("total_visits"),
+            "recent_visit_flag", "most_recent_engagement_fy", "engagement_years"]
     if with_declined:
-        measures.append(any_row(etype == config.declined_type).alias("declined"))
-    return engagement.groupBy(KEY).agg(*measures)
+        cols.append("declined")
+    return per_person.join(counts, KEY, "left").select(*cols)
 
 
 def engagement_summary(engagement: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -111,23 +136,31 @@ def external_giving_summary(external: DataFrame, config: ModelConfig = DEFAULT_C
     """Philanthropy to other organisations per person.
 
     Amounts use the upper bound of each reported range.  Recipient names are
-    compared exactly, so case and blanks distinguish organisations.
+    compared exactly, so case and blanks distinguish organisations.  Rows are
+    reduced per (person, outside gift id) first; rows with a NULL gift id
+    still add to the amounts and flags but not to the gift counts.
     """
     year = F.col("gift_year")
     higher_ed = F.col("org_category") == config.higher_ed_category
-    agg = (external.groupBy(KEY)
-           .agg(F.count_distinct("ext_gift_id").alias("total_ext_gifts"),
-                F.count_distinct("organization_name").alias("total_orgs_supported"),
-                F.max(year).alias("most_recent_ext_gift_year"),
-                F.sum("high_gift_amount").alias("total_ext_giving_high"),
-                F.max("high_gift_amount").alias("largest_ext_gift"),
-                F.count_distinct(F.when(higher_ed, F.col("ext_gift_id"))).alias("higher_ed_gift_count"),
-                any_row(F.col("is_nonprofit")).alias("has_nonprofit_affiliation"),
-                any_row(year >= config.recent_ext_first_year).alias("recent_ext_giver_flag")))
-    return agg.select(
-        KEY, "total_ext_gifts", "total_orgs_supported", "most_recent_ext_gift_year",
-        "total_ext_giving_high", "largest_ext_gift", "higher_ed_gift_count",
-        "has_nonprofit_affiliation",
-        (F.col("total_orgs_supported") >= config.broad_min_orgs).cast("int").alias("broad_giving_flag"),
+    per_gift = external.groupBy(KEY, "ext_gift_id").agg(
+        any_row(higher_ed).alias("_higher_ed"),
+        F.sum("high_gift_amount").alias("_sum"), F.max("high_gift_amount").alias("_max"),
+        F.max(year).alias("_year"), any_row(F.col("is_nonprofit")).alias("_nonprofit"),
+        any_row(year >= config.recent_ext_first_year).alias("_recent"))
+    gid = F.col("ext_gift_id")
+    per_person = per_gift.groupBy(KEY).agg(
+        F.count(gid).alias("total_ext_gifts"),
+        F.max("_year").alias("most_recent_ext_gift_year"),
+        F.sum("_sum").cast("decimal(25,2)").alias("total_ext_giving_high"),
+        F.max("_max").alias("largest_ext_gift"),
+        F.count(F.when(gid.isNotNull() & (F.col("_higher_ed") == 1), gid)).alias("higher_ed_gift_count"),
+        F.max("_nonprofit").alias("has_nonprofit_affiliation"),
+        F.max("_recent").alias("recent_ext_giver_flag"))
+    orgs = distinct_count(external, [KEY], "organization_name", "total_orgs_supported")
+    n_orgs = F.coalesce(F.col("total_orgs_supported"), F.lit(0)).cast("bigint")
+    return per_person.join(orgs, KEY, "left").select(
+        KEY, "total_ext_gifts", n_orgs.alias("total_orgs_supported"), "most_recent_ext_gift_year",
+        "total_ext_giving_high", "largest_ext_gift", "higher_ed_gift_count", "has_nonprofit_affiliation",
+        (n_orgs >= config.broad_min_orgs).cast("int").alias("broad_giving_flag"),
         (F.col("total_ext_gifts") >= config.frequent_min_gifts).cast("int").alias("high_frequency_flag"),
         "recent_ext_giver_flag")

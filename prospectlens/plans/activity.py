@@ -12,28 +12,37 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, ModelConfig
 from ..functions.rounding import percentage, rounded_quotient
 from ..operators.scoring import eligibility
-from ..operators.summaries import KEY, hard_credit
+from ..operators.summaries import KEY, distinct_count, hard_credit
 
 
 def giving_trend(gift: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Hard-credit giving per fiscal year over the campaign reporting window."""
+    """Hard-credit giving per fiscal year over the campaign reporting window.
+
+    Rows are reduced per (year, donor) first - which also counts donors -
+    and distinct gift ids are counted as (year, gift) groups; a year holding
+    most of the rows is spread over many tasks by the second key.
+    """
     fy = F.col("fiscal_year")
     amount = F.col("gift_amount")
     level = F.col("gift_level")
     rows = hard_credit(gift).where(fy.between(config.trend_first_fy, config.trend_last_fy))
-    agg = rows.groupBy("fiscal_year").agg(
-        F.count_distinct(KEY).alias("unique_donors"),
-        F.count_distinct("gift_id").alias("total_gifts"),
-        F.sum(amount).alias("total_giving"),
-        F.count(amount).alias("_amounts"),
-        F.max(amount).alias("largest_gift"),
-        F.sum(F.when(level == "Major", amount).otherwise(F.lit(0))).alias("major_gift_total"),
-        F.sum(F.when(level == "Leadership", amount).otherwise(F.lit(0))).alias("leadership_gift_total"))
-    return (agg.select("fiscal_year", "unique_donors", "total_gifts", "total_giving",
-                       rounded_quotient(F.col("total_giving"), F.col("_amounts"), 2, 19, 2).alias("avg_gift"),
-                       "largest_gift",
-                       F.col("major_gift_total").cast("decimal(25,2)"),
-                       F.col("leadership_gift_total").cast("decimal(25,2)"))
+    per_donor = rows.groupBy("fiscal_year", KEY).agg(
+        F.sum(amount).alias("_sum"), F.count(amount).alias("_n"), F.max(amount).alias("_max"),
+        F.sum(F.when(level == "Major", amount).otherwise(F.lit(0))).alias("_major"),
+        F.sum(F.when(level == "Leadership", amount).otherwise(F.lit(0))).alias("_leadership"))
+    per_year = per_donor.groupBy("fiscal_year").agg(
+        F.count(F.col(KEY)).alias("unique_donors"),
+        F.sum("_sum").cast("decimal(25,2)").alias("total_giving"), F.sum("_n").alias("_amounts"),
+        F.max("_max").alias("largest_gift"),
+        F.sum("_major").cast("decimal(25,2)").alias("major_gift_total"),
+        F.sum("_leadership").cast("decimal(25,2)").alias("leadership_gift_total"))
+    gifts = distinct_count(rows, ["fiscal_year"], "gift_id", "total_gifts")
+    return (per_year.join(gifts, "fiscal_year", "left")
+            .select("fiscal_year", "unique_donors",
+                    F.coalesce(F.col("total_gifts"), F.lit(0)).cast("bigint").alias("total_gifts"),
+                    "total_giving",
+                    rounded_quotient(F.col("total_giving"), F.col("_amounts"), 2, 19, 2).alias("avg_gift"),
+                    "largest_gift", "major_gift_total", "leadership_gift_total")
             .orderBy("fiscal_year"))
 
 

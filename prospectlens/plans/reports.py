@@ -77,14 +77,18 @@ def participation_by(graded: DataFrame, key: str) -> DataFrame:
 
     Distinct people and donors are counted once; totals and means run over
     rows, so a person with several assignment rows counts several times.
+    Rows are reduced per (key, person) first, which also makes the distinct
+    counts plain counts.
     """
-    pid = F.col(KEY)
-    agg = (graded.groupBy(key)
-           .agg(F.count_distinct(pid).alias("total_constituents"),
-                F.count_distinct(F.when(F.col("nu_lifetime_giving") > 0, pid)).alias("total_donors"),
-                F.sum("nu_lifetime_giving").alias("total_lifetime_giving"),
-                F.count(F.lit(1)).alias("_rows"),
-                F.sum("total_affinity_score").alias("_aff")))
+    per_person = graded.groupBy(key, KEY).agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("nu_lifetime_giving").alias("_life"),
+        F.sum("total_affinity_score").alias("_aff"),
+        F.max(F.when(F.col("nu_lifetime_giving") > 0, 1).otherwise(0)).alias("_donor"))
+    agg = per_person.groupBy(key).agg(
+        F.count(F.col(KEY)).alias("total_constituents"),
+        F.count(F.when((F.col("_donor") == 1) & F.col(KEY).isNotNull(), 1)).alias("total_donors"),
+        F.sum("_life").alias("total_lifetime_giving"), F.sum("_rows").alias("_rows"),
+        F.sum("_aff").alias("_aff"))
     return (agg.select(
         key, "total_constituents", "total_donors",
         percentage(F.col("total_donors"), F.col("total_constituents")).alias("donor_participation_rate"),
