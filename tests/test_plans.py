@@ -28,10 +28,14 @@ def test_no_python_udf_in_any_batch_plan(spark, sf_small):
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_each_child_table_is_scanned_once_before_grading(spark, sf_small):
+def test_summaries_read_each_table_in_at_most_two_pruned_passes(spark, sf_small):
+    # one pass for per-(person, year) measures and one for distinct record ids;
+    # no operator multiplies rows before the shuffle
     plan = _plan(model.ungraded_rows(jobs.tables(spark, sf_small)))
-    for table in ("gift.parquet", "engagement.parquet", "external_giving.parquet", "assignment.parquet"):
-        assert plan.count(table) == 1, table
+    for table, passes in (("gift.parquet", 2), ("engagement.parquet", 2), ("external_giving.parquet", 2),
+                          ("assignment.parquet", 1)):
+        assert plan.count(table) == passes, table
+    assert "Expand" not in plan
 
 
 def test_grading_moves_no_person_rows_to_one_task(spark, sf_small):
