@@ -198,3 +198,26 @@ def top_lifetime_donors(constituent: DataFrame, gift_summary: DataFrame,
             .orderBy(F.col("lifetime_giving").desc(), F.col(KEY))
             .limit(config.top_donors)
             .select(KEY, "full_name", "lifetime_giving", "total_gift_count"))
+
+
+def lapsed_donors(gift: DataFrame) -> DataFrame:
+    """Per fiscal year, the previous year's hard-credit donors who did not give again.
+
+    Like `donor_retention`, donors are distinct (year, id) pairs; the prior
+    year's donors are anti-joined to this year's on (year, id).
+    lapsed_giving is what the lapsed donors gave in the prior year.
+    """
+    hard = hard_credit(gift).where(F.col("fiscal_year").isNotNull())
+    prior = (hard.groupBy((F.col("fiscal_year") + 1).alias("fiscal_year"), KEY)
+             .agg(F.sum("gift_amount").alias("_given")))
+    donors = hard.select("fiscal_year", KEY).distinct()
+    years = donors.select("fiscal_year").distinct()
+    lapsed = prior.join(donors, ["fiscal_year", KEY], "left_anti")
+    counts = lapsed.groupBy("fiscal_year").agg(F.count(F.lit(1)).alias("lapsed_donors"),
+                                               F.sum("_given").alias("lapsed_giving"))
+    with_prior = years.join(prior.select("fiscal_year").distinct(), "fiscal_year")
+    return (with_prior.join(counts, "fiscal_year", "left")
+            .select("fiscal_year",
+                    F.coalesce(F.col("lapsed_donors"), F.lit(0)).cast("bigint").alias("lapsed_donors"),
+                    F.col("lapsed_giving").cast("decimal(25,2)").alias("lapsed_giving"))
+            .orderBy("fiscal_year"))

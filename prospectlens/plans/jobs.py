@@ -388,3 +388,8 @@ def scoring_what_if_job(spark, data_dir):
     """Grades of the standard model against a model with every recency window a year later."""
     from .whatif import NEXT_YEAR_VARIANT, compare_models
     return compare_models(tables(spark, data_dir), NEXT_YEAR_VARIANT)
+
+
+def lapsed_donors_job(spark, data_dir):
+    """Per fiscal year, last year's donors who did not give this year, and what they gave."""
+    return activity.lapsed_donors(_table(spark, data_dir, "gift"))

@@ -148,3 +148,16 @@ _VIEW_OF = {"giving_summary": "v_nu_giving_summary", "engagement_summary": "v_en
 
 REGISTERED_VIEW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{_VIEW_OF[name]}' AS view_name, CAST(({sql}) AS BIGINT) AS rows" for name, sql in _DERIVED_COUNTS)
+
+LAPSED_DONORS_SQL = """
+WITH d AS (SELECT fiscal_year, constituent_id, sum(gift_amount) AS given FROM gift
+           WHERE is_hard_credit = TRUE AND fiscal_year IS NOT NULL GROUP BY fiscal_year, constituent_id),
+y AS (SELECT DISTINCT fiscal_year FROM d)
+SELECT y.fiscal_year,
+  CAST((SELECT count(*) FROM d p WHERE p.fiscal_year = y.fiscal_year - 1 AND NOT EXISTS
+          (SELECT 1 FROM d c WHERE c.fiscal_year = y.fiscal_year AND c.constituent_id = p.constituent_id)) AS BIGINT)
+    AS lapsed_donors,
+  CAST((SELECT sum(given) FROM d p WHERE p.fiscal_year = y.fiscal_year - 1 AND NOT EXISTS
+          (SELECT 1 FROM d c WHERE c.fiscal_year = y.fiscal_year AND c.constituent_id = p.constituent_id))
+    AS DECIMAL(25,2)) AS lapsed_giving
+FROM y WHERE EXISTS (SELECT 1 FROM d p WHERE p.fiscal_year = y.fiscal_year - 1)"""

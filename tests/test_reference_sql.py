@@ -52,6 +52,7 @@ CASES = {
     "staff_activity": (jobs.staff_activity_job, plans.STAFF_ACTIVITY_SQL),
     "external_category_summary": (jobs.external_category_summary_job, plans.EXTERNAL_CATEGORY_SUMMARY_SQL),
     "multi_assignment_people": (jobs.multi_assignment_people_job, plans.MULTI_ASSIGNMENT_PEOPLE_SQL),
+    "lapsed_donors": (jobs.lapsed_donors_job, plans.LAPSED_DONORS_SQL),
     "deploy_prospect_model": (jobs.deploy_prospect_model_job, plans.DEPLOY_DATASET_COUNTS_SQL),
     "register_views": (jobs.register_views_job, plans.REGISTERED_VIEW_COUNTS_SQL),
     "giving_summary_stream": (jobs.giving_summary_stream_job, ops.GIVING_SUMMARY_SQL),
