@@ -10,6 +10,12 @@ from .summaries import KEY
 
 ASSIGNMENT_COLUMNS = ("assignment_id", "assigned_to", "status", "stage")
 
+# A person with at least this many assignment rows is joined through salted
+# buckets; at most MAX_HOT_IDS such people are handled that way.
+HOT_ASSIGNMENT_ROWS = 1_000_000
+MAX_HOT_IDS = 1000
+SALT_BUCKETS = 64
+
 
 def assignment_side(assignment: DataFrame) -> DataFrame:
     """The assignment columns the model carries.
@@ -20,14 +26,39 @@ def assignment_side(assignment: DataFrame) -> DataFrame:
     return assignment.select(KEY, *ASSIGNMENT_COLUMNS, F.col("prospect_grade").alias("officer_grade"))
 
 
-def attach_assignments(people: DataFrame, assignment: DataFrame) -> DataFrame:
+def hot_ids(assignment: DataFrame, min_rows: int = HOT_ASSIGNMENT_ROWS, limit: int = MAX_HOT_IDS) -> list[str]:
+    """Ids holding at least `min_rows` assignment rows (at most `limit + 1` are fetched)."""
+    rows = (assignment.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") >= min_rows).select(KEY).limit(limit + 1).collect())
+    return [r[0] for r in rows]
+
+
+def attach_assignments(people: DataFrame, assignment: DataFrame, hot_rows: int = HOT_ASSIGNMENT_ROWS,
+                       salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Pair each person row with every assignment row of the same id.
 
     A left join: a person without assignments appears once with NULL
     assignment columns, and repeated assignment rows pair again, so a person
     with several assignments fills several rows (and several grade slots).
+
+    A person with very many assignment rows would put all of them, and all
+    their output, in one join task.  Such ids (found by a bounded query and
+    passed as a literal list) are joined separately: their assignment rows
+    are spread over `salt_buckets` random buckets, their person rows are
+    copied once per bucket, and the two are inner-joined on (id, bucket),
+    which pairs every person row with every assignment row exactly once.
     """
-    return people.join(assignment_side(assignment), KEY, "left")
+    side = assignment_side(assignment) if "officer_grade" not in assignment.columns else assignment
+    hot = hot_ids(assignment, hot_rows)
+    if not hot or len(hot) > MAX_HOT_IDS:
+        return people.join(side, KEY, "left")
+    is_hot = F.col(KEY).isin(*hot)
+    cold = people.where(~is_hot).join(side.where(~is_hot), KEY, "left")
+    buckets = F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+    hot_people = people.where(is_hot).withColumn("_salt", buckets)
+    hot_side = side.where(is_hot).withColumn("_salt", F.floor(F.rand(17) * salt_buckets).cast("int"))
+    hot_rows_df = hot_people.join(hot_side, [KEY, "_salt"]).drop("_salt")
+    return cold.unionByName(hot_rows_df)
 
 
 def eligible_with_assignments(constituent: DataFrame, assignment: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ModelConfig
-from ..operators.assignments import assignment_side
+from ..operators.assignments import attach_assignments
 from ..operators.grading import quantile_groups
 from ..operators.scoring import (affiliation_points, combined_score_column, constituent_type_points,
                                 score_bounds, scored_people)
@@ -104,7 +104,7 @@ def rows_from_scored(scored: DataFrame, assignment: DataFrame, config: ModelConf
               .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("pair.m") * F.col("d"))))
               .withColumn("total_affinity_score", (F.col("_id_part") + F.col("pair.own")).cast("int"))
               .drop("mix", "d", "pair", "_copy", "_id_part"))
-    rows = paired.join(assignment_side(assignment), KEY, "left")
+    rows = attach_assignments(paired, assignment)
     return rows.select(
         *IDENTITY, *[n for n, _ in GIVING], *[n for n, _ in ENGAGEMENT], *[n for n, _ in EXTERNAL],
         "total_affinity_score", "total_propensity_score",
