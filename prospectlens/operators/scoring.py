@@ -27,7 +27,7 @@ PROPENSITY_COMPONENTS = (
 )
 
 
-def eligibility(people: DataFrame | None = None) -> Column:
+def eligibility() -> Column:
     """Not deceased and not disqualified; a NULL in either flag is not eligible."""
     return (F.col("is_deceased") == F.lit(False)) & (F.col("is_disqualified") == F.lit(False))
 
@@ -120,7 +120,9 @@ def score_bounds(config: ModelConfig = DEFAULT_CONFIG) -> tuple[int, int]:
                + min(config.recent_visit_points, 0) + min(config.affiliation_points, 0)
                + min(config.declined_points, 0))
     bonus = [config.higher_ed_bonus_gift_points, config.higher_ed_bonus_count_points, 0]
-    prop_max = max([p for _, p in config.ext_amount_tiers] + [0]) + 4 + max(bonus)
+    # recency, spread, frequency and nonprofit components are 0/1 flags
+    flag_components = 4
+    prop_max = max([p for _, p in config.ext_amount_tiers] + [0]) + flag_components + max(bonus)
     prop_min = min([p for _, p in config.ext_amount_tiers] + [0]) + min(bonus)
     return aff_min + prop_min, aff_max + prop_max
 

@@ -1,9 +1,9 @@
 """What-if scoring: rebuild scores and grades under changed parameters.
 
 The standard and the variant model are graded independently over the same
-conformed tables, then compared row by row on (person row, assignment).
-Both sides are keyed the same way, so the comparison is an equi-join on
-that key; nothing is collected.
+conformed tables.  Each side is reduced to one row per person (best grade,
+score sum over the person's rows) and the two are joined on the person id,
+then counted per grade pair; nothing is collected.
 """
 
 from __future__ import annotations
@@ -22,10 +22,14 @@ NEXT_YEAR_VARIANT = DEFAULT_CONFIG.with_changes(
     campaign_first_fy=2011, campaign_last_fy=2017)
 
 
-def best_grade_per_person(graded: DataFrame) -> DataFrame:
-    """Each person's best grade and mean score sum over their unified rows."""
-    return graded.groupBy(KEY).agg(F.min("prospect_grade").alias("grade"),
-                                   F.sum("score_sum").alias("_score"), F.count(F.lit(1)).alias("_rows"))
+def best_grade_per_person(graded: DataFrame, labels: tuple[str, ...] = DEFAULT_CONFIG.grade_labels) -> DataFrame:
+    """Each person's best grade (first in `labels`) and score sum over their unified rows."""
+    order = F.array(*[F.lit(x) for x in labels])
+    best = F.min(F.array_position(order, F.col("prospect_grade")))
+    return (graded.groupBy(KEY)
+            .agg(best.alias("_best"), F.sum("score_sum").alias("_score"), F.count(F.lit(1)).alias("_rows"))
+            .withColumn("grade", F.element_at(order, F.col("_best").cast("int")))
+            .drop("_best"))
 
 
 def compare_models(tables: dict[str, DataFrame], variant: ModelConfig,
@@ -36,8 +40,8 @@ def compare_models(tables: dict[str, DataFrame], variant: ModelConfig,
     best grade among their unified rows.  One row per person on each side,
     joined on the person id, then counted per grade pair.
     """
-    std = best_grade_per_person(model.graded_rows(tables, standard))
-    var = best_grade_per_person(model.graded_rows(tables, variant))
+    std = best_grade_per_person(model.graded_rows(tables, standard), standard.grade_labels)
+    var = best_grade_per_person(model.graded_rows(tables, variant), variant.grade_labels)
     pairs = std.alias("s").join(var.alias("v"), KEY).select(
         F.col("s.grade").alias("standard_grade"), F.col("v.grade").alias("variant_grade"),
         (F.col("v._score") - F.col("s._score")).alias("_change"), F.col("s._rows").alias("_rows"))
