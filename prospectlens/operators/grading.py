@@ -23,6 +23,8 @@ either side of a group boundary depends on partition order.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,11 +45,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, made active for `checkpoint()`.
+
+    On a cluster the folder must be configured (shared storage every
+    executor reaches).  In local mode, where driver and executors share one
+    machine, a fresh temporary folder is used when none is configured.
+    """
     path = checkpoint_dir(spark)
     if not path:
-        raise RuntimeError(
-            "No checkpoint folder is configured. Set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach.")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "No checkpoint folder is configured. Set spark.checkpoint.dir (or call "
+                "SparkContext.setCheckpointDir) to a folder every executor can reach.")
+        path = tempfile.mkdtemp(prefix="prospectlens-checkpoint-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path

@@ -4,7 +4,7 @@ raw extracts (`<data_dir>/<table>.parquet`) and returns a DataFrame.
 Jobs that store tables write under `output_root(spark)`: the folder named
 by the session setting `prospectlens.output.dir`, or else a `prospectlens`
 folder inside the session's checkpoint folder (`spark.checkpoint.dir`), which
-on a cluster is shared storage.
+on a cluster is shared storage (see `operators.grading.require_checkpoint_dir`).
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, ModelConfig
 from ..functions.columns import fill_fiscal_year
 from ..operators import assignments, scoring, summaries
-from ..operators.grading import checkpoint_dir
+from ..operators.grading import checkpoint_dir, require_checkpoint_dir
 from ..sources import loaders, quality
 from ..sources.tables import store_and_read
 from . import activity, model, reports
@@ -30,10 +30,7 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_SETTING, None)
     if configured:
         return configured.rstrip("/")
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(f"Set {OUTPUT_SETTING} or spark.checkpoint.dir to a shared folder.")
-    return f"{base.rstrip('/')}/prospectlens"
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/prospectlens"
 
 
 def tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
