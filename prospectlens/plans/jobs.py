@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, ModelConfig
 from ..functions.columns import fill_fiscal_year
 from ..operators import assignments, scoring, summaries
-from ..operators.grading import checkpoint_dir, require_checkpoint_dir
+from ..operators.grading import require_checkpoint_dir
 from ..sources import loaders, quality
 from ..sources.tables import store_and_read
 from . import activity, model, reports
