@@ -3,17 +3,18 @@
 Plan shape (all joins on `constituent_id`):
 
     constituent --filter eligible--+
-    gift -------> giving summary --+--left joins--> scored people --explode(d^2)--+
-    engagement -> engagement sum. -+                                              |
-    external ---> outside summary -+                                              |
-    assignment ------------------------------------------------------left join---+--> grade
+    gift -------> giving summary --+--left joins--> scored people --explode(multiset)--+
+    engagement -> engagement sum. -+                                                   |
+    external ---> outside summary -+                                                   |
+    assignment -----------------------------------------------------------left join---+--> copies --> grade
 
 The summaries are aggregated before joining, so every join is one-to-one
 per person except the assignment join, which multiplies rows as the model
 defines.  When a person id appears on d eligible rows, each row is paired
 with every eligible row of the id for affinity and again for propensity
 (d^3 rows per id, times assignments); the pairing is produced by replicating
-rows from a small per-id multiset rather than by self-joins.
+rows from a small per-id multiset rather than by self-joins, and the copies
+are made after the assignment join so the join never sees them.
 """
 
 from __future__ import annotations
@@ -72,12 +73,44 @@ def ungraded_rows(tables: dict[str, DataFrame], config: ModelConfig = DEFAULT_CO
     return rows_from_scored(scored, tables["assignment"], config)
 
 
+def needs_spreading(people: DataFrame, chunk: int) -> bool:
+    """Whether some id is repeated on so many rows that one row's copies could exceed `chunk`.
+
+    A row of an id with d rows gets at most d * d copies.  The query reads
+    only the id column (Catalyst drops the summary joins) and stops at the
+    first such id.
+    """
+    counts = people.groupBy(KEY).agg(F.count(F.lit(1)).alias("_d"))
+    return bool(counts.where(F.col("_d") * F.col("_d") > chunk).limit(1).collect())
+
+
+def replicate(rows: DataFrame, count_col: str, chunk: int, spread: bool) -> DataFrame:
+    """Repeat each row `count_col` times (the column is dropped; counts below one give no row).
+
+    With `spread`, rows needing more than `chunk` copies are first split
+    into chunks of at most `chunk` copies and the rows are redistributed by
+    (person, chunk), so a person with very many repeated records does not
+    produce all of its copies in one task.  Without it no shuffle is added.
+    """
+    copies = F.col(count_col)
+    rows = rows.where(copies >= 1)
+    if spread:
+        last_chunk = F.ceil(copies / F.lit(chunk)).cast("long") - 1
+        rows = (rows.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
+                .withColumn(count_col, F.least(F.lit(chunk).cast("long"), copies - F.col("_chunk") * F.lit(chunk)))
+                .repartition(KEY, "_chunk")
+                .drop("_chunk"))
+    return (rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies.cast("long"))))
+            .drop("_copy", count_col))
+
+
 def _own_points(config: ModelConfig):
     """The part of a row's affinity that comes from the person row itself, not its id's summaries."""
     return constituent_type_points(config) + affiliation_points(config)
 
 
-def rows_from_scored(scored: DataFrame, assignment: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+def rows_from_scored(scored: DataFrame, assignment: DataFrame, config: ModelConfig = DEFAULT_CONFIG,
+                     copies_per_task: int = 100_000) -> DataFrame:
     """Unified rows before grading from scored eligible people and assignments.
 
     A row's affinity splits into the id's part (summaries) and its own part
@@ -99,12 +132,15 @@ def rows_from_scored(scored: DataFrame, assignment: DataFrame, config: ModelConf
         *_zero_filled(GIVING, types), *_zero_filled(ENGAGEMENT, types), *_zero_filled(EXTERNAL, types),
         (F.col("total_affinity_score") - own).alias("_id_part"),
         "total_propensity_score", F.col("updated_at").alias("record_last_updated"))
-    paired = (base.join(mix, KEY)
-              .withColumn("pair", F.explode("mix"))
-              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("pair.m") * F.col("d"))))
-              .withColumn("total_affinity_score", (F.col("_id_part") + F.col("pair.own")).cast("int"))
-              .drop("mix", "d", "pair", "_copy", "_id_part"))
-    rows = attach_assignments(paired, assignment)
+    entries = (base.join(mix, KEY)
+               .withColumn("pair", F.explode("mix"))
+               .withColumn("total_affinity_score", (F.col("_id_part") + F.col("pair.own")).cast("int"))
+               .withColumn("_copies", F.col("pair.m") * F.col("d"))
+               .drop("mix", "d", "pair", "_id_part"))
+    # Assignments are attached before the copies are made, so the join sees
+    # one row per (person row, multiset entry), not d^2 copies of it.
+    spread = needs_spreading(scored, copies_per_task)
+    rows = replicate(attach_assignments(entries, assignment), "_copies", copies_per_task, spread)
     return rows.select(
         *IDENTITY, *[n for n, _ in GIVING], *[n for n, _ in ENGAGEMENT], *[n for n, _ in EXTERNAL],
         "total_affinity_score", "total_propensity_score",
