@@ -60,6 +60,12 @@ class ModelConfig:
     capacity_grades: tuple[str, ...] = ("A", "B")
     top_donors: int = 50
     top_recipients: int = 100
+    # Gift pyramid: the lower bound of each band of a donor's yearly
+    # hard-credit total, largest first.  Totals below the last bound (net
+    # refunds) form their own band.
+    gift_band_floors: tuple[int, ...] = (100000, 25000, 10000, 1000, 100, 0)
+    # Renewal lists: the fiscal year being renewed ("this year").
+    renewal_fy: int = 2016
 
     def with_changes(self, **changes) -> "ModelConfig":
         """A copy with some parameters changed (for what-if runs)."""

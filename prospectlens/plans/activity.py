@@ -6,7 +6,7 @@ one filtered aggregation; filters on stored columns reach the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ModelConfig
@@ -221,3 +221,47 @@ def lapsed_donors(gift: DataFrame) -> DataFrame:
                     F.coalesce(F.col("lapsed_donors"), F.lit(0)).cast("bigint").alias("lapsed_donors"),
                     F.col("lapsed_giving").cast("decimal(25,2)").alias("lapsed_giving"))
             .orderBy("fiscal_year"))
+
+
+def _band_labels(floors: list[int]) -> list[str]:
+    labels = [f"{floors[0]} and up"]
+    labels += [f"{low} to under {high}" for high, low in zip(floors, floors[1:])]
+    return labels + [f"under {floors[-1]}", "no amount"]
+
+
+def giving_pyramid(gift: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Donors and giving per gift-size band per fiscal year (a gift table).
+
+    Each donor's hard-credit total for the year picks the band; band_rank 1
+    is the largest band.  A total below the lowest floor (net refunds) and a
+    year whose amounts are all NULL have bands of their own, so every donor
+    year is counted once.  Cumulative columns run from the top band down,
+    as a campaign gift table reads.  Both aggregations combine map-side, so
+    a donor or year holding most rows is reduced before the shuffle; the
+    window then runs over at most (years x bands) rows.
+    """
+    floors = sorted(config.gift_band_floors, reverse=True)
+    labels = _band_labels(floors)
+    total = F.col("_total")
+    rank = F.when(total.isNull(), F.lit(len(floors) + 2))
+    for i, floor in enumerate(floors):
+        rank = rank.when(total >= floor, F.lit(i + 1))
+    rank = rank.otherwise(F.lit(len(floors) + 1))
+    label = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("band_rank"))
+
+    per_donor = (hard_credit(gift).where(F.col("fiscal_year").isNotNull())
+                 .groupBy("fiscal_year", KEY).agg(F.sum("gift_amount").alias("_total")))
+    bands = (per_donor.groupBy("fiscal_year", rank.alias("band_rank"))
+             .agg(F.count(F.lit(1)).alias("donors"), F.sum(total).alias("_giving"),
+                  F.max(total).alias("_largest"), F.min(total).alias("_smallest")))
+    running = (Window.partitionBy("fiscal_year").orderBy("band_rank")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    money = "decimal(25,2)"
+    return bands.select(
+        "fiscal_year", "band_rank", label.alias("gift_band"),
+        F.col("donors").cast("bigint").alias("donors"),
+        F.col("_giving").cast(money).alias("band_giving"),
+        F.col("_largest").cast(money).alias("largest_donor_total"),
+        F.col("_smallest").cast(money).alias("smallest_donor_total"),
+        F.sum("donors").over(running).cast("bigint").alias("cumulative_donors"),
+        F.sum("_giving").over(running).cast(money).alias("cumulative_giving"))

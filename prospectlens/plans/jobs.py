@@ -390,3 +390,8 @@ def scoring_what_if_job(spark, data_dir):
 def lapsed_donors_job(spark, data_dir):
     """Per fiscal year, last year's donors who did not give this year, and what they gave."""
     return activity.lapsed_donors(_table(spark, data_dir, "gift"))
+
+
+def giving_pyramid_job(spark, data_dir):
+    """Donors and giving per gift-size band per fiscal year, with running totals."""
+    return activity.giving_pyramid(_table(spark, data_dir, "gift"))

@@ -161,3 +161,26 @@ SELECT y.fiscal_year,
           (SELECT 1 FROM d c WHERE c.fiscal_year = y.fiscal_year AND c.constituent_id = p.constituent_id))
     AS DECIMAL(25,2)) AS lapsed_giving
 FROM y WHERE EXISTS (SELECT 1 FROM d p WHERE p.fiscal_year = y.fiscal_year - 1)"""
+
+# Gift pyramid with the standard band floors 100000, 25000, 10000, 1000, 100, 0.
+GIVING_PYRAMID_SQL = """
+WITH d AS (SELECT fiscal_year, constituent_id, sum(gift_amount) AS total FROM gift
+           WHERE is_hard_credit = TRUE AND fiscal_year IS NOT NULL GROUP BY fiscal_year, constituent_id),
+b AS (SELECT fiscal_year, total,
+        CASE WHEN total IS NULL THEN 8 WHEN total >= 100000 THEN 1 WHEN total >= 25000 THEN 2
+             WHEN total >= 10000 THEN 3 WHEN total >= 1000 THEN 4 WHEN total >= 100 THEN 5
+             WHEN total >= 0 THEN 6 ELSE 7 END AS band_rank
+      FROM d),
+g AS (SELECT fiscal_year, band_rank, count(*) AS donors, sum(total) AS giving,
+             max(total) AS largest, min(total) AS smallest FROM b GROUP BY fiscal_year, band_rank)
+SELECT fiscal_year, band_rank,
+  CASE band_rank WHEN 1 THEN '100000 and up' WHEN 2 THEN '25000 to under 100000'
+    WHEN 3 THEN '10000 to under 25000' WHEN 4 THEN '1000 to under 10000' WHEN 5 THEN '100 to under 1000'
+    WHEN 6 THEN '0 to under 100' WHEN 7 THEN 'under 0' ELSE 'no amount' END AS gift_band,
+  CAST(donors AS BIGINT) AS donors,
+  CAST(giving AS DECIMAL(25,2)) AS band_giving,
+  CAST(largest AS DECIMAL(25,2)) AS largest_donor_total,
+  CAST(smallest AS DECIMAL(25,2)) AS smallest_donor_total,
+  CAST(sum(donors) OVER (PARTITION BY fiscal_year ORDER BY band_rank) AS BIGINT) AS cumulative_donors,
+  CAST(sum(giving) OVER (PARTITION BY fiscal_year ORDER BY band_rank) AS DECIMAL(25,2)) AS cumulative_giving
+FROM g"""
