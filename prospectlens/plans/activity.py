@@ -265,3 +265,45 @@ def giving_pyramid(gift: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> Dat
         F.col("_smallest").cast(money).alias("smallest_donor_total"),
         F.sum("donors").over(running).cast("bigint").alias("cumulative_donors"),
         F.sum("_giving").over(running).cast(money).alias("cumulative_giving"))
+
+
+def renewal_lists(constituent: DataFrame, gift: DataFrame, assignment: DataFrame,
+                  config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Eligible donors to ask for a renewal gift in the renewal fiscal year.
+
+    Gifts after the renewal year are ignored (the list is as of that year).
+    renewal_group is LYBUNT when the last hard-credit gift fell in the year
+    before ("last year but unfortunately not this"), SYBUNT when it fell in
+    an earlier year ("some year but unfortunately not this"); people who
+    gave in the renewal year are not listed.  officers is the sorted set of
+    named officers on the person's assignment rows (empty when none).
+
+    Gifts and assignments are each reduced to one row per person with
+    map-side partial aggregation, so a person holding most rows never
+    reaches one task whole; the three per-person sides then join on the id.
+    """
+    renew = config.renewal_fy
+    fy = F.col("fiscal_year")
+    amount = F.col("gift_amount")
+    given = (hard_credit(gift)
+             .where(fy.isNotNull() & (fy <= renew) & F.col(KEY).isNotNull())
+             .groupBy(KEY)
+             .agg(F.max(fy).alias("last_gift_fy"), F.max("gift_date").alias("last_gift_date"),
+                  F.sum(F.when(fy == renew - 1, amount)).alias("_last_year"),
+                  F.sum(amount).alias("_lifetime"))
+             .where(F.col("last_gift_fy") < renew))
+    names = (constituent.where(eligibility())
+             .groupBy(KEY).agg(F.max(F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")))
+                               .alias("full_name")))
+    officers = (assignment.where(F.col(KEY).isNotNull())
+                .groupBy(KEY).agg(F.array_sort(F.collect_set("assigned_to")).alias("_officers")))
+    no_officers = F.array().cast("array<string>")
+    money = "decimal(25,2)"
+    return (given.join(names, KEY).join(officers, KEY, "left")
+            .select(KEY, "full_name",
+                    F.when(F.col("last_gift_fy") == renew - 1, F.lit("LYBUNT"))
+                    .otherwise(F.lit("SYBUNT")).alias("renewal_group"),
+                    "last_gift_fy", "last_gift_date",
+                    F.col("_last_year").cast(money).alias("last_year_giving"),
+                    F.col("_lifetime").cast(money).alias("lifetime_giving"),
+                    F.coalesce(F.col("_officers"), no_officers).alias("officers")))

@@ -395,3 +395,9 @@ def lapsed_donors_job(spark, data_dir):
 def giving_pyramid_job(spark, data_dir):
     """Donors and giving per gift-size band per fiscal year, with running totals."""
     return activity.giving_pyramid(_table(spark, data_dir, "gift"))
+
+
+def renewal_lists_job(spark, data_dir):
+    """Eligible donors who gave last year (LYBUNT) or earlier (SYBUNT) but not in the renewal year."""
+    return activity.renewal_lists(_table(spark, data_dir, "constituent"), _table(spark, data_dir, "gift"),
+                                  _table(spark, data_dir, "assignment"))

@@ -184,3 +184,24 @@ SELECT fiscal_year, band_rank,
   CAST(sum(donors) OVER (PARTITION BY fiscal_year ORDER BY band_rank) AS BIGINT) AS cumulative_donors,
   CAST(sum(giving) OVER (PARTITION BY fiscal_year ORDER BY band_rank) AS DECIMAL(25,2)) AS cumulative_giving
 FROM g"""
+
+# Renewal lists for the standard renewal fiscal year 2016.
+RENEWAL_LISTS_SQL = """
+WITH g AS (SELECT constituent_id, max(fiscal_year) AS last_gift_fy, max(gift_date) AS last_gift_date,
+             sum(CASE WHEN fiscal_year = 2015 THEN gift_amount END) AS last_year_giving,
+             sum(gift_amount) AS lifetime_giving
+           FROM gift WHERE is_hard_credit = TRUE AND fiscal_year IS NOT NULL AND fiscal_year <= 2016
+             AND constituent_id IS NOT NULL
+           GROUP BY constituent_id HAVING max(fiscal_year) < 2016),
+n AS (SELECT constituent_id, max(first_name || ' ' || last_name) AS full_name FROM constituent
+      WHERE is_deceased = FALSE AND is_disqualified = FALSE GROUP BY constituent_id),
+o AS (SELECT constituent_id, list_sort(list(DISTINCT assigned_to) FILTER (WHERE assigned_to IS NOT NULL)) AS officers
+      FROM assignment WHERE constituent_id IS NOT NULL GROUP BY constituent_id)
+SELECT g.constituent_id, n.full_name,
+  CASE WHEN g.last_gift_fy = 2015 THEN 'LYBUNT' ELSE 'SYBUNT' END AS renewal_group,
+  g.last_gift_fy, g.last_gift_date,
+  CAST(g.last_year_giving AS DECIMAL(25,2)) AS last_year_giving,
+  CAST(g.lifetime_giving AS DECIMAL(25,2)) AS lifetime_giving,
+  coalesce(o.officers, []::VARCHAR[]) AS officers
+FROM g JOIN n ON g.constituent_id = n.constituent_id
+LEFT JOIN o ON g.constituent_id = o.constituent_id"""

@@ -54,6 +54,7 @@ CASES = {
     "multi_assignment_people": (jobs.multi_assignment_people_job, plans.MULTI_ASSIGNMENT_PEOPLE_SQL),
     "lapsed_donors": (jobs.lapsed_donors_job, plans.LAPSED_DONORS_SQL),
     "giving_pyramid": (jobs.giving_pyramid_job, plans.GIVING_PYRAMID_SQL),
+    "renewal_lists": (jobs.renewal_lists_job, plans.RENEWAL_LISTS_SQL),
     "deploy_prospect_model": (jobs.deploy_prospect_model_job, plans.DEPLOY_DATASET_COUNTS_SQL),
     "register_views": (jobs.register_views_job, plans.REGISTERED_VIEW_COUNTS_SQL),
     "giving_summary_stream": (jobs.giving_summary_stream_job, ops.GIVING_SUMMARY_SQL),
@@ -67,7 +68,8 @@ TABLES = ("constituent", "gift", "engagement", "external_giving", "assignment")
 # The dirty copy (nulls, repeated rows, repeated keys) gets every case; the
 # regular scale a representative subset.
 REGULAR = ("giving_summary", "external_giving_summary", "affinity_score", "constituent_type_performance",
-           "donor_retention", "giving_pyramid", "giving_trend_stream")
+           "donor_retention", "giving_pyramid", "renewal_lists",
+           "giving_trend_stream")
 
 
 def _norm(v):
