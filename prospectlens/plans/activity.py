@@ -307,3 +307,32 @@ def renewal_lists(constituent: DataFrame, gift: DataFrame, assignment: DataFrame
                     F.col("_last_year").cast(money).alias("last_year_giving"),
                     F.col("_lifetime").cast(money).alias("lifetime_giving"),
                     F.coalesce(F.col("_officers"), no_officers).alias("officers")))
+
+
+def officer_pipeline_aging(assignment: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How long each officer's assignments have sat in each stage, as of a date.
+
+    Age is whole days from the assignment date to `pipeline_as_of`;
+    assignments dated after it are left out, and undated rows are counted
+    (in `assignments` and `undated`) but not aged.  A NULL officer or stage
+    is a group of its own.  Old assignments in early stages point to stalled
+    prospects.  One aggregation with map-side partial sums, so an officer
+    holding most rows is reduced before the shuffle.
+    """
+    as_of = F.to_date(F.lit(config.pipeline_as_of))
+    day = F.col("assignment_date")
+    rows = assignment.where(day.isNull() | (day <= as_of))
+    age = F.datediff(as_of, day)
+    agg = (rows.groupBy("assigned_to", "stage")
+           .agg(F.count(F.lit(1)).alias("assignments"),
+                F.count_if(day.isNull()).alias("undated"),
+                F.count(age).alias("_dated"),
+                F.sum(age.cast("bigint")).alias("_days"),
+                F.max(age).alias("oldest_days"),
+                F.min(age).alias("newest_days"),
+                F.count_if(age < 365).alias("under_1_year"),
+                F.count_if((age >= 365) & (age < 730)).alias("one_to_2_years"),
+                F.count_if(age >= 730).alias("over_2_years")))
+    return agg.select("assigned_to", "stage", "assignments", "undated",
+                      rounded_quotient(F.col("_days"), F.col("_dated"), 1, 12).alias("avg_days"),
+                      "oldest_days", "newest_days", "under_1_year", "one_to_2_years", "over_2_years")

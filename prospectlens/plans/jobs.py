@@ -401,3 +401,8 @@ def renewal_lists_job(spark, data_dir):
     """Eligible donors who gave last year (LYBUNT) or earlier (SYBUNT) but not in the renewal year."""
     return activity.renewal_lists(_table(spark, data_dir, "constituent"), _table(spark, data_dir, "gift"),
                                   _table(spark, data_dir, "assignment"))
+
+
+def officer_pipeline_aging_job(spark, data_dir):
+    """Per officer and stage, how long assignments have been open as of the pipeline date."""
+    return activity.officer_pipeline_aging(_table(spark, data_dir, "assignment"))

@@ -205,3 +205,17 @@ SELECT g.constituent_id, n.full_name,
   coalesce(o.officers, []::VARCHAR[]) AS officers
 FROM g JOIN n ON g.constituent_id = n.constituent_id
 LEFT JOIN o ON g.constituent_id = o.constituent_id"""
+
+# Pipeline aging as of 2016-06-30.
+OFFICER_PIPELINE_AGING_SQL = f"""
+WITH a AS (SELECT assigned_to, stage, assignment_date,
+             date_diff('day', assignment_date, DATE '2016-06-30') AS age
+           FROM assignment WHERE assignment_date IS NULL OR assignment_date <= DATE '2016-06-30')
+SELECT assigned_to, stage, CAST(count(*) AS BIGINT) AS assignments,
+  CAST(count(*) FILTER (WHERE assignment_date IS NULL) AS BIGINT) AS undated,
+  {rounded_ratio("sum(age)", "count(age)", 0, 1, 12)} AS avg_days,
+  max(age) AS oldest_days, min(age) AS newest_days,
+  CAST(count(*) FILTER (WHERE age < 365) AS BIGINT) AS under_1_year,
+  CAST(count(*) FILTER (WHERE age >= 365 AND age < 730) AS BIGINT) AS one_to_2_years,
+  CAST(count(*) FILTER (WHERE age >= 730) AS BIGINT) AS over_2_years
+FROM a GROUP BY assigned_to, stage"""

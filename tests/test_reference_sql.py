@@ -55,6 +55,7 @@ CASES = {
     "lapsed_donors": (jobs.lapsed_donors_job, plans.LAPSED_DONORS_SQL),
     "giving_pyramid": (jobs.giving_pyramid_job, plans.GIVING_PYRAMID_SQL),
     "renewal_lists": (jobs.renewal_lists_job, plans.RENEWAL_LISTS_SQL),
+    "officer_pipeline_aging": (jobs.officer_pipeline_aging_job, plans.OFFICER_PIPELINE_AGING_SQL),
     "deploy_prospect_model": (jobs.deploy_prospect_model_job, plans.DEPLOY_DATASET_COUNTS_SQL),
     "register_views": (jobs.register_views_job, plans.REGISTERED_VIEW_COUNTS_SQL),
     "giving_summary_stream": (jobs.giving_summary_stream_job, ops.GIVING_SUMMARY_SQL),
@@ -69,7 +70,7 @@ TABLES = ("constituent", "gift", "engagement", "external_giving", "assignment")
 # regular scale a representative subset.
 REGULAR = ("giving_summary", "external_giving_summary", "affinity_score", "constituent_type_performance",
            "donor_retention", "giving_pyramid", "renewal_lists",
-           "giving_trend_stream")
+           "officer_pipeline_aging", "giving_trend_stream")
 
 
 def _norm(v):
