@@ -10,6 +10,7 @@ are drawn.
 from __future__ import annotations
 
 import os
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -38,9 +39,14 @@ def _word_ids(path: str) -> WordCache:
 
     tokenizer = Tokenizer.from_file(path)
 
+    model = tokenizer.model
+
     def encode(words: list[bytes]):
-        found = tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in words], add_special_tokens=False)
-        return (np.array(x.ids, dtype="<u4").tobytes() for x in found)
+        # Normalising and splitting leave a word of lower-case ASCII letters as it is; they take most of the time.
+        plain = [word.isalpha() and word.islower() for word in words]
+        others = iter(tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word, x in zip(words, plain) if not x], add_special_tokens=False))
+        ids = ([x.id for x in model.tokenize(word.decode())] if x else next(others).ids for word, x in zip(words, plain))
+        return (struct.pack(f"<{len(x)}I", *x) for x in ids)
 
     return WordCache(encode)
 
