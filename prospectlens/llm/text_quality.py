@@ -128,6 +128,17 @@ def score_quality(docs: DataFrame, trusted: DataFrame, max_fit_rows: int = 5_000
     return _scored(described.select("id", "features"), weight).select(F.col("id").alias(id_col), "score")
 
 
+def keep_good_text(docs: DataFrame, trusted: DataFrame, least: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``."""
+    # Rows that share an id are told apart by their text.
+    whole = docs.select(F.struct("*").alias("row"), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key")).alias("key"), F.col(text_col).alias("text"))
+    known = trusted.select(F.struct(F.col(id_col).alias("id")).alias("known")).distinct()
+    keyed = whole.select("key", "text")
+    trusted_keys = keyed.select("key").join(known, F.col("key.id") == F.col("known.id"), "left_semi")
+    poor = score_quality(keyed, trusted_keys, id_col="key", text_col="text").where(F.col("score") < least).select("key").distinct()
+    return whole.join(poor, "key", "left_anti").select("row.*")
+
+
 def is_held_out(id_: Column) -> Column:
     """A third of all documents by a checksum of their id, for measuring quality scores."""
     return F.coalesce(F.crc32(id_.cast("string").cast("binary")) % 3 == 1, F.lit(False))
