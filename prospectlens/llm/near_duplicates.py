@@ -97,11 +97,13 @@ def _sides(side: list[int]) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(side == 1), np.flatnonzero(side == 2)
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """block, side and the member's columns: every two members of a bucket meet in just one block.
+def _blocks(classes: DataFrame) -> DataFrame:
+    """block, side, band and the class's columns: every two classes of a bucket meet in just one block.
 
     A bucket of n parts has a block for each part and each two parts; the rows of a part go to n blocks.
     """
+    buckets = F.posexplode(F.array(*(F.xxhash64(F.substring("signature", 1 + 2 * BAND_ROWS * i, 2 * BAND_ROWS)) for i in range(BANDS)))).alias("band", "bucket")
+    members = classes.select("class", "n_shingles", buckets)
     stats = members.groupBy("band", "bucket").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("volume")).where("n > 1")
     parts = F.ceil(F.greatest(F.col("n") / BLOCK_DOCUMENTS, F.col("volume") / BLOCK_SHINGLES)).cast("int")
     rows = members.join(stats.select("band", "bucket", parts.alias("parts")), ["band", "bucket"])
@@ -109,7 +111,9 @@ def _blocks(members: DataFrame) -> DataFrame:
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     side = F.when(F.col("part") == F.col("other"), 0).when(F.col("part") < F.col("other"), 1).otherwise(2)
     block = F.struct("band", "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    return rows.select(F.to_json(block).alias("block"), side.alias("side"), "band", "class", "n_shingles", "signature")
+    # Signatures join only now, when most classes have turned out to be alone.
+    rows = rows.select(F.to_json(block).alias("block"), side.alias("side"), "band", "class")
+    return rows.join(classes.select("class", "n_shingles", "signature"), "class").select("block", "side", "band", "class", "n_shingles", "signature")
 
 
 def _sorted_by_block(rows: DataFrame) -> DataFrame:
@@ -166,9 +170,7 @@ def _grouped(docs: DataFrame, percent: int, id_col: str, text_col: str) -> DataF
     rows = _described(docs, id_col, text_col).checkpoint()
     classes = rows.where(F.col("class").isNotNull()).groupBy("class").agg(F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"),
                                                                          F.min(F.struct("id", "text_key")).alias("first"))
-    bands = F.posexplode(F.array(*(F.substring("signature", 1 + 2 * BAND_ROWS * i, 2 * BAND_ROWS) for i in range(BANDS)))).alias("band", "bucket")
-    members = classes.select("class", "n_shingles", "signature", bands)
-    candidates = _may_match(_blocks(members), percent).checkpoint()
+    candidates = _may_match(_blocks(classes), percent).checkpoint()
     # One row for each class that may match: its text is read again for the full comparison.
     sources = candidates.select("class").distinct().join(classes.select("class", "first"), "class").select("class", "first.*")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), F.xxhash64(text_col).alias("text_key"))
