@@ -4,20 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .scoring import eligible_constituents
 from .summaries import KEY
 
 ASSIGNMENT_COLUMNS = ("assignment_id", "assigned_to", "status", "stage")
 
-# A person with at least this many assignment rows is joined through salted
-# buckets.  The ids of such people are fetched to the driver and broadcast,
-# so their number is capped: each holds at least HOT_ASSIGNMENT_ROWS rows, so
-# MAX_HOT_IDS of them already stand for 10^11 rows, and the id table stays a
-# few megabytes.
-HOT_ASSIGNMENT_ROWS = 1_000_000
-MAX_HOT_IDS = 100_000
 SALT_BUCKETS = 64
 
 
@@ -30,52 +22,23 @@ def assignment_side(assignment: DataFrame) -> DataFrame:
     return assignment.select(KEY, *ASSIGNMENT_COLUMNS, F.col("prospect_grade").alias("officer_grade"))
 
 
-def hot_ids(assignment: DataFrame, min_rows: int = HOT_ASSIGNMENT_ROWS, limit: int = MAX_HOT_IDS) -> list[str]:
-    """Ids holding at least `min_rows` assignment rows (at most `limit + 1` are fetched)."""
-    rows = (assignment.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= min_rows).select(KEY).limit(limit + 1).collect())
-    return [r[0] for r in rows]
-
-
-def _split_hot(df: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
-    marked = df.join(F.broadcast(hot), KEY, "left")
-    return (marked.where(F.col("_hot").isNull()).drop("_hot"),
-            marked.where(F.col("_hot").isNotNull()).drop("_hot"))
-
-
-def attach_assignments(people: DataFrame, assignment: DataFrame, hot_rows: int = HOT_ASSIGNMENT_ROWS,
-                       salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+def attach_assignments(people: DataFrame, assignment: DataFrame, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Pair each person row with every assignment row of the same id.
 
     A left join: a person without assignments appears once with NULL
     assignment columns, and repeated assignment rows pair again, so a person
     with several assignments fills several rows (and several grade slots).
 
-    A person with very many assignment rows would put all of them, and all
-    their output, in one join task.  Such ids (found by a bounded query and
-    broadcast as a small table) are joined separately: each of their
-    assignment rows goes to one of `salt_buckets` buckets by a hash of the
-    whole row - the same bucket if a lost task is recomputed - their person
-    rows are copied once per bucket, and the two are inner-joined on
-    (id, bucket), which pairs every person row with every assignment row
-    exactly once.  Exact copies of one assignment row share a bucket.
+    The assignments of a person lie in up to `salt_buckets` buckets by a hash
+    of the whole row, and person rows are copied once for each bucket that is
+    not empty.  Both meet on (id, bucket), so one person's rows never have to
+    fit one task, and there are never more copies than rows in the result.
     """
     side = assignment_side(assignment) if "officer_grade" not in assignment.columns else assignment
-    hot = hot_ids(assignment, hot_rows)
-    if not hot or len(hot) > MAX_HOT_IDS:
-        return people.join(side, KEY, "left")
-    spark = people.sparkSession
-    hot_table = spark.createDataFrame([(h,) for h in hot], T.StructType([assignment.schema[KEY]]))
-    hot_table = hot_table.withColumn("_hot", F.lit(True))
-    cold_people, hot_people = _split_hot(people, hot_table)
-    cold_side, hot_side = _split_hot(side, hot_table)
-    cold = cold_people.join(cold_side, KEY, "left")
-    buckets = F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-    hot_people = hot_people.withColumn("_salt", buckets)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in side.columns]), F.lit(salt_buckets)).cast("int")
-    hot_side = hot_side.withColumn("_salt", salt)
-    hot_rows_df = hot_people.join(hot_side, [KEY, "_salt"]).drop("_salt")
-    return cold.unionByName(hot_rows_df)
+    side = side.withColumn("_salt", F.pmod(F.xxhash64(*side.columns), F.lit(salt_buckets)).cast("int"))
+    buckets = side.groupBy(KEY).agg(F.collect_set("_salt").alias("_salts"))
+    placed = people.join(buckets, KEY, "left").withColumn("_salt", F.explode_outer("_salts")).drop("_salts")
+    return placed.join(side, [KEY, "_salt"], "left").drop("_salt")
 
 
 def eligible_with_assignments(constituent: DataFrame, assignment: DataFrame) -> DataFrame:

@@ -28,10 +28,6 @@ import tempfile
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Largest bucket table (distinct scores x partitions) that is broadcast; a
-# larger one is joined by key instead.
-BROADCAST_BUCKET_LIMIT = 1_000_000
-
 _RID = "_grade_rid"
 
 
@@ -101,10 +97,6 @@ def quantile_groups(rows: DataFrame, score: Column, labels: tuple[str, ...],
                .select("_grade_score", "_grade_part",
                        F.coalesce(F.col("_grade_before"), F.lit(0)).alias("_grade_before"),
                        "_grade_first", "_grade_n"))
-    n_scores = score_range[1] - score_range[0] + 1
-    n_parts = numbered.rdd.getNumPartitions()
-    if n_scores * max(n_parts, 1) <= BROADCAST_BUCKET_LIMIT:
-        buckets = F.broadcast(buckets)
     joined = numbered.withColumn("_grade_part", part).join(buckets, ["_grade_score", "_grade_part"])
     rank = F.col("_grade_before") + (F.col(_RID) - F.col("_grade_first")) + F.lit(1)
     tile = tile_of(rank, F.col("_grade_n"), k)

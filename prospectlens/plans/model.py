@@ -73,33 +73,20 @@ def ungraded_rows(tables: dict[str, DataFrame], config: ModelConfig = DEFAULT_CO
     return rows_from_scored(scored, tables["assignment"], config)
 
 
-def needs_spreading(people: DataFrame, chunk: int) -> bool:
-    """Whether some id is repeated on so many rows that one row's copies could exceed `chunk`.
-
-    A row of an id with d rows gets at most d * d copies.  The query reads
-    only the id column (Catalyst drops the summary joins) and stops at the
-    first such id.
-    """
-    counts = people.groupBy(KEY).agg(F.count(F.lit(1)).alias("_d"))
-    return bool(counts.where(F.col("_d") * F.col("_d") > chunk).limit(1).collect())
-
-
-def replicate(rows: DataFrame, count_col: str, chunk: int, spread: bool) -> DataFrame:
+def replicate(rows: DataFrame, count_col: str, chunk: int) -> DataFrame:
     """Repeat each row `count_col` times (the column is dropped; counts below one give no row).
 
-    With `spread`, rows needing more than `chunk` copies are first split
-    into chunks of at most `chunk` copies and the rows are redistributed by
-    (person, chunk), so a person with very many repeated records does not
-    produce all of its copies in one task.  Without it no shuffle is added.
+    Copies are split into chunks of at most `chunk`, spread by (person, chunk),
+    so a person with very many repeated records does not produce all of
+    its copies in one task.
     """
     copies = F.col(count_col)
-    rows = rows.where(copies >= 1)
-    if spread:
-        last_chunk = F.ceil(copies / F.lit(chunk)).cast("long") - 1
-        rows = (rows.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
-                .withColumn(count_col, F.least(F.lit(chunk).cast("long"), copies - F.col("_chunk") * F.lit(chunk)))
-                .repartition(KEY, "_chunk")
-                .drop("_chunk"))
+    last_chunk = F.ceil(copies / F.lit(chunk)).cast("long") - 1
+    rows = (rows.where(copies >= 1)
+            .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
+            .withColumn(count_col, F.least(F.lit(chunk).cast("long"), copies - F.col("_chunk") * F.lit(chunk)))
+            .repartition(KEY, "_chunk")
+            .drop("_chunk"))
     return (rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies.cast("long"))))
             .drop("_copy", count_col))
 
@@ -139,8 +126,7 @@ def rows_from_scored(scored: DataFrame, assignment: DataFrame, config: ModelConf
                .drop("mix", "d", "pair", "_id_part"))
     # Assignments are attached before the copies are made, so the join sees
     # one row per (person row, multiset entry), not d^2 copies of it.
-    spread = needs_spreading(scored, copies_per_task)
-    rows = replicate(attach_assignments(entries, assignment), "_copies", copies_per_task, spread)
+    rows = replicate(attach_assignments(entries, assignment), "_copies", copies_per_task)
     return rows.select(
         *IDENTITY, *[n for n, _ in GIVING], *[n for n, _ in ENGAGEMENT], *[n for n, _ in EXTERNAL],
         "total_affinity_score", "total_propensity_score",

@@ -25,38 +25,15 @@ def extract_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-# Column names delivered by each extract version, keyed by (path, modification
-# time, size): Parquet schema inference runs a Spark job, so it is done once
-# per version of a file rather than on every read.
-_DELIVERED_COLUMNS: dict[tuple[str, int, int], frozenset[str]] = {}
-
-
-def _version_key(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    try:
-        status = fs.getFileStatus(hpath)
-    except Exception:
-        return None
-    return (status.getPath().toString(), int(status.getModificationTime()), int(status.getLen()))
-
-
 def delivered_columns(spark: SparkSession, path: str) -> frozenset[str]:
-    """Names of the columns an extract file carries (from its footer)."""
-    key = _version_key(spark, path)
-    if key is not None and key in _DELIVERED_COLUMNS:
-        return _DELIVERED_COLUMNS[key]
-    names = frozenset(spark.read.parquet(path).schema.fieldNames())
-    if key is not None:
-        _DELIVERED_COLUMNS[key] = names
-    return names
+    """Names of the columns that any file of an extract carries (from the footers)."""
+    return frozenset(spark.read.option("mergeSchema", "true").parquet(path).schema.fieldNames())
 
 
 def read_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one raw extract with the declared schema of the columns it carries.
 
-    The file footer tells which declared columns the extract delivers; those
+    The file footers tell which declared columns the extract delivers; those
     are read with their declared types (an incompatible file fails loudly),
     and columns it omits are left for `apply_defaults` to add.
     """

@@ -14,8 +14,7 @@ def test_hot_ids_are_split_without_changing_the_result(spark):
     asg = spark.createDataFrame(rows, "assignment_id string, constituent_id string, assigned_to string, "
                                       "status string, stage string, prospect_grade string")
     plain = people.join(assignments.assignment_side(asg), "constituent_id", "left")
-    split = assignments.attach_assignments(people, asg, hot_rows=10, salt_buckets=4)
-    assert assignments.hot_ids(asg, 10) == ["H"]
+    split = assignments.attach_assignments(people, asg, salt_buckets=4)
     assert collections.Counter(map(tuple, split.collect())) == collections.Counter(map(tuple, plain.collect()))
     assert split.where(F.col("constituent_id") == "B").count() == 1
 
@@ -26,9 +25,7 @@ def test_replicate_splits_large_copy_counts_exactly(spark):
     rows = spark.createDataFrame([("A", 1, 1), ("B", 2, 7), ("C", 3, 3), ("D", 4, 0)],
                                  "constituent_id string, v int, n long")
     want = collections.Counter({("A", 1): 1, ("B", 2): 7, ("C", 3): 3})
-    for spread in (False, True):
-        got = collections.Counter(map(tuple, replicate(rows, "n", 3, spread).collect()))
-        assert got == want
+    assert collections.Counter(map(tuple, replicate(rows, "n", 3).collect())) == want
 
 
 def test_repeated_ids_pair_the_same_with_small_chunks(spark, data_root):

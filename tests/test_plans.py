@@ -30,10 +30,11 @@ def test_no_python_udf_in_any_batch_plan(spark, sf_small):
 
 def test_summaries_read_each_table_in_at_most_two_pruned_passes(spark, sf_small):
     # one pass for per-(person, year) measures and one for distinct record ids;
+    # assignments: one to find each person's buckets and one for the rows;
     # no operator multiplies rows before the shuffle
     plan = _plan(model.ungraded_rows(jobs.tables(spark, sf_small)))
     for table, passes in (("gift.parquet", 2), ("engagement.parquet", 2), ("external_giving.parquet", 2),
-                          ("assignment.parquet", 1)):
+                          ("assignment.parquet", 2)):
         assert plan.count(table) == passes, table
     assert "Expand" not in plan
 

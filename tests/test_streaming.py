@@ -67,3 +67,20 @@ def test_load_stream_keeps_every_row_once(spark, data_root, tmp_path):
         pq.write_table(part, path)
     stored = run_load_stream(spark, str(landing), "gift", target, checkpoint)
     assert _norm(stored.collect()) == _norm(loaders.load_table(spark, source, "gift").collect())
+
+
+def test_stream_reads_folders_and_fills_omitted_columns(spark, data_root, tmp_path):
+    landing = tmp_path / "landing"
+    extract = spark.read.parquet(f"{data_root}/odd/gift.parquet").drop("is_hard_credit")
+    extract.repartition(3).write.parquet(str(landing / "gift.parquet"))
+    result = run_summary_stream(spark, str(landing), "giving_summary", str(tmp_path / "result"), str(tmp_path / "checkpoint"))
+    batch = summaries.giving_summary(loaders.load_table(spark, str(landing), "gift"))
+    assert result.count() > 0 and _norm(result.collect()) == _norm(batch.collect())
+
+
+def test_load_keeps_a_column_that_one_file_of_a_folder_lacks(spark, data_root, tmp_path):
+    people = spark.read.parquet(f"{data_root}/odd/constituent.parquet")
+    people.limit(50).drop("is_deceased").write.parquet(str(tmp_path / "constituent.parquet"))
+    people.where("is_deceased").write.mode("append").parquet(str(tmp_path / "constituent.parquet"))
+    loaded = loaders.load_table(spark, str(tmp_path), "constituent")
+    assert loaded.where("is_deceased").count() == people.where("is_deceased").count() > 0
