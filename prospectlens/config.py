@@ -69,6 +69,7 @@ class ModelConfig:
     # Pipeline aging: assignments are aged as of this date (the last day of
     # the renewal fiscal year); later assignments are not yet in the pipeline.
     pipeline_as_of: str = "2016-06-30"
+    open_statuses: tuple[str, ...] = ("Active", "Prospect")
 
     def with_changes(self, **changes) -> "ModelConfig":
         """A copy with some parameters changed (for what-if runs)."""

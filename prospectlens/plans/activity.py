@@ -310,7 +310,10 @@ def renewal_lists(constituent: DataFrame, gift: DataFrame, assignment: DataFrame
 
 
 def officer_pipeline_aging(assignment: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """How long each officer's assignments have sat in each stage, as of a date.
+    """How long each officer's open assignments have sat in each stage, as of a date.
+
+    Assignments of a status outside `open_statuses` are closed and left out;
+    exact repeated rows count once.
 
     Age is whole days from the assignment date to `pipeline_as_of`;
     assignments dated after it are left out, and undated rows are counted
@@ -321,7 +324,8 @@ def officer_pipeline_aging(assignment: DataFrame, config: ModelConfig = DEFAULT_
     """
     as_of = F.to_date(F.lit(config.pipeline_as_of))
     day = F.col("assignment_date")
-    rows = assignment.where(day.isNull() | (day <= as_of))
+    still_open = F.col("status").isin(*config.open_statuses)
+    rows = assignment.where(still_open & (day.isNull() | (day <= as_of))).distinct()
     age = F.datediff(as_of, day)
     agg = (rows.groupBy("assigned_to", "stage")
            .agg(F.count(F.lit(1)).alias("assignments"),

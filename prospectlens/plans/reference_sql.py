@@ -210,7 +210,8 @@ LEFT JOIN o ON g.constituent_id = o.constituent_id"""
 OFFICER_PIPELINE_AGING_SQL = f"""
 WITH a AS (SELECT assigned_to, stage, assignment_date,
              date_diff('day', assignment_date, DATE '2016-06-30') AS age
-           FROM assignment WHERE assignment_date IS NULL OR assignment_date <= DATE '2016-06-30')
+           FROM (SELECT DISTINCT * FROM assignment WHERE status IN ('Active', 'Prospect'))
+           WHERE assignment_date IS NULL OR assignment_date <= DATE '2016-06-30')
 SELECT assigned_to, stage, CAST(count(*) AS BIGINT) AS assignments,
   CAST(count(*) FILTER (WHERE assignment_date IS NULL) AS BIGINT) AS undated,
   {rounded_ratio("sum(age)", "count(age)", 0, 1, 12)} AS avg_days,

@@ -91,7 +91,9 @@ def test_pipeline_aging_counts_undated_and_skips_future(spark):
             ("O1", "Cultivation", None),
             ("O1", "Cultivation", _d(2017, 1, 1)),     # after the as-of date
             (None, None, _d(2016, 6, 29))]
-    df = spark.createDataFrame(rows, "assigned_to string, stage string, assignment_date date")
+    rows = [(*row, "Active") for row in rows]
+    rows += [rows[0], ("O1", "Cultivation", _d(2012, 1, 1), "Closed")]  # an exact repeat and a closed assignment
+    df = spark.createDataFrame(rows, "assigned_to string, stage string, assignment_date date, status string")
     got = {(r["assigned_to"], r["stage"]): r for r in activity.officer_pipeline_aging(df).collect()}
     o1 = got[("O1", "Cultivation")]
     assert (o1["assignments"], o1["undated"], o1["oldest_days"], o1["newest_days"]) == (4, 1, 1096, 0)
