@@ -1,58 +1,63 @@
-"""Reference SQL (DuckDB) for the per-person summaries and the scores."""
+"""Reference SQL (DuckDB) for the per-person summaries and the scores.
+
+Summaries are read off lists of a person's values.  Scores are stated as facts:
+every row that earns points for a component is listed with them, and a person
+has the best fact of each component.
+"""
 
 from ..functions.sql_text import rounded_ratio
 
+# Campaign years given in and the points they earn.
+_CONSISTENCY_TIERS = "(VALUES (3, 1), (4, 1), (5, 2), (6, 2), (7, 2)) AS tier(campaign_giving_years, points)"
+
 GIVING_SUMMARY_SQL = f"""
-WITH g AS (
-  SELECT constituent_id,
-    count(DISTINCT gift_id) AS total_gift_count,
-    count(DISTINCT fiscal_year) AS giving_years,
-    CAST(sum(gift_amount) AS DECIMAL(25,2)) AS lifetime_giving,
-    max(gift_amount) AS largest_gift,
-    {rounded_ratio("sum(gift_amount)", "count(gift_amount)", 2, 6, 19)} AS avg_gift,
-    min(fiscal_year) AS first_giving_fy,
-    max(fiscal_year) AS most_recent_fy,
-    max(CASE WHEN gift_level = 'Major' THEN 1 ELSE 0 END) AS has_major_gift,
-    max(CASE WHEN gift_level = 'Leadership' THEN 1 ELSE 0 END) AS has_leadership_gift,
-    max(CASE WHEN gift_level = 'Annual' THEN 1 ELSE 0 END) AS has_annual_gift,
-    max(CASE WHEN fiscal_year IN (2015, 2016) THEN 1 ELSE 0 END) AS recent_giver_flag,
-    count(DISTINCT CASE WHEN fiscal_year BETWEEN 2010 AND 2016 THEN fiscal_year END) AS campaign_giving_years
-  FROM gift WHERE is_hard_credit = TRUE GROUP BY constituent_id)
-SELECT *, CASE WHEN campaign_giving_years >= 5 THEN 2 WHEN campaign_giving_years IN (3, 4) THEN 1 ELSE 0 END
-  AS consistency_score
-FROM g"""
-
-GIVING_CONSISTENCY_SQL = """
-SELECT constituent_id, campaign_giving_years,
-  CASE WHEN campaign_giving_years >= 5 THEN 2 WHEN campaign_giving_years IN (3, 4) THEN 1 ELSE 0 END
-    AS consistency_score
-FROM (SELECT constituent_id,
-        count(DISTINCT CASE WHEN fiscal_year BETWEEN 2010 AND 2016 THEN fiscal_year END) AS campaign_giving_years
-      FROM gift WHERE is_hard_credit = TRUE GROUP BY constituent_id)"""
+WITH lists AS (
+  SELECT constituent_id, list(gift_id) AS gifts, list(fiscal_year) AS years, list(gift_level) AS levels,
+    list(gift_amount) AS amounts
+  FROM gift WHERE is_hard_credit GROUP BY constituent_id),
+measured AS (
+  SELECT *, list_sum(amounts) AS total, len(list_filter(amounts, lambda a: a IS NOT NULL)) AS known,
+    list_unique(list_intersect(years, range(2010, 2017))) AS campaign_giving_years
+  FROM lists)
+SELECT constituent_id, list_unique(gifts) AS total_gift_count, list_unique(years) AS giving_years,
+  CAST(total AS DECIMAL(25,2)) AS lifetime_giving, list_max(amounts) AS largest_gift,
+  {rounded_ratio("total", "known", 2, 6, 19)} AS avg_gift,
+  list_min(years) AS first_giving_fy, list_max(years) AS most_recent_fy,
+  CAST(list_contains(levels, 'Major') AS INTEGER) AS has_major_gift,
+  CAST(list_contains(levels, 'Leadership') AS INTEGER) AS has_leadership_gift,
+  CAST(list_contains(levels, 'Annual') AS INTEGER) AS has_annual_gift,
+  CAST(list_has_any(years, [2015, 2016]) AS INTEGER) AS recent_giver_flag,
+  campaign_giving_years, coalesce(points, 0) AS consistency_score
+FROM measured LEFT JOIN {_CONSISTENCY_TIERS} USING (campaign_giving_years)"""
+
+GIVING_CONSISTENCY_SQL = f"SELECT constituent_id, campaign_giving_years, consistency_score FROM ({GIVING_SUMMARY_SQL})"
 
 ENGAGEMENT_SUMMARY_SQL = """
-SELECT constituent_id,
-  count(DISTINCT engagement_id) AS total_engagements,
-  count(DISTINCT CASE WHEN engagement_type = 'Personal Visit' THEN engagement_id END) AS total_visits,
-  max(CASE WHEN engagement_type = 'Personal Visit' AND fiscal_year IN (2014, 2015, 2016) THEN 1 ELSE 0 END)
+WITH per_type AS (
+  SELECT constituent_id, engagement_type = 'Personal Visit' AS visit, list(engagement_id) AS ids,
+    list(fiscal_year) AS years
+  FROM engagement GROUP BY ALL)
+SELECT constituent_id, list_unique(flatten(list(ids))) AS total_engagements,
+  coalesce(list_unique(flatten(list(ids) FILTER (WHERE visit))), 0) AS total_visits,
+  coalesce(CAST(list_has_any(flatten(list(years) FILTER (WHERE visit)), [2014, 2015, 2016]) AS INTEGER), 0)
     AS recent_visit_flag,
-  max(fiscal_year) AS most_recent_engagement_fy,
-  count(DISTINCT fiscal_year) AS engagement_years
-FROM engagement GROUP BY constituent_id"""
+  list_max(flatten(list(years))) AS most_recent_engagement_fy,
+  list_unique(flatten(list(years))) AS engagement_years
+FROM per_type GROUP BY constituent_id"""
 
 EXTERNAL_GIVING_SUMMARY_SQL = """
-SELECT constituent_id,
-  count(DISTINCT ext_gift_id) AS total_ext_gifts,
-  count(DISTINCT organization_name) AS total_orgs_supported,
-  max(gift_year) AS most_recent_ext_gift_year,
-  CAST(sum(high_gift_amount) AS DECIMAL(25,2)) AS total_ext_giving_high,
-  max(high_gift_amount) AS largest_ext_gift,
-  count(DISTINCT CASE WHEN org_category = 'Higher Ed' THEN ext_gift_id END) AS higher_ed_gift_count,
-  max(CASE WHEN is_nonprofit = TRUE THEN 1 ELSE 0 END) AS has_nonprofit_affiliation,
-  CASE WHEN count(DISTINCT organization_name) >= 5 THEN 1 ELSE 0 END AS broad_giving_flag,
-  CASE WHEN count(DISTINCT ext_gift_id) >= 10 THEN 1 ELSE 0 END AS high_frequency_flag,
-  max(CASE WHEN gift_year >= 2011 THEN 1 ELSE 0 END) AS recent_ext_giver_flag
-FROM external_giving GROUP BY constituent_id"""
+WITH lists AS (
+  SELECT constituent_id, list_unique(list(ext_gift_id)) AS gifts, list_unique(list(organization_name)) AS orgs,
+    list(gift_year) AS years, list(high_gift_amount) AS amounts, list(is_nonprofit) AS nonprofit,
+    list(ext_gift_id) FILTER (WHERE org_category = 'Higher Ed') AS higher_ed
+  FROM external_giving GROUP BY constituent_id)
+SELECT constituent_id, gifts AS total_ext_gifts, orgs AS total_orgs_supported,
+  list_max(years) AS most_recent_ext_gift_year, CAST(list_sum(amounts) AS DECIMAL(25,2)) AS total_ext_giving_high,
+  list_max(amounts) AS largest_ext_gift, coalesce(list_unique(higher_ed), 0) AS higher_ed_gift_count,
+  CAST(list_contains(nonprofit, TRUE) AS INTEGER) AS has_nonprofit_affiliation,
+  CAST(orgs >= 5 AS INTEGER) AS broad_giving_flag, CAST(gifts >= 10 AS INTEGER) AS high_frequency_flag,
+  CAST(coalesce(list_max(years), 0) >= 2011 AS INTEGER) AS recent_ext_giver_flag
+FROM lists"""
 
 ELIGIBLE_CONSTITUENTS_SQL = """
 SELECT constituent_id, first_name || ' ' || last_name AS full_name, constituent_type, is_deceased,
@@ -65,124 +70,87 @@ SELECT c.constituent_id,
                     AND e.engagement_type = 'Declined Opp') THEN -2 ELSE 0 END AS declined_opp_penalty
 FROM constituent c WHERE c.is_deceased = FALSE AND c.is_disqualified = FALSE"""
 
-# Scored eligible rows: one per eligible person row with both scorecards.
+# Points earned by single rows or by a person's history, one row per fact.
+_FACTS_SQL = f"""
+  SELECT constituent_id, 'amount_score' AS component, points FROM gift
+    JOIN (VALUES ('Major', 3), ('Leadership', 2), ('Annual', 1)) AS level(gift_level, points) USING (gift_level)
+    WHERE is_hard_credit
+  UNION ALL SELECT constituent_id, 'consistency_score', consistency_score FROM ({GIVING_CONSISTENCY_SQL})
+  UNION ALL SELECT constituent_id, 'recency_score', 1 FROM gift WHERE is_hard_credit AND fiscal_year IN (2015, 2016)
+  UNION ALL SELECT constituent_id, 'visit_score', 1 FROM engagement
+    WHERE engagement_type = 'Personal Visit' AND engagement_id IS NOT NULL
+  UNION ALL SELECT constituent_id, 'recent_visit_score', 1 FROM engagement
+    WHERE engagement_type = 'Personal Visit' AND fiscal_year IN (2014, 2015, 2016)
+  UNION ALL SELECT constituent_id, 'declined_opp_penalty', -2 FROM engagement WHERE engagement_type = 'Declined Opp'
+  UNION ALL SELECT constituent_id, 'ext_amount_score', points FROM external_giving
+    JOIN (VALUES (1000, 1), (10000, 2)) AS tier(least, points) ON high_gift_amount >= least
+  UNION ALL SELECT constituent_id, 'ext_recency_score', 1 FROM external_giving WHERE gift_year >= 2011
+  UNION ALL SELECT constituent_id, 'ext_spread_score', 1 FROM external_giving
+    GROUP BY constituent_id HAVING count(DISTINCT organization_name) >= 5
+  UNION ALL SELECT constituent_id, 'ext_frequency_score', 1 FROM external_giving
+    GROUP BY constituent_id HAVING count(DISTINCT ext_gift_id) >= 10
+  UNION ALL SELECT constituent_id, 'nonprofit_affiliation_score', 1 FROM external_giving WHERE is_nonprofit
+  UNION ALL SELECT constituent_id, 'higher_ed_bonus_score', 2 FROM external_giving WHERE high_gift_amount >= 10000
+  UNION ALL SELECT constituent_id, 'higher_ed_bonus_score', 1 FROM external_giving WHERE org_category = 'Higher Ed'
+    GROUP BY constituent_id HAVING count(DISTINCT ext_gift_id) >= 10"""
+
+_AFFINITY_FACTS = ("amount_score", "consistency_score", "recency_score", "visit_score", "recent_visit_score",
+                   "declined_opp_penalty")
+_PROPENSITY_FACTS = ("ext_amount_score", "ext_recency_score", "ext_spread_score", "ext_frequency_score",
+                     "nonprofit_affiliation_score", "higher_ed_bonus_score")
+_BEST = ", ".join(f"max(points) FILTER (WHERE component = '{c}') AS {c}" for c in _AFFINITY_FACTS + _PROPENSITY_FACTS)
+_FILLED = ", ".join(f"coalesce({c}, 0) AS {c}" for c in _AFFINITY_FACTS + _PROPENSITY_FACTS)
+
+# One row per eligible person row with every component and both totals.
 SCORED_CTE_SQL = f"""
-gs AS ({GIVING_SUMMARY_SQL}),
-es AS ({ENGAGEMENT_SUMMARY_SQL}),
-xs AS ({EXTERNAL_GIVING_SUMMARY_SQL}),
-dec AS (SELECT DISTINCT constituent_id FROM engagement WHERE engagement_type = 'Declined Opp'),
-aff AS (
-  SELECT c.constituent_id, c.first_name || ' ' || c.last_name AS full_name, c.constituent_type,
-    c.research_rating, c.research_rating_amt,
-    CASE WHEN g.has_major_gift = 1 THEN 3 WHEN g.has_leadership_gift = 1 THEN 2
-         WHEN g.has_annual_gift = 1 THEN 1 ELSE 0 END AS amount_score,
-    COALESCE(g.consistency_score, 0) AS consistency_score,
-    CASE c.constituent_type WHEN 'Alumni UG' THEN 3 WHEN 'Alumni Grad' THEN 2 WHEN 'Parent' THEN 1 ELSE 0 END
-      AS constituent_score,
-    COALESCE(g.recent_giver_flag, 0) AS recency_score,
-    CASE WHEN COALESCE(e.total_visits, 0) > 0 THEN 1 ELSE 0 END AS visit_score,
-    COALESCE(e.recent_visit_flag, 0) AS recent_visit_score,
-    CASE WHEN c.nu_affiliation_flag = TRUE THEN 1 ELSE 0 END AS nu_affiliation_score,
-    CASE WHEN d.constituent_id IS NOT NULL THEN -2 ELSE 0 END AS declined_opp_penalty
-  FROM constituent c
-  LEFT JOIN gs g ON c.constituent_id = g.constituent_id
-  LEFT JOIN es e ON c.constituent_id = e.constituent_id
-  LEFT JOIN dec d ON c.constituent_id = d.constituent_id
-  WHERE c.is_deceased = FALSE AND c.is_disqualified = FALSE),
-prop AS (
-  SELECT c.constituent_id, c.first_name || ' ' || c.last_name AS full_name,
-    CASE WHEN COALESCE(x.largest_ext_gift, 0) >= 10000 THEN 2 WHEN COALESCE(x.largest_ext_gift, 0) >= 1000 THEN 1
-         ELSE 0 END AS ext_amount_score,
-    COALESCE(x.recent_ext_giver_flag, 0) AS ext_recency_score,
-    COALESCE(x.broad_giving_flag, 0) AS ext_spread_score,
-    COALESCE(x.high_frequency_flag, 0) AS ext_frequency_score,
-    COALESCE(x.has_nonprofit_affiliation, 0) AS nonprofit_affiliation_score,
-    CASE WHEN COALESCE(x.largest_ext_gift, 0) >= 10000 THEN 2 WHEN COALESCE(x.higher_ed_gift_count, 0) >= 10 THEN 1
-         ELSE 0 END AS higher_ed_bonus_score
-  FROM constituent c LEFT JOIN xs x ON c.constituent_id = x.constituent_id
-  WHERE c.is_deceased = FALSE AND c.is_disqualified = FALSE),
-aff_t AS (SELECT *, CAST(amount_score + consistency_score + constituent_score + recency_score + visit_score
-                       + recent_visit_score + nu_affiliation_score + declined_opp_penalty AS INTEGER)
-                       AS total_affinity_score FROM aff),
-prop_t AS (SELECT *, CAST(ext_amount_score + ext_recency_score + ext_spread_score + ext_frequency_score
-                        + nonprofit_affiliation_score + higher_ed_bonus_score AS INTEGER)
-                        AS total_propensity_score FROM prop)"""
+best AS (SELECT constituent_id, {_BEST} FROM ({_FACTS_SQL}) GROUP BY constituent_id),
+components AS (
+  SELECT person.*, first_name || ' ' || last_name AS full_name, {_FILLED},
+    coalesce(kind.points, 0) AS constituent_score,
+    CAST(coalesce(nu_affiliation_flag, FALSE) AS INTEGER) AS nu_affiliation_score
+  FROM constituent AS person LEFT JOIN best USING (constituent_id)
+  LEFT JOIN (VALUES ('Alumni UG', 3), ('Alumni Grad', 2), ('Parent', 1)) AS kind(constituent_type, points)
+    USING (constituent_type)
+  WHERE NOT is_deceased AND NOT is_disqualified),
+scored AS (
+  SELECT *, {" + ".join(_AFFINITY_FACTS)} + constituent_score + nu_affiliation_score AS total_affinity_score,
+    {" + ".join(_PROPENSITY_FACTS)} AS total_propensity_score
+  FROM components)"""
 
 AFFINITY_SCORE_SQL = f"""WITH {SCORED_CTE_SQL}
-SELECT constituent_id, full_name, constituent_type, research_rating, research_rating_amt,
-  CAST(amount_score AS INTEGER) AS amount_score, CAST(consistency_score AS INTEGER) AS consistency_score,
-  CAST(constituent_score AS INTEGER) AS constituent_score, CAST(recency_score AS INTEGER) AS recency_score,
-  CAST(visit_score AS INTEGER) AS visit_score, CAST(recent_visit_score AS INTEGER) AS recent_visit_score,
-  CAST(nu_affiliation_score AS INTEGER) AS nu_affiliation_score,
-  CAST(declined_opp_penalty AS INTEGER) AS declined_opp_penalty, total_affinity_score
-FROM aff_t"""
+SELECT constituent_id, full_name, constituent_type, research_rating, research_rating_amt, amount_score,
+  consistency_score, constituent_score, recency_score, visit_score, recent_visit_score, nu_affiliation_score,
+  declined_opp_penalty, total_affinity_score
+FROM scored"""
 
 PROPENSITY_SCORE_SQL = f"""WITH {SCORED_CTE_SQL}
-SELECT constituent_id, full_name, CAST(ext_amount_score AS INTEGER) AS ext_amount_score,
-  CAST(ext_recency_score AS INTEGER) AS ext_recency_score, CAST(ext_spread_score AS INTEGER) AS ext_spread_score,
-  CAST(ext_frequency_score AS INTEGER) AS ext_frequency_score,
-  CAST(nonprofit_affiliation_score AS INTEGER) AS nonprofit_affiliation_score,
-  CAST(higher_ed_bonus_score AS INTEGER) AS higher_ed_bonus_score, total_propensity_score
-FROM prop_t"""
-
-# One row per eligible person row with both totals (no pairing across repeated ids).
-_PER_ROW_TOTALS_SQL = """
-c AS (SELECT c.*, row_number() OVER () AS rn FROM constituent c
-      WHERE c.is_deceased = FALSE AND c.is_disqualified = FALSE),
-per_row AS (
-  SELECT c.constituent_id, c.rn,
-    CAST((CASE WHEN g.has_major_gift = 1 THEN 3 WHEN g.has_leadership_gift = 1 THEN 2
-               WHEN g.has_annual_gift = 1 THEN 1 ELSE 0 END)
-      + COALESCE(g.consistency_score, 0)
-      + (CASE c.constituent_type WHEN 'Alumni UG' THEN 3 WHEN 'Alumni Grad' THEN 2 WHEN 'Parent' THEN 1 ELSE 0 END)
-      + COALESCE(g.recent_giver_flag, 0)
-      + (CASE WHEN COALESCE(e.total_visits, 0) > 0 THEN 1 ELSE 0 END)
-      + COALESCE(e.recent_visit_flag, 0)
-      + (CASE WHEN c.nu_affiliation_flag = TRUE THEN 1 ELSE 0 END)
-      + (CASE WHEN d.constituent_id IS NOT NULL THEN -2 ELSE 0 END) AS INTEGER) AS total_affinity_score,
-    CAST((CASE WHEN COALESCE(x.largest_ext_gift, 0) >= 10000 THEN 2
-               WHEN COALESCE(x.largest_ext_gift, 0) >= 1000 THEN 1 ELSE 0 END)
-      + COALESCE(x.recent_ext_giver_flag, 0) + COALESCE(x.broad_giving_flag, 0)
-      + COALESCE(x.high_frequency_flag, 0) + COALESCE(x.has_nonprofit_affiliation, 0)
-      + (CASE WHEN COALESCE(x.largest_ext_gift, 0) >= 10000 THEN 2
-              WHEN COALESCE(x.higher_ed_gift_count, 0) >= 10 THEN 1 ELSE 0 END) AS INTEGER)
-      AS total_propensity_score
-  FROM c
-  LEFT JOIN gs g ON c.constituent_id = g.constituent_id
-  LEFT JOIN es e ON c.constituent_id = e.constituent_id
-  LEFT JOIN xs x ON c.constituent_id = x.constituent_id
-  LEFT JOIN dec d ON c.constituent_id = d.constituent_id)"""
-
-COMBINED_SCORE_SQL = f"""WITH {SCORED_CTE_SQL}, {_PER_ROW_TOTALS_SQL}
+SELECT constituent_id, full_name, {", ".join(_PROPENSITY_FACTS)}, total_propensity_score FROM scored"""
+
+_MEAN_OF_TOTALS = "CAST({0}.total_affinity_score + {1}.total_propensity_score AS DECIMAL(5,2)) * 0.5"
+
+COMBINED_SCORE_SQL = f"""WITH {SCORED_CTE_SQL}
 SELECT constituent_id, total_affinity_score, total_propensity_score,
-  CAST(CAST(total_affinity_score + total_propensity_score AS DECIMAL(10,0)) / 2 AS DECIMAL(5,2)) AS combined_score
-FROM per_row"""
+  CAST({_MEAN_OF_TOTALS.format("scored", "scored")} AS DECIMAL(5,2)) AS combined_score
+FROM scored"""
 
-SCORE_HISTOGRAM_SQL = f"""WITH {SCORED_CTE_SQL}, {_PER_ROW_TOTALS_SQL}
-SELECT total_affinity_score, total_propensity_score, CAST(count(*) AS BIGINT) AS rows,
-  CAST(count(DISTINCT constituent_id) AS BIGINT) AS people
-FROM per_row GROUP BY total_affinity_score, total_propensity_score"""
+SCORE_HISTOGRAM_SQL = f"""WITH {SCORED_CTE_SQL}
+SELECT total_affinity_score, total_propensity_score, count(*) AS rows, count(DISTINCT constituent_id) AS people
+FROM scored GROUP BY ALL"""
 
 ATTACH_ASSIGNMENTS_SQL = """
 SELECT c.constituent_id, a.assignment_id, a.assigned_to, a.status, a.stage
 FROM constituent c LEFT JOIN assignment a ON c.constituent_id = a.constituent_id
 WHERE c.is_deceased = FALSE AND c.is_disqualified = FALSE"""
 
-# Unified rows before grading, built as the model defines them: each eligible
-# row joined to the affinity and propensity rows of its id and to every
-# assignment row.
+# Unified rows before grading: every eligible row of an id takes the affinity of
+# each row of the id, the propensity of each, and each assignment.
 UNIFIED_ROWS_CTE_SQL = f"""{SCORED_CTE_SQL},
+given AS (SELECT constituent_id, lifetime_giving, has_major_gift FROM ({GIVING_SUMMARY_SQL})),
 unified AS (
-  SELECT c.constituent_id, c.class_year, c.constituent_type, c.state, c.research_rating,
-    COALESCE(g.lifetime_giving, 0) AS nu_lifetime_giving,
-    COALESCE(g.has_major_gift, 0) AS has_major_gift,
-    a.total_affinity_score, p.total_propensity_score,
-    CAST(CAST(a.total_affinity_score + p.total_propensity_score AS DECIMAL(10,0)) / 2 AS DECIMAL(5,2))
-      AS combined_score,
-    pa.assigned_to, pa.status AS assignment_status, pa.stage AS prospect_stage
-  FROM constituent c
-  LEFT JOIN gs g ON c.constituent_id = g.constituent_id
-  LEFT JOIN aff_t a ON c.constituent_id = a.constituent_id
-  LEFT JOIN prop_t p ON c.constituent_id = p.constituent_id
-  LEFT JOIN assignment pa ON c.constituent_id = pa.constituent_id
-  WHERE c.is_deceased = FALSE AND c.is_disqualified = FALSE)"""
+  SELECT person.constituent_id, person.class_year, person.constituent_type, person.state, person.research_rating,
+    coalesce(lifetime_giving, 0) AS nu_lifetime_giving, coalesce(has_major_gift, 0) AS has_major_gift,
+    near.total_affinity_score, far.total_propensity_score,
+    CAST({_MEAN_OF_TOTALS.format("near", "far")} AS DECIMAL(5,2)) AS combined_score,
+    assigned_to, status AS assignment_status, stage AS prospect_stage
+  FROM scored AS person LEFT JOIN scored AS near USING (constituent_id) LEFT JOIN scored AS far USING (constituent_id)
+  LEFT JOIN given USING (constituent_id) LEFT JOIN assignment USING (constituent_id))"""

@@ -10,15 +10,19 @@ from ..operators.reference_sql import (AFFINITY_SCORE_SQL, ENGAGEMENT_SUMMARY_SQ
 
 
 def _participation(key: str) -> str:
-    return f"""WITH {UNIFIED_ROWS_CTE_SQL}
-SELECT {key}, CAST(count(DISTINCT constituent_id) AS BIGINT) AS total_constituents,
-  CAST(count(DISTINCT CASE WHEN nu_lifetime_giving > 0 THEN constituent_id END) AS BIGINT) AS total_donors,
-  {percentage("count(DISTINCT CASE WHEN nu_lifetime_giving > 0 THEN constituent_id END)",
-              "count(DISTINCT constituent_id)")} AS donor_participation_rate,
-  CAST(sum(nu_lifetime_giving) AS DECIMAL(35,2)) AS total_lifetime_giving,
-  {rounded_ratio("sum(nu_lifetime_giving)", "count(*)", 2, 2, 21)} AS avg_lifetime_giving,
-  {rounded_ratio("sum(total_affinity_score)", "count(*)", 0, 2, 10)} AS avg_affinity_score
-FROM unified GROUP BY {key}"""
+    return f"""WITH {UNIFIED_ROWS_CTE_SQL},
+people AS (
+  SELECT {key}, constituent_id, count(*) AS n, sum(nu_lifetime_giving) AS given, sum(total_affinity_score) AS affinity
+  FROM unified GROUP BY ALL),
+summed AS (
+  SELECT {key}, count(constituent_id) AS people, count(constituent_id) FILTER (WHERE given > 0) AS donors,
+    sum(n) AS n, sum(given) AS given, sum(affinity) AS affinity
+  FROM people GROUP BY ALL)
+SELECT {key}, people AS total_constituents, donors AS total_donors,
+  {percentage("donors", "people")} AS donor_participation_rate, CAST(given AS DECIMAL(35,2)) AS total_lifetime_giving,
+  {rounded_ratio("given", "n", 2, 2, 21)} AS avg_lifetime_giving,
+  {rounded_ratio("affinity", "n", 0, 2, 10)} AS avg_affinity_score
+FROM summed"""
 
 
 CONSTITUENT_TYPE_PERFORMANCE_SQL = _participation("constituent_type")
@@ -43,16 +47,20 @@ SELECT prospect_stage, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT con
 FROM unified GROUP BY prospect_stage"""
 
 GIVING_TREND_SQL = f"""
-SELECT fiscal_year, CAST(count(DISTINCT constituent_id) AS BIGINT) AS unique_donors,
-  CAST(count(DISTINCT gift_id) AS BIGINT) AS total_gifts,
-  CAST(sum(gift_amount) AS DECIMAL(25,2)) AS total_giving,
-  {rounded_ratio("sum(gift_amount)", "count(gift_amount)", 2, 2, 19)} AS avg_gift,
-  max(gift_amount) AS largest_gift,
-  CAST(sum(CASE WHEN gift_level = 'Major' THEN gift_amount ELSE 0 END) AS DECIMAL(25,2)) AS major_gift_total,
-  CAST(sum(CASE WHEN gift_level = 'Leadership' THEN gift_amount ELSE 0 END) AS DECIMAL(25,2))
-    AS leadership_gift_total
-FROM gift WHERE fiscal_year BETWEEN 2008 AND 2017 AND is_hard_credit = TRUE
-GROUP BY fiscal_year"""
+WITH by_level AS (
+  SELECT fiscal_year, gift_level, list(constituent_id) AS people, list(gift_id) AS gifts, sum(gift_amount) AS total,
+    count(gift_amount) AS known, max(gift_amount) AS largest
+  FROM gift WHERE is_hard_credit AND fiscal_year IN (FROM range(2008, 2018)) GROUP BY ALL),
+by_year AS (
+  SELECT fiscal_year, list_unique(flatten(list(people))) AS unique_donors, list_unique(flatten(list(gifts))) AS total_gifts,
+    sum(total) AS total_giving, sum(known) AS known, max(largest) AS largest_gift,
+    map_from_entries(list((coalesce(gift_level, ''), total))) AS levels
+  FROM by_level GROUP BY fiscal_year)
+SELECT fiscal_year, unique_donors, total_gifts, CAST(total_giving AS DECIMAL(25,2)) AS total_giving,
+  {rounded_ratio("total_giving", "known", 2, 2, 19)} AS avg_gift, largest_gift,
+  CAST(coalesce(levels['Major'], 0) AS DECIMAL(25,2)) AS major_gift_total,
+  CAST(coalesce(levels['Leadership'], 0) AS DECIMAL(25,2)) AS leadership_gift_total
+FROM by_year"""
 
 FUND_GIVING_BY_YEAR_SQL = """
 SELECT fund_code, fiscal_year, CAST(count(DISTINCT gift_id) AS BIGINT) AS gifts,
@@ -220,3 +228,22 @@ SELECT assigned_to, stage, CAST(count(*) AS BIGINT) AS assignments,
   CAST(count(*) FILTER (WHERE age >= 365 AND age < 730) AS BIGINT) AS one_to_2_years,
   CAST(count(*) FILTER (WHERE age >= 730) AS BIGINT) AS over_2_years
 FROM a GROUP BY assigned_to, stage"""
+
+# The summary measures that every unified row of an eligible person carries.
+PROFILE_MEASURES_SQL = f"""
+SELECT DISTINCT constituent_id, coalesce(total_gift_count, 0) AS nu_gift_count, coalesce(giving_years, 0) AS nu_giving_years,
+  coalesce(lifetime_giving, 0) AS nu_lifetime_giving, coalesce(largest_gift, 0) AS nu_largest_gift,
+  coalesce(avg_gift, 0) AS nu_avg_gift, coalesce(most_recent_fy, 0) AS nu_most_recent_fy,
+  coalesce(campaign_giving_years, 0) AS campaign_giving_years, coalesce(has_major_gift, 0) AS has_major_gift,
+  coalesce(has_leadership_gift, 0) AS has_leadership_gift, coalesce(recent_giver_flag, 0) AS nu_recent_giver,
+  coalesce(total_visits, 0) AS total_visits, coalesce(total_engagements, 0) AS total_engagements,
+  coalesce(recent_visit_flag, 0) AS recent_visit_flag,
+  coalesce(most_recent_engagement_fy, 0) AS most_recent_engagement_fy,
+  coalesce(total_ext_gifts, 0) AS ext_gift_count, coalesce(total_orgs_supported, 0) AS ext_orgs_count,
+  coalesce(largest_ext_gift, 0) AS ext_largest_gift, coalesce(higher_ed_gift_count, 0) AS higher_ed_gift_count,
+  coalesce(has_nonprofit_affiliation, 0) AS has_nonprofit_affiliation,
+  coalesce(recent_ext_giver_flag, 0) AS ext_recent_giver
+FROM constituent LEFT JOIN ({GIVING_SUMMARY_SQL}) USING (constituent_id)
+LEFT JOIN ({ENGAGEMENT_SUMMARY_SQL}) USING (constituent_id)
+LEFT JOIN ({EXTERNAL_GIVING_SUMMARY_SQL}) USING (constituent_id)
+WHERE NOT is_deceased AND NOT is_disqualified"""
