@@ -43,6 +43,10 @@ class ModelConfig:
 
     # Propensity points: (minimum largest outside gift, points), first match wins.
     ext_amount_tiers: tuple[tuple[int, int], ...] = ((10000, 2), (1000, 1))
+    ext_recency_points: int = 1
+    ext_spread_points: int = 1
+    ext_frequency_points: int = 1
+    nonprofit_points: int = 1
     higher_ed_bonus_min_gift: int = 10000
     higher_ed_bonus_gift_points: int = 2
     higher_ed_bonus_min_count: int = 10
@@ -51,7 +55,9 @@ class ModelConfig:
     # Grades: one label per quantile group, best first.
     grade_labels: tuple[str, ...] = ("A", "B", "C", "D")
 
-    # Reports.
+    # Reports.  The trend totals gifts of these two levels apart.
+    major_level: str = "Major"
+    leadership_level: str = "Leadership"
     trend_first_fy: int = 2008
     trend_last_fy: int = 2017
     top_prospects: int = 50
@@ -71,6 +77,11 @@ class ModelConfig:
     pipeline_as_of: str = "2016-06-30"
     open_statuses: tuple[str, ...] = ("Active", "Prospect")
 
+    @property
+    def gift_levels(self) -> tuple[str, ...]:
+        """Levels the giving summary flags: the standard ones and any other that earns points."""
+        return tuple(dict.fromkeys(("Major", "Leadership", "Annual", *[label for label, _ in self.gift_level_points])))
+
     def with_changes(self, **changes) -> "ModelConfig":
         """A copy with some parameters changed (for what-if runs)."""
         return replace(self, **changes)

@@ -32,7 +32,7 @@ def rounded_quotient(numerator: Column, denominator: Column, scale: int,
     denominator is NULL or zero.
     """
     unscaled = (numerator * _pow10(numerator_scale)).cast(_WIDE)
-    den = denominator.cast(_WIDE)
+    den = F.when(denominator > 0, denominator).cast(_WIDE)
     if scale >= numerator_scale:
         num = unscaled * _pow10(scale - numerator_scale)
     else:
@@ -41,11 +41,14 @@ def rounded_quotient(numerator: Column, denominator: Column, scale: int,
     num = num.cast(_WIDE)
     den = den.cast(_WIDE)
     two = F.lit(2).cast(_WIDE)
-    magnitude = F.call_function("div", (two * F.abs(num) + den).cast(_WIDE), (two * den).cast(_WIDE))
+    # Subtracting the remainder first makes the decimal quotient a whole number;
+    # Spark's `div` would return a 64-bit integer, which large amounts overflow.
+    dividend = (two * F.abs(num) + den).cast(_WIDE)
+    divisor = (two * den).cast(_WIDE)
+    magnitude = ((dividend - dividend % divisor).cast(_WIDE) / divisor).cast(_WIDE)
     signed = F.when(num < 0, -magnitude).otherwise(magnitude).cast(_WIDE)
     step = F.lit(Decimal(1).scaleb(-scale)) if scale > 0 else F.lit(Decimal(1))
-    value = (signed * step).cast(T.DecimalType(precision, scale))
-    return F.when(denominator > 0, value)
+    return (signed * step).cast(T.DecimalType(precision, scale))
 
 
 def exact_mean(sum_col: Column, count_col: Column, scale: int, precision: int,

@@ -90,10 +90,10 @@ def propensity_components(config: ModelConfig = DEFAULT_CONFIG) -> dict[str, Col
     higher_ed = F.coalesce(F.col("higher_ed_gift_count"), F.lit(0))
     return {
         "ext_amount_score": _first_match([(largest >= t, p) for t, p in config.ext_amount_tiers]),
-        "ext_recency_score": _zero("recent_ext_giver_flag"),
-        "ext_spread_score": _zero("broad_giving_flag"),
-        "ext_frequency_score": _zero("high_frequency_flag"),
-        "nonprofit_affiliation_score": _zero("has_nonprofit_affiliation"),
+        "ext_recency_score": _zero("recent_ext_giver_flag") * config.ext_recency_points,
+        "ext_spread_score": _zero("broad_giving_flag") * config.ext_spread_points,
+        "ext_frequency_score": _zero("high_frequency_flag") * config.ext_frequency_points,
+        "nonprofit_affiliation_score": _zero("has_nonprofit_affiliation") * config.nonprofit_points,
         "higher_ed_bonus_score": _first_match([
             (largest >= config.higher_ed_bonus_min_gift, config.higher_ed_bonus_gift_points),
             (higher_ed >= config.higher_ed_bonus_min_count, config.higher_ed_bonus_count_points),
@@ -120,10 +120,9 @@ def score_bounds(config: ModelConfig = DEFAULT_CONFIG) -> tuple[int, int]:
                + min(config.recent_visit_points, 0) + min(config.affiliation_points, 0)
                + min(config.declined_points, 0))
     bonus = [config.higher_ed_bonus_gift_points, config.higher_ed_bonus_count_points, 0]
-    # recency, spread, frequency and nonprofit components are 0/1 flags
-    flag_components = 4
-    prop_max = max([p for _, p in config.ext_amount_tiers] + [0]) + flag_components + max(bonus)
-    prop_min = min([p for _, p in config.ext_amount_tiers] + [0]) + min(bonus)
+    flags = (config.ext_recency_points, config.ext_spread_points, config.ext_frequency_points, config.nonprofit_points)
+    prop_max = max([p for _, p in config.ext_amount_tiers] + [0]) + sum(max(p, 0) for p in flags) + max(bonus)
+    prop_min = min([p for _, p in config.ext_amount_tiers] + [0]) + sum(min(p, 0) for p in flags) + min(bonus)
     return aff_min + prop_min, aff_max + prop_max
 
 

@@ -20,6 +20,8 @@ hash-partitioned.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +56,22 @@ def distinct_count(df: DataFrame, keys: list[str], value: str, name: str) -> Dat
             .groupBy(*keys).agg(F.count(F.lit(1)).alias(name)))
 
 
+def grouped_with_distinct(df: DataFrame, keys: list[str], distinct: dict[str, str],
+                          *aggregates: Column) -> DataFrame:
+    """Ordinary aggregates and several exact distinct counts per `keys`.
+
+    `distinct` maps each count's name to its column (NULLs are not counted).
+    Every count is a pruned pass of its own, so no row is multiplied before a
+    shuffle; the small per-key results are then merged, NULL keys included.
+    """
+    base = df.groupBy(*keys).agg(*aggregates) if aggregates else df.select(*keys).distinct()
+    counts = [distinct_count(df, keys, value, name) for name, value in distinct.items()]
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts, base)
+    return merged.groupBy(*keys).agg(
+        *[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in distinct],
+        *[F.max(c).alias(c) for c in base.columns if c not in keys])
+
+
 def giving_summary(gift: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Hard-credit giving per person with the campaign consistency score.
 
@@ -63,7 +81,7 @@ def giving_summary(gift: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> Dat
     """
     fy = F.col("fiscal_year")
     hard = hard_credit(gift)
-    levels = [(f"has_{label.lower()}_gift", F.col("gift_level") == label) for label, _ in config.gift_level_points]
+    levels = [(f"has_{label.lower()}_gift", F.col("gift_level") == label) for label in config.gift_levels]
     per_year = hard.groupBy(KEY, "fiscal_year").agg(
         F.sum("gift_amount").alias("_sum"), F.count("gift_amount").alias("_n"),
         F.max("gift_amount").alias("_max"), *[any_row(cond).alias(name) for name, cond in levels])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, ModelConfig
 from ..functions.rounding import percentage, rounded_quotient
 from ..operators.scoring import eligibility
-from ..operators.summaries import KEY, distinct_count, hard_credit
+from ..operators.summaries import KEY, distinct_count, grouped_with_distinct, hard_credit
 
 
 def giving_trend(gift: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -28,8 +28,8 @@ def giving_trend(gift: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataF
     rows = hard_credit(gift).where(fy.between(config.trend_first_fy, config.trend_last_fy))
     per_donor = rows.groupBy("fiscal_year", KEY).agg(
         F.sum(amount).alias("_sum"), F.count(amount).alias("_n"), F.max(amount).alias("_max"),
-        F.sum(F.when(level == "Major", amount).otherwise(F.lit(0))).alias("_major"),
-        F.sum(F.when(level == "Leadership", amount).otherwise(F.lit(0))).alias("_leadership"))
+        F.sum(F.when(level == config.major_level, amount).otherwise(F.lit(0))).alias("_major"),
+        F.sum(F.when(level == config.leadership_level, amount).otherwise(F.lit(0))).alias("_leadership"))
     per_year = per_donor.groupBy("fiscal_year").agg(
         F.count(F.col(KEY)).alias("unique_donors"),
         F.sum("_sum").cast("decimal(25,2)").alias("total_giving"), F.sum("_n").alias("_amounts"),
@@ -63,10 +63,8 @@ def approx_donor_counts(gift: DataFrame, config: ModelConfig = DEFAULT_CONFIG, r
 
 def fund_giving_by_year(gift: DataFrame) -> DataFrame:
     """Hard-credit giving per (fund, fiscal year)."""
-    return (hard_credit(gift).groupBy("fund_code", "fiscal_year")
-            .agg(F.count_distinct("gift_id").alias("gifts"),
-                 F.count_distinct(KEY).alias("donors"),
-                 F.sum("gift_amount").alias("total_giving")))
+    return grouped_with_distinct(hard_credit(gift), ["fund_code", "fiscal_year"], {"gifts": "gift_id", "donors": KEY},
+                                 F.sum("gift_amount").alias("total_giving"))
 
 
 def gift_type_by_year(gift: DataFrame) -> DataFrame:
@@ -103,8 +101,8 @@ def donor_retention(gift: DataFrame) -> DataFrame:
 def ineligible_giving(constituent: DataFrame, gift: DataFrame) -> DataFrame:
     """Hard-credit giving split by why (or whether) the donor may be solicited.
 
-    Person flags are reduced to one status row per id first, so the gift side
-    joins many-to-one.
+    Person flags are reduced to one status row per id and gifts to one row per
+    (id, gift) before they meet.
     """
     status = constituent.groupBy(KEY).agg(
         F.max(F.when(eligibility(), 1).otherwise(0)).alias("_eligible"),
@@ -116,43 +114,36 @@ def ineligible_giving(constituent: DataFrame, gift: DataFrame) -> DataFrame:
               .when(F.col("_deceased") == 1, "deceased")
               .when(F.col("_disqualified") == 1, "disqualified")
               .otherwise("unknown_flag"))
-    return (hard_credit(gift).join(status, KEY, "left")
-            .withColumn("reason", reason)
-            .groupBy("reason")
-            .agg(F.count_distinct(KEY).alias("donors"), F.count_distinct("gift_id").alias("gifts"),
-                 F.sum("gift_amount").alias("total_giving")))
+    gifts = hard_credit(gift).groupBy(KEY, "gift_id").agg(F.sum("gift_amount").alias("_amount"))
+    return grouped_with_distinct(gifts.join(status, KEY, "left").withColumn("reason", reason), ["reason"],
+                                 {"donors": KEY, "gifts": "gift_id"},
+                                 F.sum("_amount").cast("decimal(25,2)").alias("total_giving"))
 
 
 def engagement_trend(engagement: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Interactions per (fiscal year, type) over the reporting window."""
     fy = F.col("fiscal_year")
-    return (engagement.where(fy.between(config.trend_first_fy, config.trend_last_fy))
-            .groupBy("fiscal_year", "engagement_type")
-            .agg(F.count_distinct("engagement_id").alias("engagements"),
-                 F.count_distinct(KEY).alias("people")))
+    return grouped_with_distinct(engagement.where(fy.between(config.trend_first_fy, config.trend_last_fy)),
+                                 ["fiscal_year", "engagement_type"], {"engagements": "engagement_id", "people": KEY})
 
 
 def staff_activity(engagement: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per staff member: interactions, visits, declined opportunities, people, last year."""
     etype = F.col("engagement_type")
     eid = F.col("engagement_id")
-    return (engagement.where(F.col("staff_name").isNotNull())
-            .groupBy("staff_name")
-            .agg(F.count_distinct(eid).alias("engagements"),
-                 F.count_distinct(F.when(etype == config.visit_type, eid)).alias("visits"),
-                 F.count_distinct(F.when(etype == config.declined_type, eid)).alias("declined"),
-                 F.count_distinct(KEY).alias("people"),
-                 F.max("fiscal_year").alias("last_fiscal_year")))
+    rows = engagement.where(F.col("staff_name").isNotNull()).select(
+        "staff_name", KEY, "fiscal_year", eid, F.when(etype == config.visit_type, eid).alias("_visit"),
+        F.when(etype == config.declined_type, eid).alias("_declined"))
+    return grouped_with_distinct(
+        rows, ["staff_name"], {"engagements": "engagement_id", "visits": "_visit", "declined": "_declined", "people": KEY},
+        F.max("fiscal_year").alias("last_fiscal_year"))
 
 
 def external_category_summary(external: DataFrame) -> DataFrame:
     """Outside philanthropy per organisation category."""
-    return (external.groupBy("org_category")
-            .agg(F.count_distinct("ext_gift_id").alias("gifts"),
-                 F.count_distinct(KEY).alias("people"),
-                 F.count_distinct("organization_name").alias("organizations"),
-                 F.sum("high_gift_amount").alias("total_high"),
-                 F.max("high_gift_amount").alias("largest_high")))
+    return grouped_with_distinct(
+        external, ["org_category"], {"gifts": "ext_gift_id", "people": KEY, "organizations": "organization_name"},
+        F.sum("high_gift_amount").alias("total_high"), F.max("high_gift_amount").alias("largest_high"))
 
 
 def approx_outside_reach(external: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -165,11 +156,8 @@ def approx_outside_reach(external: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def top_outside_recipients(external: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """The outside organisations supported by the most people (a top-k report)."""
-    return (external.where(F.col("organization_name").isNotNull())
-            .groupBy("organization_name")
-            .agg(F.count_distinct(KEY).alias("people"),
-                 F.count_distinct("ext_gift_id").alias("gifts"),
-                 F.sum("high_gift_amount").alias("total_high"))
+    return (grouped_with_distinct(external.where(F.col("organization_name").isNotNull()), ["organization_name"],
+                                  {"people": KEY, "gifts": "ext_gift_id"}, F.sum("high_gift_amount").alias("total_high"))
             .orderBy(F.col("people").desc(), F.col("organization_name"))
             .limit(config.top_recipients))
 

@@ -10,6 +10,7 @@ exactly one current copy of each.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,18 +46,20 @@ def _row_counts(spark: SparkSession, datasets: dict[str, DataFrame], label: str)
     return reduce(DataFrame.unionByName, parts)
 
 
-def build_derived(tables: dict[str, DataFrame], config: ModelConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+def build_derived(tables: dict[str, DataFrame], config: ModelConfig = DEFAULT_CONFIG,
+                  keep: Callable[[DataFrame, str], DataFrame] = lambda df, name: df) -> dict[str, DataFrame]:
     """Summaries, scores and the graded unified model from conformed tables.
 
-    Each summary is computed once and reused by the scores and the model.
-    The graded rows are returned under `graded` (they keep assignment_id and
-    score_sum for downstream reports).
+    `keep` may store a frame under its name and return the stored copy; each
+    summary and the scored people are then computed once, and everything after
+    them reads the copies.  The graded rows are returned under `graded` (they
+    keep assignment_id and score_sum for downstream reports).
     """
-    gift_s = summaries.giving_summary(tables["gift"], config)
-    eng_m = summaries.engagement_measures(tables["engagement"], config, with_declined=True)
-    ext_s = summaries.external_giving_summary(tables["external_giving"], config)
+    gift_s = keep(summaries.giving_summary(tables["gift"], config), "giving_summary")
+    eng_m = keep(summaries.engagement_measures(tables["engagement"], config, with_declined=True), "engagement_summary")
+    ext_s = keep(summaries.external_giving_summary(tables["external_giving"], config), "external_giving_summary")
     people = scoring.eligible_constituents(tables["constituent"])
-    scored = scoring.score_people(people, gift_s, eng_m, ext_s, config)
+    scored = keep(scoring.score_people(people, gift_s, eng_m, ext_s, config), "scored_people")
     graded = model.quantile_groups(model.rows_from_scored(scored, tables["assignment"], config),
                                    F.col("score_sum"), config.grade_labels, scoring.score_bounds(config))
     return {
@@ -91,10 +94,9 @@ def deploy_prospect_model(spark: SparkSession, data_dir: str, out_dir: str,
     raw = loaders.load_all(spark, data_dir)
     _store(quality.check_constraints(raw), f"{out}/quality/constraint_violations")
     base = {t: _store(raw[t], f"{out}/base/{t}") for t in BASE_TABLES}
-    derived = build_derived(base, config)
-    stored = dict(base)
-    for name in ("giving_summary", "engagement_summary", "external_giving_summary",
-                 "affinity_score", "propensity_score"):
+    derived = build_derived(base, config, lambda df, name: _store(df, f"{out}/model/{name}"))
+    stored = base | {name: derived[name] for name in ("giving_summary", "engagement_summary", "external_giving_summary")}
+    for name in ("affinity_score", "propensity_score"):
         stored[name] = _store(derived[name], f"{out}/model/{name}")
     stored["unified_prospect_model"] = _store(model.unified_columns(derived["graded"]),
                                               f"{out}/model/unified_prospect_model")

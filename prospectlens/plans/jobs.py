@@ -9,15 +9,16 @@ on a cluster is shared storage (see `operators.grading.require_checkpoint_dir`).
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_CONFIG, ModelConfig
 from ..functions.columns import fill_fiscal_year
 from ..operators import assignments, scoring, summaries
 from ..operators.grading import require_checkpoint_dir
+from ..operators.summaries import KEY
 from ..sources import loaders, quality
 from ..sources.tables import store_and_read
 from . import activity, model, reports
@@ -105,11 +106,12 @@ def check_constraints_job(spark, data_dir):
 
 
 def quarantine_invalid_rows_job(spark, data_dir):
-    """Store rows that break a declared rule apart; count valid and invalid rows."""
-    tbls = tables(spark, data_dir)
-    invalid = reduce(DataFrame.unionByName, [quality.split_invalid(t, df)[1] for t, df in tbls.items()])
-    store_and_read(invalid, f"{output_root(spark)}/quality/quarantine")
-    return quality.invalid_row_counts(tbls)
+    """Store valid rows per table and, apart from them, rows that break a declared rule; count both."""
+    root = f"{output_root(spark)}/quality"
+    halves = {t: quality.split_invalid(t, df) for t, df in tables(spark, data_dir).items()}
+    valid = {t: store_and_read(rows, f"{root}/valid/{t}") for t, (rows, _) in halves.items()}
+    invalid = store_and_read(reduce(DataFrame.unionByName, [rows for _, rows in halves.values()]), f"{root}/quarantine")
+    return quality.stored_row_counts(valid, invalid)
 
 
 def orphan_child_rows_job(spark, data_dir):
@@ -186,8 +188,14 @@ def score_histogram_job(spark, data_dir):
 
 # ---- unified model and its reports -----------------------------------------
 
-def graded(spark: SparkSession, data_dir: str, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
-    return model.graded_rows(tables(spark, data_dir), config)
+def graded(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Graded unified rows with the named columns (all, if none is named)."""
+    return model.graded_rows(tables(spark, data_dir), columns=columns)
+
+
+def _participation(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    rows = graded(spark, data_dir, key, KEY, "nu_lifetime_giving", "total_affinity_score")
+    return reports.participation_by(rows, key)
 
 
 def unified_prospect_model_job(spark, data_dir):
@@ -195,7 +203,7 @@ def unified_prospect_model_job(spark, data_dir):
 
 
 def prospect_grade_job(spark, data_dir):
-    return model.prospect_grade(graded(spark, data_dir))
+    return model.prospect_grade(graded(spark, data_dir, KEY, "assignment_id"))
 
 
 def approx_score_quantiles_job(spark, data_dir):
@@ -203,43 +211,49 @@ def approx_score_quantiles_job(spark, data_dir):
 
 
 def top_unassigned_prospects_job(spark, data_dir):
-    return reports.top_unassigned_prospects(graded(spark, data_dir))
+    return reports.top_unassigned_prospects(
+        graded(spark, data_dir, *reports.TOP_PROSPECT_COLUMNS, "assignment_status"))
 
 
 def grade_distribution_job(spark, data_dir):
-    return reports.grade_distribution(graded(spark, data_dir))
+    return reports.grade_distribution(
+        graded(spark, data_dir, "total_affinity_score", "total_propensity_score", "combined_score",
+               "nu_lifetime_giving", "has_major_gift"))
 
 
 def constituent_type_performance_job(spark, data_dir):
-    return reports.constituent_type_performance(graded(spark, data_dir))
+    return _participation(spark, data_dir, "constituent_type")
 
 
 def state_performance_job(spark, data_dir):
-    return reports.state_performance(graded(spark, data_dir))
+    return _participation(spark, data_dir, "state")
 
 
 def class_year_performance_job(spark, data_dir):
-    return reports.class_year_performance(graded(spark, data_dir))
+    return _participation(spark, data_dir, "class_year")
 
 
 def rating_band_performance_job(spark, data_dir):
-    return reports.rating_band_performance(graded(spark, data_dir))
+    return _participation(spark, data_dir, "research_rating")
 
 
 def high_capacity_unvisited_job(spark, data_dir):
-    return reports.high_capacity_unvisited(graded(spark, data_dir))
+    return reports.high_capacity_unvisited(
+        graded(spark, data_dir, *reports.HIGH_CAPACITY_COLUMNS, "total_visits", "combined_score"))
 
 
 def officer_portfolio_job(spark, data_dir):
-    return reports.officer_portfolio(graded(spark, data_dir))
+    return reports.officer_portfolio(
+        graded(spark, data_dir, KEY, "assigned_to", "assignment_status", "nu_lifetime_giving", "combined_score"))
 
 
 def stage_summary_job(spark, data_dir):
-    return reports.stage_summary(graded(spark, data_dir))
+    return reports.stage_summary(
+        graded(spark, data_dir, KEY, "prospect_stage", "total_affinity_score", "total_propensity_score", "has_major_gift"))
 
 
 def officer_grade_agreement_job(spark, data_dir):
-    return reports.officer_grade_agreement(graded(spark, data_dir))
+    return reports.officer_grade_agreement(graded(spark, data_dir, "assignment_id", "officer_grade"))
 
 
 # ---- raw-table reports -----------------------------------------------------
@@ -299,20 +313,21 @@ def top_lifetime_donors_job(spark, data_dir):
 
 # ---- streams -----------------------------------------------------------------
 
-def _stream_folder(spark: SparkSession, name: str) -> str:
-    import uuid
-    return f"{output_root(spark)}/streams/{name}-{uuid.uuid4().hex[:10]}"
+def _stream_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Result and progress of one stream over one landing folder; a rerun resumes there."""
+    landing = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{output_root(spark)}/streams/{name}-{landing}"
 
 
 def _summary_stream(spark, data_dir, summary):
     from ..streaming.summaries import run_summary_stream
-    root = _stream_folder(spark, summary)
+    root = _stream_folder(spark, data_dir, summary)
     return run_summary_stream(spark, data_dir, summary, f"{root}/result", f"{root}/_checkpoint")
 
 
 def _load_stream(spark, data_dir, table):
     from ..streaming.loads import run_load_stream
-    root = _stream_folder(spark, f"{table}_load")
+    root = _stream_folder(spark, data_dir, f"{table}_load")
     return run_load_stream(spark, data_dir, table, f"{root}/{table}", f"{root}/_checkpoint")
 
 
@@ -382,9 +397,9 @@ def prospect_segmentation_job(spark, data_dir):
 
 
 def scoring_what_if_job(spark, data_dir):
-    """Grades of the standard model against a model with every recency window a year later."""
-    from .whatif import NEXT_YEAR_VARIANT, compare_models
-    return compare_models(tables(spark, data_dir), NEXT_YEAR_VARIANT)
+    """The standard reports beside those of a model with every recency window a year later."""
+    from .whatif import NEXT_YEAR_VARIANT, compare_reports
+    return compare_reports(tables(spark, data_dir), NEXT_YEAR_VARIANT)
 
 
 def lapsed_donors_job(spark, data_dir):

@@ -137,13 +137,17 @@ def rows_from_scored(scored: DataFrame, assignment: DataFrame, config: ModelConf
         (F.col("total_affinity_score") + F.col("total_propensity_score")).alias("score_sum"))
 
 
-def graded_rows(tables: dict[str, DataFrame], config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+def graded_rows(tables: dict[str, DataFrame], config: ModelConfig = DEFAULT_CONFIG,
+                columns: tuple[str, ...] = ()) -> DataFrame:
     """Unified rows with the quartile grade, still carrying assignment_id and score_sum.
 
     Grading cuts the lineage with a checkpoint (one eager job), so call this
-    once and derive every report from its result.
+    once and derive every report from its result.  A single report names the
+    `columns` it reads: the others are then neither computed nor stored.
     """
     rows = ungraded_rows(tables, config)
+    if columns:
+        rows = rows.select(*[c for c in rows.columns if c in columns or c == "score_sum"])
     return quantile_groups(rows, F.col("score_sum"), config.grade_labels, score_bounds(config))
 
 

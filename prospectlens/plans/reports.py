@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ModelConfig
+from ..functions.columns import any_row
 from ..functions.rounding import percentage, rounded_quotient
 from ..operators.summaries import KEY
 
@@ -102,28 +103,16 @@ def constituent_type_performance(graded: DataFrame) -> DataFrame:
     return participation_by(graded, "constituent_type")
 
 
-def state_performance(graded: DataFrame) -> DataFrame:
-    return participation_by(graded, "state")
-
-
-def class_year_performance(graded: DataFrame) -> DataFrame:
-    return participation_by(graded, "class_year")
-
-
-def rating_band_performance(graded: DataFrame) -> DataFrame:
-    return participation_by(graded, "research_rating")
-
-
 def officer_portfolio(graded: DataFrame) -> DataFrame:
     """Each officer's portfolio: rows, people, active people, giving and mean score."""
-    pid = F.col(KEY)
-    agg = (graded.where(F.col("assigned_to").isNotNull())
-           .groupBy("assigned_to")
-           .agg(F.count(F.lit(1)).alias("portfolio_rows"),
-                F.count_distinct(pid).alias("prospects"),
-                F.count_distinct(F.when(F.col("assignment_status") == "Active", pid)).alias("active_prospects"),
-                F.sum("nu_lifetime_giving").alias("total_lifetime_giving"),
-                F.sum("combined_score").alias("_comb")))
+    per_person = (graded.where(F.col("assigned_to").isNotNull())
+                  .groupBy("assigned_to", KEY)
+                  .agg(F.count(F.lit(1)).alias("_rows"), any_row(F.col("assignment_status") == "Active").alias("_active"),
+                       F.sum("nu_lifetime_giving").alias("_life"), F.sum("combined_score").alias("_comb")))
+    agg = per_person.groupBy("assigned_to").agg(
+        F.sum("_rows").alias("portfolio_rows"), F.count(KEY).alias("prospects"),
+        F.count(F.when(F.col("_active") == 1, F.col(KEY))).alias("active_prospects"),
+        F.sum("_life").alias("total_lifetime_giving"), F.sum("_comb").alias("_comb"))
     return agg.select("assigned_to", "portfolio_rows", "prospects", "active_prospects",
                       F.col("total_lifetime_giving").cast("decimal(35,2)").alias("total_lifetime_giving"),
                       _mean(F.col("_comb"), F.col("portfolio_rows"), 10, 2).alias("avg_combined_score"))

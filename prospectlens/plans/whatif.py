@@ -1,13 +1,14 @@
-"""What-if scoring: rebuild scores and grades under changed parameters.
+"""What-if scoring: rebuild scores, grades and reports under changed parameters.
 
 The standard and the variant model are graded independently over the same
-conformed tables.  Each side is reduced to one row per person (best grade,
-score sum over the person's rows) and the two are joined on the person id,
-then counted per grade pair; nothing is collected.
+conformed tables.  `compare_reports` sets the standard reports of both side by
+side; `compare_models` counts how people move between grades.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from ..config import DEFAULT_CONFIG, ModelConfig
 from ..functions.rounding import rounded_quotient
 from ..operators.summaries import KEY
 from . import model
+from .deploy import build_reports
 
 # A model refreshed one fiscal year later: every recency window moves on a year.
 NEXT_YEAR_VARIANT = DEFAULT_CONFIG.with_changes(
@@ -51,3 +53,28 @@ def compare_models(tables: dict[str, DataFrame], variant: ModelConfig,
             .select("standard_grade", "variant_grade", "people",
                     rounded_quotient(F.col("_change"), F.col("_rows"), 2, 10, 0).alias("mean_score_change"))
             .orderBy("standard_grade", "variant_grade"))
+
+
+def _measures(report: DataFrame, name: str, side: str) -> DataFrame:
+    """A report's numbers as (report, item, measure, side, value); its first column names the item."""
+    item = report.columns[0]
+    numbers = [c for c, kind in report.dtypes if c != item and kind.startswith(("int", "bigint", "decimal"))]
+    return (report.select(F.col(item).cast("string").alias("item"), *[F.col(c).cast("decimal(35,2)") for c in numbers])
+            .unpivot("item", numbers, "measure", "value")
+            .select(F.lit(name).alias("report"), "item", "measure", F.lit(side).alias("side"), "value"))
+
+
+def compare_reports(tables: dict[str, DataFrame], variant: ModelConfig,
+                    standard: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every number of the five standard reports under both models.
+
+    Columns: report, item (the report's first column), measure, standard,
+    variant; a side is NULL where its report lacks the item.  A person listed
+    on several rows of a report has the largest value.
+    """
+    parts = [_measures(report, name, side)
+             for side, config in (("standard", standard), ("variant", variant))
+             for name, report in build_reports(model.graded_rows(tables, config), tables["gift"], config).items()]
+    return (reduce(DataFrame.unionByName, parts).groupBy("report", "item", "measure")
+            .agg(F.max(F.when(F.col("side") == "standard", F.col("value"))).alias("standard"),
+                 F.max(F.when(F.col("side") == "variant", F.col("value"))).alias("variant")))

@@ -78,34 +78,35 @@ def split_invalid(table: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = flagged.where(F.col("_broken").isNull()).drop("_broken")
     invalid = (flagged.where(F.col("_broken").isNotNull())
                .select(F.lit(table).alias("table_name"), F.col("_broken").alias("broken_rule"),
-                       F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row")))
+                       F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("row")))
     return valid, invalid
 
 
-def invalid_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """valid_rows and invalid_rows per table, each counted in one pass."""
-    parts = []
-    for table, df in tables.items():
-        df = _with_full_name(table, df)
-        broken = first_broken_rule(table, df).isNotNull()
-        parts.append(df.agg(F.count_if(~broken).cast("bigint").alias("valid_rows"),
-                            F.count_if(broken).cast("bigint").alias("invalid_rows"))
-                     .select(F.lit(table).alias("table_name"), "valid_rows", "invalid_rows"))
-    return reduce(DataFrame.unionByName, parts)
+def stored_row_counts(valid: dict[str, DataFrame], invalid: DataFrame) -> DataFrame:
+    """valid_rows and invalid_rows per table, from the two halves of `split_invalid`."""
+    zero = F.lit(0).cast("bigint")
+    parts = [df.agg(F.count(F.lit(1)).alias("valid_rows"))
+             .select(F.lit(table).alias("table_name"), "valid_rows", zero.alias("invalid_rows"))
+             for table, df in valid.items()]
+    parts.append(invalid.groupBy("table_name").agg(F.count(F.lit(1)).alias("invalid_rows"))
+                 .select("table_name", zero.alias("valid_rows"), "invalid_rows"))
+    return (reduce(DataFrame.unionByName, parts).groupBy("table_name")
+            .agg(F.sum("valid_rows").alias("valid_rows"), F.sum("invalid_rows").alias("invalid_rows")))
 
 
 def orphan_child_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose person id matches no person row, per child table.
 
-    Each child is anti-joined to the distinct person ids; the counts then
-    come from one small aggregate per table.  Zero counts are kept.
+    Child rows are counted per id before the join, so an id with very many
+    rows reaches it as one row.  Zero counts are kept.
     """
     people = tables["constituent"].select("constituent_id").distinct()
     parts = []
     for table in CHILD_TABLES:
-        orphans = tables[table].select("constituent_id").join(people, "constituent_id", "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows"),
-                                 F.count_distinct("constituent_id").alias("orphan_ids"))
+        per_id = tables[table].groupBy("constituent_id").agg(F.count(F.lit(1)).alias("_rows"))
+        orphans = per_id.join(people, "constituent_id", "left_anti")
+        parts.append(orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphan_rows"),
+                                 F.count("constituent_id").alias("orphan_ids"))
                      .select(F.lit(table).alias("table_name"), "orphan_rows", "orphan_ids"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -113,15 +114,16 @@ def orphan_child_rows(tables: dict[str, DataFrame]) -> DataFrame:
 def repeated_keys_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Record ids found on two or more rows, with copies and distinct full rows.
 
-    Rows are first counted per (id, whole row) - NULLs compare equal inside
-    the row struct - and then per id, so a hot id is spread over many tasks
-    in the first step and arrives pre-aggregated in the second.
+    Rows are first counted per (id, SHA-256 of the whole row, NULLs kept apart
+    from text) and then per id, so only ids and digests are shuffled, and a hot
+    id is spread over many tasks in the first step.
     """
     parts = []
     for table, df in tables.items():
         key = RECORD_ID[table]
-        per_row = df.groupBy(F.col(key).alias("id_value"), F.struct(*df.columns).alias("_row")) \
-            .agg(F.count(F.lit(1)).alias("_n"))
+        values = F.to_json(F.array(*[F.col(c).cast("string") for c in df.columns]))
+        per_row = (df.groupBy(F.col(key).alias("id_value"), F.unhex(F.sha2(values, 256)).alias("_row"))
+                   .agg(F.count(F.lit(1)).alias("_n")))
         per_id = (per_row.groupBy("id_value")
                   .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"))
                   .where(F.col("copies") >= 2))

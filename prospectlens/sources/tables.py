@@ -1,11 +1,15 @@
 """Store and publish tables.
 
-`replace_table` gives a folder replace semantics without deleting anything:
-each write lands in a fresh version subfolder, and only after Spark has
-committed every file is a commit marker created under `_commits/`.  Readers
-(`read_table`) take the newest committed version, so an interrupted write
-is never visible and writing twice still reads back as one copy.  Older
-versions stay on disk for the storage's own retention policy to handle.
+`replace_table` gives a folder replace semantics without deleting anything.
+New content is written to a hidden folder beside the table; once Spark has
+committed every file, the earlier content is renamed to a hidden folder and
+the new content takes its place.  A plain Parquet read of the table folder
+therefore always sees one complete copy.  An interrupted write is never
+visible, and the next read or write finishes an interrupted swap.  Earlier
+copies (`.<table>.replaced-*`) stay for the storage's own retention policy.
+
+The folder's file system needs atomic folder renames, as HDFS has.  A frame
+read from a table before it was replaced must be read again afterwards.
 """
 
 from __future__ import annotations
@@ -15,55 +19,64 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_COMMITS = "_commits"
 
+class _Folder:
+    """A table folder and its hidden companions beside it."""
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return jvm, fs, hpath
+    def __init__(self, spark: SparkSession, path: str):
+        self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self.path = self._path_class(path)
+        self.fs = self.path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def companion(self, state: str, version: str):
+        return self._path_class(self.path.getParent(), f".{self.path.getName()}.{state}-{version}")
+
+    def rename(self, source, target) -> None:
+        if self.fs.exists(target) or not self.fs.rename(source, target):
+            raise OSError(f"cannot rename {source} to {target}")
+
+    def put_in_place(self, ready) -> None:
+        if self.fs.exists(self.path):
+            self.rename(self.path, self.companion("replaced", _new_version()))
+        self.rename(ready, self.path)
+
+    def finish_swap(self) -> None:
+        """Put complete content in place that a stopped run left beside a missing table."""
+        parent = self.path.getParent()
+        if self.fs.exists(self.path) or not self.fs.exists(parent):
+            return
+        prefix = self.companion("ready", "").getName()
+        ready = [s.getPath() for s in self.fs.listStatus(parent) if s.getPath().getName().startswith(prefix)]
+        if ready:
+            self.rename(max(ready, key=lambda p: p.getName()), self.path)
 
 
 def _new_version() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Store `df` as the new content of the table folder `path`; returns the version."""
-    spark = df.sparkSession
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Store `df` as the whole content of the table folder `path`."""
+    folder = _Folder(df.sparkSession, path)
+    folder.finish_swap()
     version = _new_version()
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path.rstrip('/')}/v={version}")
-    jvm, fs, _ = _fs(spark, path)
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_COMMITS}/{version}")
-    fs.create(marker, False).close()
-    return version
-
-
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """Newest committed version of a table folder, or None if nothing is committed."""
-    jvm, fs, _ = _fs(spark, path)
-    commits = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_COMMITS}")
-    if not fs.exists(commits):
-        return None
-    names = [status.getPath().getName() for status in fs.listStatus(commits)]
-    names = [n for n in names if not n.startswith(".")]
-    return max(names) if names else None
+    writing, ready = folder.companion("writing", version), folder.companion("ready", version)
+    df.write.mode("errorifexists").parquet(writing.toString(), partitionBy=partition_by)
+    folder.rename(writing, ready)
+    folder.put_in_place(ready)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return latest_version(spark, path) is not None
+    folder = _Folder(spark, path)
+    folder.finish_swap()
+    return folder.fs.exists(folder.path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the newest committed version of a table folder."""
-    version = latest_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(f"no committed table at {path}")
-    return spark.read.parquet(f"{path.rstrip('/')}/v={version}")
+    """Read the current content of a table folder."""
+    if not table_exists(spark, path):
+        raise FileNotFoundError(f"no stored table at {path}")
+    return spark.read.parquet(path)
 
 
 def store_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -74,11 +87,8 @@ def store_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
 
 def list_subtables(spark: SparkSession, path: str) -> list[str]:
     """Table folders directly under `path` (for tables stored one folder per batch)."""
-    jvm, fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
+    folder = _Folder(spark, path)
+    if not folder.fs.exists(folder.path):
         return []
-    out = []
-    for status in fs.listStatus(hpath):
-        if status.isDirectory() and not status.getPath().getName().startswith(("_", ".")):
-            out.append(status.getPath().toString())
-    return sorted(out)
+    return sorted(status.getPath().toString() for status in folder.fs.listStatus(folder.path)
+                  if status.isDirectory() and not status.getPath().getName().startswith(("_", ".")))

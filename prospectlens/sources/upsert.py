@@ -2,7 +2,7 @@
 
 Without a transactional table format, a merge is expressed as: compute the
 new rows for the keys a batch touches, keep the stored rows of every other
-key, and publish the result as a new version with `replace_table`.  Only
+key, and publish the result with `replace_table`.  Only
 touched keys are recomputed; merging the same batch again yields the same
 table.
 """
@@ -42,28 +42,28 @@ def merge_constituents(spark: SparkSession, store_path: str, batch: DataFrame,
     return store_and_read(merged, store_path)
 
 
-def stored_gifts(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    """All gift batches kept in a summary store (one table folder per batch)."""
-    batches = [read_table(spark, p) for p in list_subtables(spark, f"{store_dir.rstrip('/')}/gifts")]
-    return reduce(DataFrame.unionByName, batches) if batches else None
-
-
 def merge_gift_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id: str,
                      config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add a batch of gift rows to a summary store and refresh touched people.
 
-    The batch is stored under its own id (storing the same id again replaces
-    it, so a repeated batch is never counted twice).  Giving summaries are
-    recomputed from all stored gifts of the people the batch touches; every
-    other person keeps the stored summary row.
+    Each batch is stored under its own id; sending an id again replaces that
+    batch, so a repeated batch is never counted twice and people who are no
+    longer in a corrected one are refreshed too.  Touched people get the
+    summary of all their gifts; everyone else keeps the stored row.  The batch
+    is stored last: after a stop part way, sending it again completes the merge.
     """
     root = store_dir.rstrip("/")
-    replace_table(batch, f"{root}/gifts/batch={batch_id}")
-    gifts = stored_gifts(spark, root)
-    touched = batch.select(KEY).distinct()
-    fresh = giving_summary(gifts.join(touched, KEY, "left_semi"), config)
-    summary_path = f"{root}/summary"
+    summary_path, batch_path = f"{root}/summary", f"{root}/gifts/batch={batch_id}"
+    stored = {p.rsplit("/", 1)[1]: read_table(spark, p) for p in list_subtables(spark, f"{root}/gifts")}
+    replaced = stored.pop(f"batch={batch_id}", None)
+    touched = batch.select(KEY) if replaced is None else batch.select(KEY).union(replaced.select(KEY))
+    touched = touched.distinct()
+    # People are selected after the aggregation (Spark moves a small selection
+    # to the scan itself), so one person's gifts never gather in one task.
+    gifts = reduce(DataFrame.unionByName, stored.values(), batch)
+    fresh = giving_summary(gifts, config).join(touched, KEY, "left_semi")
     if table_exists(spark, summary_path):
-        kept = read_table(spark, summary_path).join(touched, KEY, "left_anti")
-        fresh = kept.unionByName(fresh)
-    return store_and_read(fresh, summary_path)
+        fresh = read_table(spark, summary_path).join(touched, KEY, "left_anti").unionByName(fresh)
+    merged = store_and_read(fresh, summary_path)
+    replace_table(batch, batch_path)
+    return merged

@@ -8,7 +8,7 @@ unioned with the raw rows (which carry sums, maxima and small year sets) and
 folded by one streaming aggregation per group key.  No watermark is set, so
 no row is ever dropped as late.
 
-The complete result is written by `foreachBatch` as a new version of a
+The complete result is written by `foreachBatch` as the new content of a
 stored table; a re-run micro-batch after a restart rewrites the same
 content, so the stored result is exactly-once.
 """
@@ -68,7 +68,7 @@ def giving_summary_updates(gift: DataFrame, config: ModelConfig = DEFAULT_CONFIG
     fy = F.col("fiscal_year")
     hard = gift.where(F.col("is_hard_credit"))
     in_campaign = fy.between(config.campaign_first_fy, config.campaign_last_fy)
-    level_flags = {f"_is_{label.lower()}": (F.col("gift_level") == label) for label, _ in config.gift_level_points}
+    level_flags = {f"_is_{label.lower()}": (F.col("gift_level") == label) for label in config.gift_levels}
     values = {"fiscal_year": fy, "gift_amount": F.col("gift_amount"),
               "_campaign_fy": F.when(in_campaign, fy), **level_flags}
     aggs = [F.size(F.collect_set("fiscal_year")).cast("bigint").alias("giving_years"),
@@ -81,7 +81,7 @@ def giving_summary_updates(gift: DataFrame, config: ModelConfig = DEFAULT_CONFIG
             any_row(F.col("fiscal_year").isin(*config.recent_gift_years)).alias("recent_giver_flag"),
             F.size(F.collect_set("_campaign_fy")).cast("bigint").alias("campaign_giving_years")]
     agg = exact_stream_aggregate(hard, [KEY], values, [DistinctCount("total_gift_count", F.col("gift_id"))], aggs)
-    level_cols = [f"has_{label.lower()}_gift" for label, _ in config.gift_level_points]
+    level_cols = [f"has_{label.lower()}_gift" for label in config.gift_levels]
     return agg.select(
         KEY, "total_gift_count", "giving_years", "lifetime_giving", "largest_gift",
         exact_mean(F.col("lifetime_giving"), F.col("_amounts"), 6, 19, 2).alias("avg_gift"),
@@ -134,8 +134,8 @@ def giving_trend_updates(gift: DataFrame, config: ModelConfig = DEFAULT_CONFIG)
     rows = gift.where(F.col("is_hard_credit") & fy.between(config.trend_first_fy, config.trend_last_fy))
     amount = F.col("gift_amount")
     values = {"gift_amount": amount,
-              "_major": F.when(F.col("gift_level") == "Major", amount).otherwise(F.lit(0)),
-              "_leadership": F.when(F.col("gift_level") == "Leadership", amount).otherwise(F.lit(0))}
+              "_major": F.when(F.col("gift_level") == config.major_level, amount).otherwise(F.lit(0)),
+              "_leadership": F.when(F.col("gift_level") == config.leadership_level, amount).otherwise(F.lit(0))}
     aggs = [F.sum("gift_amount").alias("total_giving"), F.count("gift_amount").alias("_amounts"),
             F.max("gift_amount").alias("largest_gift"),
             F.sum("_major").cast("decimal(25,2)").alias("major_gift_total"),

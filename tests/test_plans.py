@@ -45,3 +45,15 @@ def test_grading_moves_no_person_rows_to_one_task(spark, sf_small):
     # the only single-partition exchange is the bounded bucket table feeding a broadcast
     single = [line for line in plan.splitlines() if "SinglePartition" in line]
     assert len(single) <= 1
+
+
+def test_no_report_multiplies_rows_for_its_distinct_counts(spark, sf_small):
+    for job in (jobs.fund_giving_by_year_job, jobs.ineligible_giving_job, jobs.engagement_trend_job,
+                jobs.staff_activity_job, jobs.external_category_summary_job, jobs.top_outside_recipients_job,
+                jobs.officer_portfolio_job):
+        assert "Expand" not in _plan(job(spark, sf_small)), job.__name__
+
+
+def test_a_single_report_computes_only_its_own_columns(spark, sf_small):
+    plan = _formatted(jobs.graded(spark, sf_small, "prospect_stage"))
+    assert "nu_lifetime_giving" not in plan and "full_name" not in plan

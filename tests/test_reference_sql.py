@@ -12,6 +12,17 @@ from prospectlens.plans import jobs
 from prospectlens.plans import reference_sql as plans
 from prospectlens.sources import reference_sql as src
 
+MEASURES = ("nu_gift_count", "nu_giving_years", "nu_lifetime_giving", "nu_largest_gift", "nu_avg_gift",
+            "nu_most_recent_fy", "campaign_giving_years", "has_major_gift", "has_leadership_gift", "nu_recent_giver",
+            "total_visits", "total_engagements", "recent_visit_flag", "most_recent_engagement_fy", "ext_gift_count",
+            "ext_orgs_count", "ext_largest_gift", "higher_ed_gift_count", "has_nonprofit_affiliation",
+            "ext_recent_giver")
+
+
+def profile_measures(spark, data_dir):
+    return jobs.unified_prospect_model_job(spark, data_dir).select("constituent_id", *MEASURES).distinct()
+
+
 CASES = {
     "load_constituents": (jobs.load_constituents_job, src.LOAD_CONSTITUENTS_SQL),
     "load_gifts": (jobs.load_gifts_job, src.LOAD_GIFTS_SQL),
@@ -38,6 +49,7 @@ CASES = {
     "attach_assignments": (jobs.attach_assignments_job, ops.ATTACH_ASSIGNMENTS_SQL),
     "score_histogram": (jobs.score_histogram_job, ops.SCORE_HISTOGRAM_SQL),
     "giving_trend": (jobs.giving_trend_job, plans.GIVING_TREND_SQL),
+    "profile_measures": (profile_measures, plans.PROFILE_MEASURES_SQL),
     "constituent_type_performance": (jobs.constituent_type_performance_job, plans.CONSTITUENT_TYPE_PERFORMANCE_SQL),
     "state_performance": (jobs.state_performance_job, plans.STATE_PERFORMANCE_SQL),
     "class_year_performance": (jobs.class_year_performance_job, plans.CLASS_YEAR_PERFORMANCE_SQL),
@@ -63,6 +75,7 @@ CASES = {
     "external_summary_stream": (jobs.external_summary_stream_job, ops.EXTERNAL_GIVING_SUMMARY_SQL),
     "giving_trend_stream": (jobs.giving_trend_stream_job, plans.GIVING_TREND_SQL),
     "gift_entry_by_day": (jobs.gift_entry_by_day_job, plans.GIFT_ENTRY_BY_DAY_SQL),
+    "engagement_load_stream": (jobs.engagement_load_stream_job, src.LOAD_ENGAGEMENTS_SQL),
     "gift_load_stream": (jobs.gift_load_stream_job, src.LOAD_GIFTS_SQL),
 }
 TABLES = ("constituent", "gift", "engagement", "external_giving", "assignment")

@@ -3,7 +3,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from prospectlens.functions.columns import fiscal_year_of, full_name
-from prospectlens.functions.rounding import percentage, rounded_quotient
+from prospectlens.functions.rounding import exact_mean, percentage, rounded_quotient
 
 
 def test_half_away_from_zero_exact(spark):
@@ -32,3 +32,10 @@ def test_full_name_keeps_parts(spark):
     df = spark.createDataFrame([(" Ann", "Lee "), ("", "X"), (None, "Y"), ("Zoë", None)], "f string, l string")
     got = [r[0] for r in df.select(full_name(F.col("f"), F.col("l"))).collect()]
     assert got == [" Ann Lee ", " X", None, None]
+
+
+def test_means_near_the_type_limit_do_not_overflow(spark):
+    df = spark.createDataFrame([(D("9999999999999.99"), 1), (D("-9999999999999.99"), 1), (D("1.00"), 0)],
+                               "total decimal(25,2), n bigint")
+    got = [r[0] for r in df.select(exact_mean(df.total, df.n, 6, 19, 2)).collect()]
+    assert got == [D("9999999999999.990000"), D("-9999999999999.990000"), None]

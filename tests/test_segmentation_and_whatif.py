@@ -46,3 +46,17 @@ def test_what_if_moves_recency_windows(spark):
     rows = whatif.compare_models(t, variant).collect()
     assert sum(r.people for r in rows) == 6
     assert any(r.mean_score_change != 0 for r in rows)
+
+
+def test_what_if_reports_change_only_where_the_model_does(spark):
+    t = golden.tables(spark)
+    same = whatif.compare_reports(t, whatif.DEFAULT_CONFIG).where("item IS NOT NULL").collect()
+    assert {r.report for r in same} == {"top_unassigned_prospects", "grade_distribution", "giving_trend",
+                                        "constituent_type_performance", "high_capacity_unvisited"}
+    trend = [r for r in same if r.report == "giving_trend"]
+    assert trend and all(r.standard == r.variant for r in trend)
+    # no points for leadership gifts, two for a broad giver
+    variant = whatif.DEFAULT_CONFIG.with_changes(gift_level_points=(("Major", 3), ("Annual", 1)), ext_spread_points=2)
+    means = {r.item: (int(r.standard), int(r.variant)) for r in whatif.compare_reports(t, variant).collect()
+             if r.report == "constituent_type_performance" and r.measure == "avg_affinity_score"}
+    assert means["Alumni Grad"] == (5, 4) and means["Alumni UG"] == (12, 12)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from prospectlens.operators import summaries
-from prospectlens.plans import activity
+from prospectlens.plans import activity, jobs
 from prospectlens.sources import loaders
 from prospectlens.streaming.loads import run_load_stream
 from prospectlens.streaming.summaries import run_summary_stream
@@ -84,3 +84,21 @@ def test_load_keeps_a_column_that_one_file_of_a_folder_lacks(spark, data_root, t
     people.where("is_deceased").write.mode("append").parquet(str(tmp_path / "constituent.parquet"))
     loaded = loaders.load_table(spark, str(tmp_path), "constituent")
     assert loaded.where("is_deceased").count() == people.where("is_deceased").count() > 0
+
+
+def test_a_rerun_stream_job_resumes_where_it_stopped(spark, data_root, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    first, second = _land(f"{data_root}/odd", "gift", landing, 2)
+    spark.conf.set(jobs.OUTPUT_SETTING, str(tmp_path / "out"))
+    try:
+        pq.write_table(first[1], first[0])
+        jobs.giving_summary_stream_job(spark, str(landing))
+        pq.write_table(second[1], second[0])
+        resumed = jobs.giving_summary_stream_job(spark, str(landing)).collect()
+        again = jobs.giving_summary_stream_job(spark, str(landing)).collect()
+    finally:
+        spark.conf.unset(jobs.OUTPUT_SETTING)
+    batch = summaries.giving_summary(loaders.load_table(spark, f"{data_root}/odd", "gift")).collect()
+    assert _norm(resumed) == _norm(again) == _norm(batch)
+    assert len(list((tmp_path / "out" / "streams").iterdir())) == 1

@@ -4,19 +4,26 @@ import os
 from pyspark.sql import functions as F
 
 from prospectlens.operators import summaries
+from prospectlens.plans import jobs
 from prospectlens.sources import loaders, quality, tables, upsert
 
 
-def test_replace_table_replaces_and_hides_uncommitted(spark, tmp_path):
+def test_a_plain_read_sees_one_copy_after_rewrites_and_an_interrupted_write(spark, tmp_path):
     path = str(tmp_path / "t")
     df = spark.range(10).withColumn("x", F.col("id") * 2)
+    tables.replace_table(df.limit(4), path)
     tables.replace_table(df, path)
-    tables.replace_table(df, path)
-    assert tables.read_table(spark, path).count() == 10
-    # a write that stopped before its commit marker is never read
-    df.limit(3).write.parquet(f"{path}/v=999999999999999-interrupted")
-    assert tables.read_table(spark, path).count() == 10
-    assert sorted(r.id for r in tables.read_table(spark, path).collect()) == list(range(10))
+    # a write that stopped part way leaves only hidden files
+    df.limit(3).write.parquet(str(tmp_path / ".t.writing-1"))
+    stored = spark.read.parquet(path)
+    assert stored.columns == ["id", "x"] and sorted(r.id for r in stored.collect()) == list(range(10))
+
+
+def test_the_next_read_finishes_an_interrupted_swap(spark, tmp_path):
+    path = tmp_path / "t"
+    tables.replace_table(spark.range(10), str(path))
+    path.rename(tmp_path / ".t.ready-1")
+    assert tables.read_table(spark, str(path)).count() == 10
 
 
 def test_latest_records_and_upsert(spark, data_root, tmp_path):
@@ -50,6 +57,32 @@ def test_giving_summary_upsert_rewrites_only_touched(spark, data_root, tmp_path)
             assert got[pid] == row
 
 
+def test_a_corrected_batch_refreshes_people_it_no_longer_holds(spark, tmp_path):
+    store = str(tmp_path / "store")
+    # gifts made up for the test
+    gifts = loaders.apply_defaults(
+        spark.createDataFrame([("G1", "C1", 2015, 10), ("G2", "C2", 2015, 20), ("G3", "C2", 2016, 30)],
+                              "gift_id string, constituent_id string, fiscal_year int, gift_amount int")
+        .withColumn("gift_amount", F.col("gift_amount").cast("decimal(15,2)")), "gift")
+    upsert.merge_gift_batch(spark, store, gifts.where("gift_id = 'G3'"), "first")
+    upsert.merge_gift_batch(spark, store, gifts.where("gift_id <> 'G3'"), "second")
+    merged = upsert.merge_gift_batch(spark, store, gifts.where("gift_id = 'G1'"), "second")
+    assert {r.constituent_id: int(r.lifetime_giving) for r in merged.collect()} == {"C1": 10, "C2": 30}
+
+
+def test_quarantine_stores_both_halves(spark, data_root, tmp_path):
+    spark.conf.set(jobs.OUTPUT_SETTING, str(tmp_path))
+    try:
+        counts = {r.table_name: r for r in jobs.quarantine_invalid_rows_job(spark, f"{data_root}/odd").collect()}
+    finally:
+        spark.conf.unset(jobs.OUTPUT_SETTING)
+    for table, row in counts.items():
+        raw = loaders.load_table(spark, f"{data_root}/odd", table)
+        valid = spark.read.parquet(str(tmp_path / "quality/valid" / table))
+        assert valid.columns == raw.columns and valid.count() == row.valid_rows
+        assert raw.count() == row.valid_rows + row.invalid_rows
+
+
 def test_check_constraints_on_damaged_rows(spark):
     # rows made up for the test: a missing id, an over-long state and a repeated person
     people = spark.createDataFrame(
