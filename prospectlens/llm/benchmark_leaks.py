@@ -34,7 +34,7 @@ def shingles(text: Column) -> Column:
     """Hashes of the five-word shingles of a text in order; the whole sequence if it has fewer words, none if it has no word."""
     trimmed = F.btrim(F.lower(text), F.lit(" \t\n\x0b\f\r"))
     hashed = _with(F.split(trimmed, "[ \\t\\n\\x0B\\f\\r]+"), lambda words: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS))))
+        F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0))), lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE_WORDS)))))
     return F.when(trimmed != "", hashed).otherwise(F.array().cast("array<bigint>"))
 
 
@@ -61,6 +61,15 @@ def _with_previous(found: Column) -> Column:
                                              lambda now, last: F.struct(now.alias("shingle"), last.alias("before"))))
 
 
+def _starts(matches: Column) -> Column:
+    """Places of a document's matches, but for those that only go on with what the match before them began."""
+    def goes_on(match: Column, i: Column) -> Column:
+        last = F.get(matches, i - 1)
+        return (last["place"] == match["place"] - 1) & (last["shingle"] == match["always_before"])
+
+    return F.transform(F.filter(matches, lambda match, i: ~F.coalesce(goes_on(match, i), F.lit(False))), lambda match: match["place"])
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Documents that hold a benchmark item: id, text_key (hash of the text), item, similarity and word (where it begins).
@@ -77,11 +86,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, id_co
     known = pairs.groupBy("shingle").agg(F.when(same, F.min("before")).alias("always_before"), F.count_distinct("item").alias("items"))
 
     key = [F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key")]
-    read = docs.where(F.col(text_col).isNotNull()).select(*key, shingles(F.col(text_col)).alias("all"))
-    places = read.select("id", "text_key", F.posexplode(_with_previous(F.col("all"))).alias("place", "at"))
-    places = places.select("id", "text_key", "place", "at.shingle", "at.before")
-    begins = F.col("always_before").isNull() | F.col("before").isNull() | (F.col("before") != F.col("always_before"))
-    starts = places.join(known, "shingle").where(begins).groupBy("id", "text_key").agg(F.collect_set("place").alias("starts")).checkpoint()
+    places = docs.where(F.col(text_col).isNotNull()).select(*key, F.posexplode(shingles(F.col(text_col))).alias("place", "shingle"))
+    matches = places.join(known.select("shingle", "always_before"), "shingle").groupBy("id", "text_key").agg(
+        F.array_sort(F.collect_set(F.struct("place", "shingle", "always_before"))).alias("matches"))
+    starts = matches.select("id", "text_key", _starts(F.col("matches")).alias("starts")).checkpoint()
 
     weighted = pairs.select("item", "shingle").distinct().join(known, "shingle").groupBy("item").agg(
         F.collect_list(F.struct("shingle", (1 / F.col("items")).alias("weight"))).alias("weights"), F.sum(1 / F.col("items")).alias("weight"))
