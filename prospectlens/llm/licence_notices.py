@@ -1,15 +1,18 @@
 """Licence notices in documents, by a trained paragraph classifier.
 
-A multinomial logistic regression over hashed words and word pairs names the licence
-family of each paragraph, or none.  It is trained on the notices below, each in many
-variants with words left out, against paragraphs of the corpus.  A family counts only above
-the probability that held-out other paragraphs stay under, and only if the paragraph
-also shares enough word pairs with one of the family's notices.  Everything runs as
-DataFrame expressions and Spark ML on the JVM.
+A paragraph is a run of neighbouring lines, as notices are often wrapped.  It must share
+enough words and word pairs with a notice below; of runs that overlap, the one most like the
+notice stays.  A multinomial logistic regression over hashed words and word pairs then names
+its licence family, or none.  It is trained on the notices, each in many variants with words
+left out, against paragraphs of the corpus.  A family counts only above the probability that
+held-out other paragraphs stay under.  Everything runs as DataFrame expressions and Spark ML
+on the JVM.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -60,6 +63,17 @@ NOTICES = {
         "Text is available under the Creative Commons Attribution-ShareAlike License.",
     ),
 }
+#: Titles of licence texts; they count only where they stand alone, as prose may mention them.
+TITLES = {
+    "mit": ("MIT License", "The MIT License (MIT)"),
+    "apache-2.0": ("Apache License, Version 2.0", "Apache License Version 2.0, January 2004"),
+    "gpl": ("GNU General Public License", "GNU General Public License Version 3, 29 June 2007", "GNU General Public License Version 2, June 1991"),
+    "bsd": ("BSD 3-Clause License", "BSD 2-Clause License", "The BSD License"),
+    "mpl-2.0": ("Mozilla Public License Version 2.0",),
+    "cc-by": ("Creative Commons Attribution 4.0 International",),
+    "cc-by-nc": ("Creative Commons Attribution-NonCommercial 4.0 International",),
+    "cc-by-sa": ("Creative Commons Attribution-ShareAlike 4.0 International",),
+}
 #: Sentences with the words of licences that grant none.
 OTHER_SENTENCES = (
     "All rights reserved.", "Please read the terms and conditions before use.", "You need a driving license and a passport.",
@@ -83,19 +97,96 @@ def _paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _notices(spark: SparkSession) -> DataFrame:
-    rows = [F.struct(F.lit(number).alias("label"), F.lit(text).alias("line")) for number, family in enumerate(FAMILIES) if family for text in NOTICES[family]]
+    rows = [F.struct(F.lit(number).alias("label"), F.lit(text).alias("line"), F.lit(text in TITLES[family]).alias("alone"))
+            for number, family in enumerate(FAMILIES) if family for text in NOTICES[family] + TITLES[family]]
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
+def _words(text: str) -> list[str]:
+    return re.findall("[a-z0-9]+", text.lower())
+
+
+#: Words of notices that most texts have.
+COMMON = frozenset("a an and any as at available be by code either except file following for form free general in including is it later may must of on option or "
+                   "program project provided public published required sa source style subject terms text that the this to under use version with without work you your".split())
+LONGEST = max(len(_words(text)) for texts in NOTICES.values() for text in texts)
+
+
+def marker_words(least_shared: float) -> list[str]:
+    """Words of which every text has one that shares ``least_shared`` of a notice's words and word pairs."""
+    markers = set()
+    for text in (text for family in NOTICES for text in NOTICES[family] + TITLES[family]):
+        words = _words(text)
+        terms = {(x,) for x in words} | set(zip(words, words[1:]))
+        for word in sorted(set(words), key=lambda x: (x not in markers, x in COMMON, -len(x), x)):
+            if sum(markers.isdisjoint(x) for x in terms) < least_shared * len(terms):
+                break
+            markers.add(word)
+    return sorted(markers)
+
+
+def _with(value: Column, use) -> Column:
+    """``use`` of the value, which is worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _notice_terms(spark: SparkSession) -> DataFrame:
+    """One row with the words and word pairs of all notices."""
+    notices = _notices(spark).select(F.struct("label", "alone", F.array_distinct(_terms(F.col("line"))).alias("terms")).alias("x"))
+    return F.broadcast(notices.agg(F.collect_list("x").alias("notices")))  # a few for each family
+
+
+def _likenesses(line: Column, first: Column, last: Column, notices: Column, least_shared: float) -> Column:
+    """The notices that a run of lines shares enough with."""
+    def likeness(notice: Column, terms: Column) -> Column:
+        def rated(common: Column) -> Column:
+            alike = common / (F.size(notice["terms"]) + F.size(terms) - common)
+            shared = F.when(notice["alone"], alike).otherwise(common / F.size(notice["terms"]))
+            return F.struct((-alike).alias("unlike"), first.alias("first"), last.alias("last"), notice["label"].alias("label"), shared.alias("shared"), line.alias("line"))
+        return _with(F.size(F.array_intersect(notice["terms"], terms)), rated)
+
+    return _with(F.array_distinct(_terms(line)), lambda terms: F.filter(F.transform(notices, lambda x: likeness(x, terms)), lambda x: x["shared"] >= least_shared))
+
+
+def _candidates(docs: DataFrame, least_shared: float, id_col: str, text_col: str) -> DataFrame:
+    """Runs of lines that share enough with a notice: id, paragraph (the first line), label, shared and line (their text).
+
+    A notice that begins in one line and ends in another fills those between, so these have fewer words than
+    the longest notice.  Of overlapping runs for one family the most alike stays.
+    """
+    marker = f"(?<![a-z0-9])(?:{'|'.join(marker_words(least_shared))})(?![a-z0-9])"
+    lines = F.filter(F.transform(F.split(text_col, "\n"), lambda x, i: F.struct(i.alias("place"), x.alias("line"))), lambda x: x["line"].rlike("[A-Za-z]"))
+    lines = F.transform(lines, lambda x: F.struct(x["place"], x["line"], F.size(F.split(x["line"], "[^A-Za-z0-9]+")).alias("words")))
+    rows = docs.where(F.lower(text_col).rlike(marker)).select(F.col(id_col).alias("id"), lines.alias("lines"))
+
+    def runs_from(start: Column, i: Column) -> Column:
+        def longer(total: Column, x: Column) -> Column:
+            words = total["words"] + x["words"]
+            return F.struct(words.alias("words"), (total["more"] + (words < LONGEST + 2 * (total["more"] + 1)).cast("int")).alias("more"))
+
+        inner = F.aggregate(F.slice("lines", i + 2, LONGEST), F.struct(F.lit(0).alias("words"), F.lit(1).alias("more")), longer)["more"]
+        ends = F.sequence(i, F.least(i + inner, F.size("lines") - 1))
+        text = lambda end: F.array_join(F.transform(F.slice("lines", i + 1, end - i + 1), lambda x: x["line"]), " ")
+        runs = F.filter(F.transform(ends, lambda end: F.struct(F.get("lines", end)["place"].alias("last"), text(end).alias("line"))), lambda x: F.lower(x["line"]).rlike(marker))
+        return F.flatten(F.transform(runs, lambda x: _likenesses(x["line"], start["place"], x["last"], F.col("notices"), least_shared)))
+
+    found = rows.crossJoin(_notice_terms(docs.sparkSession)).select("id", F.array_sort(F.flatten(F.transform("lines", runs_from))).alias("found")).checkpoint()
+    overlaps = lambda x, y: (x["label"] == y["label"]) & (x["first"] <= y["last"]) & (y["first"] <= x["last"])
+    best = F.aggregate("found", F.slice("found", 1, 0), lambda kept, x: F.when(F.exists(kept, lambda y: overlaps(x, y)), kept).otherwise(F.concat(kept, F.array(x))))
+    return found.where(F.size("found") > 0).select("id", F.inline(best)).select("id", F.col("first").alias("paragraph"), "label", "shared", "line")
+
+
 def _examples(docs: DataFrame, max_other: int, id_col: str, text_col: str) -> DataFrame:
     """label, line and variant: notices and other sentences with words left out, and paragraphs of the corpus."""
     spark = docs.sparkSession
     sentences = spark.range(1).select(F.lit(0).alias("label"), F.explode(F.array(*map(F.lit, OTHER_SENTENCES))).alias("line"))
-    varied = _notices(spark).unionByName(sentences).select("*", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1))).alias("variant"))
+    varied = _notices(spark).drop("alone").unionByName(sentences).select("*", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1))).alias("variant"))
     left = F.filter(F.split("line", " "), lambda word, i: (F.col("variant") == 0) | (F.pmod(F.xxhash64(word, i, "variant"), F.lit(10)) > 0))
     varied = varied.select("label", F.array_join(left, " ").alias("line"), "variant")
     drawn = docs.where(F.length(text_col) > 0).orderBy(F.xxhash64(text_col)).select(id_col, text_col).limit(max_other // 10)
     others = _paragraphs(drawn, id_col, text_col).where(~F.lower("line").rlike("licen[cs]e|copyright|redistribut"))
+    part_of = lambda terms: F.exists("notices", lambda x: 2 * F.size(F.array_intersect(terms, x["terms"])) >= F.size(terms))
+    others = others.crossJoin(_notice_terms(spark)).where(~_with(F.array_distinct(_terms(F.col("line"))), part_of))  # lines of wrapped notices
     others = others.orderBy(F.xxhash64("line")).limit(max_other)
     return varied.unionByName(others.select(F.lit(0).alias("label"), "line", F.pmod(F.xxhash64("line"), F.lit(VARIANTS)).cast("int").alias("variant")))
 
@@ -103,9 +194,10 @@ def _examples(docs: DataFrame, max_other: int, id_col: str, text_col: str) -> Da
 def find_licences(docs: DataFrame, max_other: int = 3_000, least_shared: float = 0.6, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Paragraphs that put a document under a licence: id, paragraph (from 0), family, probability, shared.
 
-    Paragraphs are lines.  ``shared`` is the part of a notice's words and word pairs that the paragraph
-    has.  The classifier is fitted on the notices and at most ``max_other`` paragraphs of the corpus; every
-    paragraph is then judged.  Null and empty texts have no paragraphs; repeated rows and null ids are
+    A paragraph is a line or a run of neighbouring lines, with or without blank ones between, and is named by its first line.
+    ``shared`` is the part of a notice's words and word pairs that the paragraph has, for a title the part of
+    both.  The classifier is fitted on the notices and at most ``max_other`` lines of the corpus; every
+    paragraph is judged.  Null and empty texts have no paragraphs; repeated rows and null ids are
     judged like any other; other columns are ignored; an empty table gives no rows.
     """
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 15, binary=True)
@@ -120,12 +212,8 @@ def find_licences(docs: DataFrame, max_other: int = 3_000, least_shared: float =
     others = judged(examples.where(held_out & (F.col("label") == 0))).where("prediction > 0")
     least = max(0.5, others.agg(F.percentile("probability", 0.99)).first()[0] or 0.0)
 
-    paragraphs = _paragraphs(docs, id_col, text_col).withColumn("terms", _terms(F.col("line")))
-    found = judged(hashing.transform(paragraphs)).where((F.col("prediction") > 0) & (F.col("probability") >= least))
-    notices = _notices(docs.sparkSession).select(F.col("label").cast("double").alias("prediction"), F.array_distinct(_terms(F.col("line"))).alias("notice"))
-    notices = notices.groupBy("prediction").agg(F.collect_list("notice").alias("notices"))  # a few for each family
-    shared = F.array_max(F.transform("notices", lambda x: F.size(F.array_intersect(x, "terms")) / F.size(x)))
-    found = found.join(notices, "prediction").withColumn("shared", shared).where(F.col("shared") >= least_shared)
+    paragraphs = _candidates(docs, least_shared, id_col, text_col).withColumn("terms", _terms(F.col("line")))
+    found = judged(hashing.transform(paragraphs)).where((F.col("prediction") == F.col("label")) & (F.col("probability") >= least))
     family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1)
     return found.select(F.col("id").alias(id_col), "paragraph", family.alias("family"), "probability", "shared")
 

@@ -178,6 +178,44 @@ def test_licences(spark, odd_docs):
     assert found == {(400, 0, "mit"), (401, 1, "apache-2.0")}
 
 
+WRAPPED = {
+    "mit": """The MIT License (MIT)
+
+Copyright (c) 2020 The Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""",
+    "bsd": """BSD 3-Clause License
+
+Copyright (c) 2020, The Authors
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.""",
+    "gpl": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""",
+}
+
+
+def test_wrapped_licences(spark):
+    rows = [(family, text) for family, text in WRAPPED.items()]
+    rows += [(f"{family} without title", text[text.index("\n\nCopyright"):]) for family, text in WRAPPED.items() if "\n\nCopyright" in text]
+    rows += [("mit in prose", f"{prose(3)}\n{prose(4, 8)} This project is licensed under\nthe terms of the MIT license. {prose(5, 8)}\n{prose(6)}"), ("none", prose(7) + "\nsoftware " + prose(8))]
+    docs = spark.createDataFrame(rows + [(f"prose {i}", prose(i)) for i in range(20, 60)], "doc_id string, text string")
+    found = {(x["doc_id"], x["paragraph"], x["family"]) for x in licence_notices.find_licences(docs).collect()}
+    assert found == {("mit", 0, "mit"), ("mit", 4, "mit"), ("bsd", 0, "bsd"), ("bsd", 5, "bsd"), ("gpl", 0, "gpl"),
+                     ("mit without title", 4, "mit"), ("bsd without title", 5, "bsd"), ("mit in prose", 1, "mit")}
+
+
 def test_tool_calls(spark):
     # Made-up turns: a call that uses another's result, wrong arguments, a circle, a result without call.
     calls = [("b", "add", '{"y": 2, "x": "{{a}}"}'), ("a", "add", '{"y":1,"x":"z"}'), ("c", "add", '{"y":"1","q":0}'), ("d", "none", "[]"), ("e", "add", '{"x":"{{e}}","y":1}')]
