@@ -71,7 +71,7 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     for run in DOTTED_NUMBERS.finditer(text):
         if run[0].count(".") >= 3:
             for four in batched(re.finditer("[0-9]+", run[0]), 4):
-                if len(four) == 4 and all(len(x[0].lstrip("0")) <= 3 and int(x[0]) <= 255 for x in four):
+                if len(four) == 4 and all(len(x[0].lstrip("0")) <= 3 and int(x[0].lstrip("0") or 0) <= 255 for x in four):
                     found.append((1, run.start() + four[0].start(), run.start() + four[3].end()))
     for run in NUMBER_GROUPS.finditer(text):
         if run.end() - run.start() >= 16 and 16 <= len(digits := run[0].replace(" ", "").replace("-", "")) <= 19 and luhn(digits):

@@ -90,6 +90,7 @@ def test_personal_data_spans(spark, odd_docs):
         assert [x[1:] for x in found if x[0] == 0] == [x.span() for x in email.finditer(text)]
         digits = lambda x: re.sub("[^0-9]", "", x)
         assert [x[1:] for x in found if x[0] == 2] == [x.span() for x in card.finditer(text) if 16 <= len(digits(x[0])) <= 19 and personal_data.luhn(digits(x[0]))]
+    assert personal_data.strict_spans("0" * 5000 + ".1.1.1") == [(1, 0, 5006)]  # a made-up address
     # Made-up address and telephone number.
     docs = odd_docs.unionByName(spark.createDataFrame([(50, "write to ann@mail.example or +1 (555) 010-9999 now")], "doc_id long, text string"), True)
     masked = {(x["doc_id"], x["text"]) for x in personal_data.mask_personal_data(docs).collect()}
