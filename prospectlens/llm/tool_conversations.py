@@ -8,7 +8,7 @@ with its place in the conversation, so a conversation of any length stays spread
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 REFERENCE = r"\{\{([^{}]+)\}\}"
@@ -36,21 +36,33 @@ def argument_problems(arguments: Column, fields: Column) -> Column:
     return F.when(fields.isNull(), F.array(F.lit("unknown tool"))).when(~is_object, F.array(F.lit("arguments are no JSON object"))).otherwise(found)
 
 
+def with_latest_call(uses: DataFrame, calls: DataFrame) -> DataFrame:
+    """``uses`` of call ids (conv_id, id, turn and others) with nth: which call of that id is the latest by then, 0 for none."""
+    told = uses.select("conv_id", "id", "turn", F.struct(*uses.columns).alias("use"))
+    both = told.unionByName(calls.select("conv_id", "id", "turn"), allowMissingColumns=True)
+    so_far = F.count(F.when(F.col("use").isNull(), 1)).over(Window.partitionBy("conv_id", "id").orderBy("turn"))
+    return both.select("use", so_far.alias("latest")).where(F.col("use").isNotNull()).select("use.*", "latest")
+
+
 def call_depths(calls: DataFrame) -> DataFrame:
-    """conv_id, id and depth: 0 for a call that uses no other's result, else one more than the deepest it uses.
+    """conv_id, id, nth and depth: 0 for a call that uses no other's result, else one more than the deepest it uses.
 
-    Calls that use an id not in the conversation, or each other in a circle, get no row.  There are as many
-    turns as the longest chain of calls.
+    ``nth`` tells calls of one id apart; the latest one is used, or the first if all come later.  Calls that use an
+    id not in the conversation, or each other in a circle, get no row.  There are as many turns as the longest
+    chain of calls.
     """
-    needs = calls.select("conv_id", "id", F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1)).alias("needs"))
-    needs = needs.select("conv_id", "id", F.coalesce("needs", F.array().cast("array<string>")).alias("needs"))
-    links = needs.select("conv_id", "id", F.size("needs").alias("n"), F.explode("needs").alias("needed")).checkpoint()
-    placed = needs.where(F.size("needs") == 0).select("conv_id", "id", F.lit(0).alias("depth")).checkpoint()
+    key = ["conv_id", "id", "nth"]
+    needs = calls.select(*key, "turn", F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1)).alias("needs"))
+    needs = needs.withColumn("needs", F.coalesce("needs", F.array().cast("array<string>")))
+    uses = needs.select("conv_id", "turn", F.col("id").alias("user"), "nth", F.size("needs").alias("n"), F.explode("needs").alias("id"))
+    before = F.when(F.col("user") == F.col("id"), F.col("nth") - 1).otherwise(F.col("latest"))
+    links = with_latest_call(uses, calls).select("conv_id", F.col("user").alias("id"), "nth", "n", F.col("id").alias("needed"), F.greatest(before, F.lit(1)).alias("needed_nth")).checkpoint()
+    placed = needs.where(F.size("needs") == 0).select(*key, F.lit(0).alias("depth")).checkpoint()
     newest = links.limit(1).count()
     while newest:
-        known = links.join(placed.withColumnRenamed("id", "needed"), ["conv_id", "needed"]).groupBy("conv_id", "id").agg(
+        known = links.join(placed.withColumnsRenamed({"id": "needed", "nth": "needed_nth"}), ["conv_id", "needed", "needed_nth"]).groupBy(*key).agg(
             F.max("n").alias("n"), F.count("*").alias("found"), (F.max("depth") + 1).alias("depth"))
-        added = known.where("found = n").join(placed, ["conv_id", "id"], "left_anti").select("conv_id", "id", "depth").checkpoint()
+        added = known.where("found = n").join(placed, key, "left_anti").select(*key, "depth").checkpoint()
         newest = added.limit(1).count()
         placed = placed.unionByName(added)
     return placed
@@ -65,33 +77,44 @@ def format_tool_conversations(messages: DataFrame, tools: DataFrame) -> DataFram
     five, a conversation is in order, with results right after their calls.  JSON keys are sorted and
     without spaces.
 
-    A call id given twice in a conversation keeps its first call and first result.  A result without call,
-    a call without result, and a call that needs a missing one are kept with that problem.  Null texts
+    Every call and result is kept.  A result belongs to the latest call of its id up to its turn.  Repeated and
+    missing ids, a result without call, a call without result, and a call that needs a missing one have
+    that problem.  Null texts
     are left out of the line; repeated messages are kept; other columns are ignored.
     """
     plain = messages.where(~F.coalesce(F.col("role") == "tool", F.lit(False)) & F.col("text").isNotNull())
     plain = plain.select("conv_id", "turn", F.lit(-1).alias("depth"), F.lit("").alias("call_id"), F.lit(0).alias("part"),
                          F.array().cast("array<string>").alias("problems"), F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("line"))
 
-    calls = messages.select("conv_id", "turn", F.inline("tool_calls")).where(F.col("conv_id").isNotNull() & F.col("id").isNotNull())
-    calls = calls.groupBy("conv_id", "id").agg(F.min(F.struct("turn", "name", "arguments")).alias("x")).select("conv_id", "id", "x.*").checkpoint()
-    results = messages.where((F.col("role") == "tool") & F.col("conv_id").isNotNull() & F.col("tool_call_id").isNotNull())
-    results = results.groupBy("conv_id", F.col("tool_call_id").alias("id")).agg(F.min(F.struct(F.col("turn").alias("result_turn"), F.coalesce("text", F.lit("")).alias("result"))).alias("y"))
+    identified = F.col("conv_id").isNotNull() & F.col("id").isNotNull()
+    key = ["conv_id", "id", "nth"]
+    calls = messages.select("conv_id", "turn", F.inline("tool_calls"))
+    known = calls.where(identified).withColumn("nth", F.row_number().over(Window.partitionBy("conv_id", "id").orderBy("turn", "name", "arguments"))).checkpoint()
+    results = messages.where("role = 'tool'").select("conv_id", F.col("tool_call_id").alias("id"), "turn", F.coalesce("text", F.lit("")).alias("result"))
+    answers = F.array_sort(F.collect_list(F.struct("turn", "result"))).alias("results")
+    answered = with_latest_call(results.where(identified), known).withColumnRenamed("latest", "nth").groupBy(*key).agg(answers)
     fields = tools.groupBy(F.col("tool").alias("name")).agg(F.collect_list(F.struct("field", "type", "required")).alias("fields"))
 
-    checked = calls.join(fields, "name", "left").withColumn("problems", argument_problems(F.col("arguments"), F.col("fields")))
-    checked = checked.join(call_depths(calls), ["conv_id", "id"], "left")
-    linked = checked.hint("shuffle_hash").join(results, ["conv_id", "id"], "full").select("*", "y.*")
-    has_call, has_result = F.col("turn").isNotNull(), F.col("result").isNotNull()
+    def checked(rows: DataFrame) -> DataFrame:
+        return rows.join(fields, "name", "left").withColumns({"problems": argument_problems(F.col("arguments"), F.col("fields")), "called": F.lit(True)}).drop("fields")
+
+    linked = checked(known).join(call_depths(known), key, "left").hint("shuffle_hash").join(answered, key, "full")
+    # Without an id or a conversation there is nothing to link by.
+    unlinked = checked(calls.where(~identified)).unionByName(results.where(~identified).select("conv_id", "id", F.array(F.struct("turn", "result")).alias("results")), True)
+    linked = linked.unionByName(unlinked, True)
+
+    has_call, has_result = F.col("called").isNotNull(), F.col("results").isNotNull()
     problem = lambda when, text: F.when(when, F.array(F.lit(text))).otherwise(F.array().cast("array<string>"))
-    problems = F.concat(F.coalesce("problems", F.array().cast("array<string>")), problem(~has_call, "no call"), problem(has_call & ~has_result, "no result"),
-                        problem(has_call & F.col("depth").isNull(), "needs a call that cannot come before"))
+    problems = F.concat(F.coalesce("problems", F.array().cast("array<string>")), problem(F.col("conv_id").isNull(), "no conversation"), problem(F.col("id").isNull(), "no id"),
+                        problem(has_call & (F.col("nth") > 1), "repeated id"), problem(identified & ~has_call, "no call"), problem(identified & has_call & ~has_result, "no result"),
+                        problem(identified & has_call & F.col("depth").isNull(), "needs a call that cannot come before"))
     arguments = F.coalesce(F.to_json(F.try_parse_json("arguments")), F.to_json(F.struct("arguments")))
-    quoted = lambda x: F.regexp_extract(F.to_json(F.struct(x.alias("x"))), r'(?s)^\{"x":(.*)\}$', 1)
+    quoted = lambda x: F.when(x.isNull(), "null").otherwise(F.regexp_extract(F.to_json(F.struct(x.alias("x"))), r'(?s)^\{"x":(.*)\}$', 1))
     call_line = F.concat(F.lit('{"arguments":'), arguments, F.lit(',"id":'), quoted(F.col("id")), F.lit(',"name":'), quoted(F.coalesce("name", F.lit(""))), F.lit(',"role":"assistant"}'))
-    result_line = F.to_json(F.struct(F.col("result").alias("content"), "id", F.lit("tool").alias("role")))
-    lines = F.filter(F.array(F.struct(F.lit(1).alias("part"), F.when(has_call, call_line).alias("line")),
-                             F.struct(F.lit(2).alias("part"), F.when(has_result, result_line).alias("line"))), lambda x: x["line"].isNotNull())
-    linked = linked.select("conv_id", F.coalesce("turn", "result_turn").alias("turn"), F.coalesce("depth", F.lit(2**31 - 1)).alias("depth"),
-                           F.col("id").alias("call_id"), problems.alias("problems"), F.inline(lines))
+    result_line = lambda x: F.to_json(F.struct(x["result"].alias("content"), F.col("id"), F.lit("tool").alias("role")))
+    line = lambda part, turn, problems, text: F.struct(F.lit(part).alias("part"), turn.alias("turn"), problems.alias("problems"), text.alias("line"))
+    given = F.array(line(1, F.col("turn"), F.col("found"), call_line))
+    answers = F.transform("results", lambda x, i: line(2, F.when(has_call, F.col("turn")).otherwise(x["turn"]), F.concat("found", problem(i > 0, "repeated result")), result_line(x)))
+    lines = F.when(has_call & has_result, F.concat(given, answers)).when(has_call, given).otherwise(answers)
+    linked = linked.withColumn("found", problems).select("conv_id", F.coalesce("depth", F.lit(2**31 - 1)).alias("depth"), F.col("id").alias("call_id"), F.inline(lines))
     return plain.unionByName(linked.select(plain.columns))

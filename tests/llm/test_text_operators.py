@@ -1,5 +1,6 @@
 """Operators on training text against brute-force versions, on small rows made up for the tests."""
 
+import json
 import os
 import random
 import re
@@ -230,6 +231,19 @@ def test_tool_calls(spark):
     assert '{"arguments":{"x":"{{a}}","y":2},"id":"b","name":"add","role":"assistant"}' in {x["line"] for x in found}
 
 
+def test_repeated_and_missing_call_ids(spark):
+    # Made-up turns that number their calls anew, answer one twice, and leave out ids.
+    call = lambda id, x="z": [(id, "add", f'{{"x":"{x}"}}')]
+    rows = [(1, 1, "assistant", None, call("a"), None), (1, 2, "tool", "first", None, "a"), (1, 3, "assistant", None, call("a", "{{a}}"), None), (1, 4, "tool", "second", None, "a"),
+            (1, 5, "tool", "third", None, "a"), (1, 6, "assistant", None, call(None), None), (1, 7, "tool", "lost", None, None), (None, 8, "assistant", None, call("b"), None)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string")
+    tools = spark.createDataFrame([("add", "x", "string", True)], "tool string, field string, type string, required boolean")
+    found = tool_conversations.format_tool_conversations(messages, tools).where("part > 0").collect()
+    shown = sorted((x["turn"], x["part"], x["problems"], json.loads(x["line"]).get("content")) for x in found)
+    assert shown == [(1, 1, [], None), (1, 2, [], "first"), (3, 1, ["repeated id"], None), (3, 2, ["repeated id"], "second"), (3, 2, ["repeated id", "repeated result"], "third"),
+                     (6, 1, ["no id"], None), (7, 2, ["no id"], "lost"), (8, 1, ["no conversation"], None)]
+
+
 def test_held_out_documents_are_a_third(spark):
     rows = spark.range(50).select("id", text_quality.is_held_out(F.col("id")).alias("out")).collect()
     assert all(x["out"] == (zlib.crc32(str(x["id"]).encode()) % 3 == 1) for x in rows)
