@@ -3,8 +3,8 @@
 A window of a document as long as an item is compared with the items of that length by
 60-bit SimHash fingerprints.  These are cut into one block more than the radius: two
 fingerprints within the radius agree on at least one whole block, so a join on blocks
-finds them all.  Candidates are then confirmed by the exact weighted similarity of their
-word shingles.
+finds them all.  Candidates are then confirmed by the exact similarity of their word
+shingles, plain or weighted.
 
 Only windows that begin where an item's shingle begins to match are fingerprinted.  A
 window without any such place shares no shingle with any item and has similarity 0, and
@@ -74,16 +74,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, id_co
                item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Documents that hold a benchmark item: id, text_key (hash of the text), item, similarity and word (where it begins).
 
-    Similarity is the weight of common shingles over that of all; a shingle that several items share weighs its
-    part of 1.  One row per document and item, with the best place.  Items and documents without words match
+    Similarity is the weight of common shingles over that of all, where a shingle that items of several wordings
+    share weighs its part of 1, or the plain share of common shingles if that is greater.  One row per document and item, with the best place.  Items and documents without words match
     nothing; items of fewer than five words match only a document that is just that.  Repeated
     rows give one row, null ids are kept, other columns are ignored, empty tables give no rows.
     """
     items = items.select(F.col(item_col).alias("item"), shingles(F.col(item_text_col)).alias("all")).where(F.size("all") > 0).distinct()
-    pairs = items.select("item", F.inline(_with_previous(F.col("all"))))
+    pairs = items.select("item", F.xxhash64("all").alias("wording"), F.inline(_with_previous(F.col("all"))))
     # What precedes a shingle in every item that has it, if that is always the same.
     same = (F.count("before") == F.count("*")) & (F.min("before") == F.max("before"))
-    known = pairs.groupBy("shingle").agg(F.when(same, F.min("before")).alias("always_before"), F.count_distinct("item").alias("items"))
+    known = pairs.groupBy("shingle").agg(F.when(same, F.min("before")).alias("always_before"), F.count_distinct("wording").alias("items"))
 
     key = [F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key")]
     places = docs.where(F.col(text_col).isNotNull()).select(*key, F.posexplode(shingles(F.col(text_col))).alias("place", "shingle"))
@@ -107,8 +107,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, id_co
     near = windows.select("*", _blocks(F.col("seen"))).join(marked, ["length", "block", "value"])
     near = near.where(F.bit_count(F.col("seen").bitwiseXOR(F.col("bits"))) <= RADIUS)
     common = F.aggregate(F.filter("weights", lambda x: F.array_contains("window", x["shingle"])), F.lit(0.0), lambda total, x: total + x["weight"])
-    others = F.size(F.array_except("window", F.transform("weights", lambda x: x["shingle"])))
-    near = near.withColumn("similarity", common / (F.col("weight") + others)).where(F.col("similarity") >= similarity - 1e-9)
+    shared = F.size(F.array_intersect("window", F.transform("weights", lambda x: x["shingle"])))
+    others = F.size(F.array_distinct("window")) - shared
+    near = near.withColumn("similarity", F.greatest(common / (F.col("weight") + others), shared / (F.size("weights") + others))).where(F.col("similarity") >= similarity - 1e-9)
     best = near.groupBy("id", "text_key", "item").agg(F.max("similarity").alias("similarity"), F.min_by("word", F.struct(-F.col("similarity"), "word")).alias("word"))
     return best.withColumnsRenamed({"id": id_col, "item": item_col})
 

@@ -159,6 +159,14 @@ def test_benchmark_leaks(spark, odd_docs):
     assert benchmark_leaks.find_leaks(docs, items.limit(0)).count() == 0 and benchmark_leaks.find_leaks(docs.limit(0), items).count() == 0
 
 
+def test_near_copies_of_repeated_benchmark_items(spark):
+    text = " ".join(f"word{i}" for i in range(36))
+    items = spark.createDataFrame([(i, text) for i in range(10)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, text.replace("word35", "changed"))], "doc_id long, text string")
+    found = benchmark_leaks.find_leaks(docs, items).collect()
+    assert sorted(x["item_id"] for x in found) == list(range(10)) and all(abs(x["similarity"] - 31 / 33) < 1e-9 for x in found)
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     made = np.random.default_rng(4)
     rows = [(i, v.tolist()) for i, v in enumerate(made.normal(size=(400, 8)))]
