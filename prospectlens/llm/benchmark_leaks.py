@@ -3,23 +3,26 @@
 A window of a document as long as an item is compared with the items of that length by
 60-bit SimHash fingerprints.  These are cut into one block more than the radius: two
 fingerprints within the radius agree on at least one whole block, so a join on blocks
-finds them all.  Candidates are then confirmed by the exact similarity of their word
+finds them all.  Of windows with a similarity of 0.8, about 3 in 10,000 differ in more bits than
+the radius and are lost (simulated with random shingles); more alike ones are lost less often.  Candidates are then confirmed by the exact similarity of their word
 shingles, plain or weighted.
 
 Only windows that begin where an item's shingle begins to match are fingerprinted.  A
 window without any such place shares no shingle with any item and has similarity 0, and
-moving a window's start to its first match never lowers its similarity, so no leak is lost.
+moving a window's start to its first match never lowers its similarity, so this loses no leak.
 Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-RADIUS = 14
-BLOCK_BITS = 4
+RADIUS = 19
+BLOCK_BITS = 3
 #: A count of up to 14 bits and its carry for each of four fingerprint bits, side by side in a 64-bit number.
 LANES = sum(1 << (15 * i) for i in range(4))
 CARRIES = LANES << 14
@@ -55,6 +58,12 @@ def _blocks(bits: Column) -> Column:
     return F.posexplode(F.array(*(F.shiftright(bits, BLOCK_BITS * i).bitwiseAND(F.lit(2**BLOCK_BITS - 1)) for i in range(RADIUS + 1)))).alias("block", "value")
 
 
+def _is_first_block(a: Column, b: Column, block: Column) -> Column:
+    """Whether two fingerprints differ in every block before this one, so that a pair that agrees on several is compared once."""
+    differ = [F.shiftright(a.bitwiseXOR(b), BLOCK_BITS * i).bitwiseAND(F.lit(2**BLOCK_BITS - 1)) != 0 for i in range(RADIUS)]
+    return reduce(lambda so_far, i: so_far & ((block <= i) | differ[i]), range(RADIUS), F.lit(True))
+
+
 def _with_previous(found: Column) -> Column:
     """Each shingle with the one before it, null for the first."""
     return _with(found, lambda x: F.zip_with(x, F.slice(F.concat(F.array(F.lit(None).cast("long")), x), F.lit(1), F.size(x)),
@@ -105,7 +114,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, id_co
     windows = windows.select("id", "text_key", "word", "length", F.slice("all", F.col("word") + 1, F.col("length")).alias("window"))
     windows = windows.withColumn("seen", fingerprint(F.col("window")))
     near = windows.select("*", _blocks(F.col("seen"))).join(marked, ["length", "block", "value"])
-    near = near.where(F.bit_count(F.col("seen").bitwiseXOR(F.col("bits"))) <= RADIUS)
+    near = near.where((F.bit_count(F.col("seen").bitwiseXOR(F.col("bits"))) <= RADIUS) & _is_first_block(F.col("seen"), F.col("bits"), F.col("block")))
     common = F.aggregate(F.filter("weights", lambda x: F.array_contains("window", x["shingle"])), F.lit(0.0), lambda total, x: total + x["weight"])
     shared = F.size(F.array_intersect("window", F.transform("weights", lambda x: x["shingle"])))
     others = F.size(F.array_distinct("window")) - shared

@@ -167,6 +167,13 @@ def test_near_copies_of_repeated_benchmark_items(spark):
     assert sorted(x["item_id"] for x in found) == list(range(10)) and all(abs(x["similarity"] - 31 / 33) < 1e-9 for x in found)
 
 
+def test_leaks_with_changed_words(spark):
+    items = [(i, " ".join(f"word{i}x{j}" for j in range(49))) for i in range(1500)]
+    docs = [(i, text.replace(f"word{i}x20 ", "changed ")) for i, text in items]  # 40 of 50 shingles in common
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert found.where("doc_id = item_id").count() >= 1498
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     made = np.random.default_rng(4)
     rows = [(i, v.tolist()) for i, v in enumerate(made.normal(size=(400, 8)))]
