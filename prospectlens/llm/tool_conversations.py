@@ -82,7 +82,9 @@ def format_tool_conversations(messages: DataFrame, tools: DataFrame) -> DataFram
     that problem.  Null texts
     are left out of the line; repeated messages are kept; other columns are ignored.
     """
-    plain = messages.where(~F.coalesce(F.col("role") == "tool", F.lit(False)) & F.col("text").isNotNull())
+    only_calls = F.coalesce((F.col("role") == "assistant") & (F.size("tool_calls") > 0), F.lit(False))
+    says = F.col("text").isNotNull() | (F.col("role").isNotNull() & ~only_calls)
+    plain = messages.where(~F.coalesce(F.col("role") == "tool", F.lit(False)) & says)
     plain = plain.select("conv_id", "turn", F.lit(-1).alias("depth"), F.lit("").alias("call_id"), F.lit(0).alias("part"),
                          F.array().cast("array<string>").alias("problems"), F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("line"))
 

@@ -259,6 +259,15 @@ def test_repeated_and_missing_call_ids(spark):
                      (6, 1, ["no id"], None), (7, 2, ["no id"], "lost"), (8, 1, ["no conversation"], None)]
 
 
+def test_messages_without_text_keep_their_row(spark):
+    # Made-up turns.
+    rows = [(1, 0, "user", None, None, None), (1, 1, "assistant", None, [("a", "add", "{}")], None), (1, 2, "assistant", None, None, None)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string")
+    tools = spark.createDataFrame([], "tool string, field string, type string, required boolean")
+    found = tool_conversations.format_tool_conversations(messages, tools).where("part = 0").collect()
+    assert sorted((x["turn"], x["line"]) for x in found) == [(0, '{"role":"user"}'), (2, '{"role":"assistant"}')]
+
+
 def test_held_out_documents_are_a_third(spark):
     rows = spark.range(50).select("id", text_quality.is_held_out(F.col("id")).alias("out")).collect()
     assert all(x["out"] == (zlib.crc32(str(x["id"]).encode()) % 3 == 1) for x in rows)
