@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import fill_fiscal_year
-from ..operators import assignments, scoring, summaries
+from ..operators import assignments, identity, scoring, summaries
 from ..operators.grading import require_checkpoint_dir
 from ..operators.summaries import KEY
-from ..sources import loaders, quality
+from ..sources import loaders, quality, standardize
 from ..sources.tables import store_and_read
-from . import activity, model, reports
+from . import activity, households, model, officers, pledges, reports
 
 OUTPUT_SETTING = "prospectlens.output.dir"
 
@@ -421,3 +421,33 @@ def renewal_lists_job(spark, data_dir):
 def officer_pipeline_aging_job(spark, data_dir):
     """Per officer and stage, how long assignments have been open as of the pipeline date."""
     return activity.officer_pipeline_aging(_table(spark, data_dir, "assignment"))
+
+
+def person_id_map_job(spark, data_dir):
+    """The surviving id of every person id."""
+    return identity.person_id_map(_table(spark, data_dir, "constituent"))
+
+
+def officer_results_job(spark, data_dir):
+    """Donors, gifts and giving credited to each gift officer."""
+    return officers.officer_results(_table(spark, data_dir, "assignment"), _table(spark, data_dir, "gift"))
+
+
+def household_rollup_job(spark, data_dir):
+    """Members, giving and best scores of every household."""
+    t = tables(spark, data_dir)
+    return households.household_rollup(loaders.load_related(spark, data_dir, "household"), t["constituent"], t["gift"],
+                                       t["engagement"], t["external_giving"])
+
+
+def pledge_balances_job(spark, data_dir):
+    """What was promised, paid and written off for every pledge, and what is still owed."""
+    return pledges.pledge_balances(_table(spark, data_dir, "gift"), loaders.load_related(spark, data_dir, "pledge_entry"))
+
+
+def standardize_values_job(spark, data_dir):
+    """Clean and store the five tables; report what was corrected and what stays unknown."""
+    t = tables(spark, data_dir)
+    for name, rows in t.items():
+        store_and_read(standardize.standardize(name, rows), f"{output_root(spark)}/standardized/{name}")
+    return standardize.correction_report(t)

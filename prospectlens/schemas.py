@@ -141,3 +141,37 @@ DEFAULTS: dict[str, dict[str, object]] = {
     "external_giving": {"is_nonprofit": True, "created_at": "now"},
     "assignment": {"created_at": "now"},
 }
+
+# The documented values of coded columns.
+DECLARED_VALUES: dict[str, dict[str, tuple[str, ...]]] = {
+    "constituent": {
+        "degree_type": ("UG", "GRAD", "CERT"),
+        "constituent_type": ("Alumni UG", "Alumni Grad", "Friend", "Parent", "Past Parent"),
+    },
+    "gift": {"gift_level": ("Annual", "Leadership", "Major"), "gift_type": ("Outright", "Pledge", "Bequest")},
+    "engagement": {"engagement_type": ("Personal Visit", "Event", "Volunteer", "Board", "Declined Opp")},
+    "external_giving": {"org_category": ("Higher Ed", "Non-Profit", "Religious", "Other")},
+    "assignment": {
+        "status": ("Active", "Inactive", "Prospect"),
+        "stage": ("Identification", "Cultivation", "Solicitation", "Stewardship"),
+        "prospect_grade": ("A", "B", "C", "D"),
+    },
+}
+
+# Extracts that some reports use beside the five of the model.
+RELATED_SCHEMAS: dict[str, T.StructType] = {
+    "household": T.StructType([
+        T.StructField("household_id", T.LongType()),
+        T.StructField("constituent_id", T.StringType()),
+        T.StructField("member_role", T.StringType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+    ]),
+    "pledge_entry": T.StructType([
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("pledge_id", T.StringType()),
+        T.StructField("entry_type", T.StringType()),
+        T.StructField("entry_date", T.DateType()),
+        T.StructField("amount", MONEY),
+        T.StructField("created_at", T.TimestampNTZType()),
+    ]),
+}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import fill_fiscal_year, full_name
-from ..schemas import DEFAULTS, RAW_SCHEMAS
+from ..schemas import DEFAULTS, RAW_SCHEMAS, RELATED_SCHEMAS
 
 TABLES = tuple(RAW_SCHEMAS)
 
@@ -135,3 +135,8 @@ def load_table(spark: SparkSession, data_dir: str, table: str, now=None) -> Data
 def load_all(spark: SparkSession, data_dir: str, now=None) -> dict[str, DataFrame]:
     """All five conformed tables, keyed by table name (lazy)."""
     return {t: load_table(spark, data_dir, t, now) for t in TABLES}
+
+
+def load_related(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read the household or pledge entry extract; a declared column it omits is NULL."""
+    return spark.read.schema(RELATED_SCHEMAS[table]).parquet(extract_path(data_dir, table))
