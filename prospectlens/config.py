@@ -72,6 +72,8 @@ class ModelConfig:
     gift_band_floors: tuple[int, ...] = (100000, 25000, 10000, 1000, 100, 0)
     # Renewal lists: the fiscal year being renewed ("this year").
     renewal_fy: int = 2016
+    # Donor likelihood: the fiscal year whose donors are foretold.
+    forecast_fy: int = 2017
     # Pipeline aging: assignments are aged as of this date (the last day of
     # the renewal fiscal year); later assignments are not yet in the pipeline.
     pipeline_as_of: str = "2016-06-30"

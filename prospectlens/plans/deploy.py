@@ -87,9 +87,9 @@ def register_views(spark: SparkSession, derived: dict[str, DataFrame]) -> DataFr
     return _row_counts(spark, {v: spark.table(v) for v in VIEW_NAMES}, "view_name")
 
 
-def deploy_prospect_model(spark: SparkSession, data_dir: str, out_dir: str,
-                          config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Build and store the whole model; returns (dataset, rows) for every stored dataset."""
+def store_prospect_model(spark: SparkSession, data_dir: str, out_dir: str,
+                         config: ModelConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+    """Build and store the whole model, publish its views and return every stored dataset by name."""
     out = out_dir.rstrip("/")
     raw = loaders.load_all(spark, data_dir)
     _store(quality.check_constraints(raw), f"{out}/quality/constraint_violations")
@@ -101,7 +101,13 @@ def deploy_prospect_model(spark: SparkSession, data_dir: str, out_dir: str,
     stored["unified_prospect_model"] = _store(model.unified_columns(derived["graded"]),
                                               f"{out}/model/unified_prospect_model")
     register_views(spark, {**{k: stored[k] for k in VIEW_NAMES.values()}, "graded": derived["graded"]})
-    return _row_counts(spark, stored, "dataset")
+    return stored
+
+
+def deploy_prospect_model(spark: SparkSession, data_dir: str, out_dir: str,
+                          config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Build and store the whole model; returns (dataset, rows) for every stored dataset."""
+    return _row_counts(spark, store_prospect_model(spark, data_dir, out_dir, config), "dataset")
 
 
 def _ordered(report: DataFrame) -> DataFrame:

@@ -451,3 +451,17 @@ def standardize_values_job(spark, data_dir):
     for name, rows in t.items():
         store_and_read(standardize.standardize(name, rows), f"{output_root(spark)}/standardized/{name}")
     return standardize.correction_report(t)
+
+
+def donor_likelihood_job(spark, data_dir):
+    """How likely each eligible person was to give in the forecast year, learned from the years before it."""
+    from .likelihood import donor_likelihood
+    t = tables(spark, data_dir)
+    return donor_likelihood(t["constituent"], t["gift"], t["engagement"], t["external_giving"])
+
+
+def data_dictionary_job(spark, data_dir):
+    """Build and store the whole model, then document every column of every stored dataset."""
+    from .deploy import store_prospect_model
+    from .dictionary import data_dictionary
+    return data_dictionary(store_prospect_model(spark, data_dir, f"{output_root(spark)}/model_build"))
