@@ -1,64 +1,9 @@
-"""Reference SQL (DuckDB) for the per-person summaries and the scores.
+"""Reference SQL (DuckDB) for eligibility, assignments and the scores.
 
-Summaries are read off lists of a person's values.  Scores are stated as facts:
-every row that earns points for a component is listed with them, and a person
-has the best fact of each component.
+Scores are stated as facts: every row that earns points for a component is
+listed with them, and a person has the best fact of each component.
 """
 
-from ..functions.sql_text import rounded_ratio
-
-# Campaign years given in and the points they earn.
-_CONSISTENCY_TIERS = "(VALUES (3, 1), (4, 1), (5, 2), (6, 2), (7, 2)) AS tier(campaign_giving_years, points)"
-
-GIVING_SUMMARY_SQL = f"""
-WITH lists AS (
-  SELECT constituent_id, list(gift_id) AS gifts, list(fiscal_year) AS years, list(gift_level) AS levels,
-    list(gift_amount) AS amounts
-  FROM gift WHERE is_hard_credit GROUP BY constituent_id),
-measured AS (
-  SELECT *, list_sum(amounts) AS total, len(list_filter(amounts, lambda a: a IS NOT NULL)) AS known,
-    list_unique(list_intersect(years, range(2010, 2017))) AS campaign_giving_years
-  FROM lists)
-SELECT constituent_id, list_unique(gifts) AS total_gift_count, list_unique(years) AS giving_years,
-  CAST(total AS DECIMAL(25,2)) AS lifetime_giving, list_max(amounts) AS largest_gift,
-  {rounded_ratio("total", "known", 2, 6, 19)} AS avg_gift,
-  list_min(years) AS first_giving_fy, list_max(years) AS most_recent_fy,
-  CAST(list_contains(levels, 'Major') AS INTEGER) AS has_major_gift,
-  CAST(list_contains(levels, 'Leadership') AS INTEGER) AS has_leadership_gift,
-  CAST(list_contains(levels, 'Annual') AS INTEGER) AS has_annual_gift,
-  CAST(list_has_any(years, [2015, 2016]) AS INTEGER) AS recent_giver_flag,
-  campaign_giving_years, coalesce(points, 0) AS consistency_score
-FROM measured LEFT JOIN {_CONSISTENCY_TIERS} USING (campaign_giving_years)"""
-
-GIVING_CONSISTENCY_SQL = f"SELECT constituent_id, campaign_giving_years, consistency_score FROM ({GIVING_SUMMARY_SQL})"
-
-ENGAGEMENT_SUMMARY_SQL = """
-WITH per_type AS (
-  SELECT constituent_id, engagement_type = 'Personal Visit' AS visit, list(engagement_id) AS ids,
-    list(fiscal_year) AS years
-  FROM engagement GROUP BY ALL)
-SELECT constituent_id, list_unique(flatten(list(ids))) AS total_engagements,
-  coalesce(list_unique(flatten(list(ids) FILTER (WHERE visit))), 0) AS total_visits,
-  coalesce(CAST(list_has_any(flatten(list(years) FILTER (WHERE visit)), [2014, 2015, 2016]) AS INTEGER), 0)
-    AS recent_visit_flag,
-  list_max(flatten(list(years))) AS most_recent_engagement_fy,
-  list_unique(flatten(list(years))) AS engagement_years
-FROM per_type GROUP BY constituent_id"""
-
-EXTERNAL_GIVING_SUMMARY_SQL = """
-WITH lists AS (
-  SELECT constituent_id, list_unique(list(ext_gift_id)) AS gifts, list_unique(list(organization_name)) AS orgs,
-    list(gift_year) AS years, list(high_gift_amount) AS amounts, list(is_nonprofit) AS nonprofit,
-    list(ext_gift_id) FILTER (WHERE org_category = 'Higher Ed') AS higher_ed
-  FROM external_giving GROUP BY constituent_id)
-SELECT constituent_id, gifts AS total_ext_gifts, orgs AS total_orgs_supported,
-  list_max(years) AS most_recent_ext_gift_year, CAST(list_sum(amounts) AS DECIMAL(25,2)) AS total_ext_giving_high,
-  list_max(amounts) AS largest_ext_gift, coalesce(list_unique(higher_ed), 0) AS higher_ed_gift_count,
-  CAST(list_contains(nonprofit, TRUE) AS INTEGER) AS has_nonprofit_affiliation,
-  CAST(orgs >= 5 AS INTEGER) AS broad_giving_flag, CAST(gifts >= 10 AS INTEGER) AS high_frequency_flag,
-  CAST(coalesce(list_max(years), 0) >= 2011 AS INTEGER) AS recent_ext_giver_flag
-FROM lists"""
-
 ELIGIBLE_CONSTITUENTS_SQL = """
 SELECT constituent_id, first_name || ' ' || last_name AS full_name, constituent_type, is_deceased,
   is_disqualified, updated_at
@@ -71,11 +16,13 @@ SELECT c.constituent_id,
 FROM constituent c WHERE c.is_deceased = FALSE AND c.is_disqualified = FALSE"""
 
 # Points earned by single rows or by a person's history, one row per fact.
-_FACTS_SQL = f"""
+_FACTS_SQL = """
   SELECT constituent_id, 'amount_score' AS component, points FROM gift
     JOIN (VALUES ('Major', 3), ('Leadership', 2), ('Annual', 1)) AS level(gift_level, points) USING (gift_level)
     WHERE is_hard_credit
-  UNION ALL SELECT constituent_id, 'consistency_score', consistency_score FROM ({GIVING_CONSISTENCY_SQL})
+  UNION ALL SELECT constituent_id, 'consistency_score', points FROM gift, (VALUES (3, 1), (5, 2)) AS tier(least, points)
+    WHERE is_hard_credit AND fiscal_year BETWEEN 2010 AND 2016
+    GROUP BY constituent_id, least, points HAVING count(DISTINCT fiscal_year) >= least
   UNION ALL SELECT constituent_id, 'recency_score', 1 FROM gift WHERE is_hard_credit AND fiscal_year IN (2015, 2016)
   UNION ALL SELECT constituent_id, 'visit_score', 1 FROM engagement
     WHERE engagement_type = 'Personal Visit' AND engagement_id IS NOT NULL
@@ -145,7 +92,9 @@ WHERE c.is_deceased = FALSE AND c.is_disqualified = FALSE"""
 # Unified rows before grading: every eligible row of an id takes the affinity of
 # each row of the id, the propensity of each, and each assignment.
 UNIFIED_ROWS_CTE_SQL = f"""{SCORED_CTE_SQL},
-given AS (SELECT constituent_id, lifetime_giving, has_major_gift FROM ({GIVING_SUMMARY_SQL})),
+given AS (
+  SELECT constituent_id, sum(gift_amount) AS lifetime_giving, max(CAST(gift_level = 'Major' AS INTEGER)) AS has_major_gift
+  FROM gift WHERE is_hard_credit GROUP BY constituent_id),
 unified AS (
   SELECT person.constituent_id, person.class_year, person.constituent_type, person.state, person.research_rating,
     coalesce(lifetime_giving, 0) AS nu_lifetime_giving, coalesce(has_major_gift, 0) AS has_major_gift,

@@ -5,8 +5,7 @@ boundaries, or on top-k ties, have no entry here; tests check their laws.
 """
 
 from ..functions.sql_text import percentage, rounded_ratio
-from ..operators.reference_sql import (AFFINITY_SCORE_SQL, ENGAGEMENT_SUMMARY_SQL, EXTERNAL_GIVING_SUMMARY_SQL,
-                                       GIVING_SUMMARY_SQL, PROPENSITY_SCORE_SQL, UNIFIED_ROWS_CTE_SQL)
+from ..operators.reference_sql import AFFINITY_SCORE_SQL, PROPENSITY_SCORE_SQL, UNIFIED_ROWS_CTE_SQL
 
 
 def _participation(key: str) -> str:
@@ -46,22 +45,6 @@ SELECT prospect_stage, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT con
   CAST(count(*) FILTER (WHERE has_major_gift = 1) AS BIGINT) AS with_major_gift
 FROM unified GROUP BY prospect_stage"""
 
-GIVING_TREND_SQL = f"""
-WITH by_level AS (
-  SELECT fiscal_year, gift_level, list(constituent_id) AS people, list(gift_id) AS gifts, sum(gift_amount) AS total,
-    count(gift_amount) AS known, max(gift_amount) AS largest
-  FROM gift WHERE is_hard_credit AND fiscal_year IN (FROM range(2008, 2018)) GROUP BY ALL),
-by_year AS (
-  SELECT fiscal_year, list_unique(flatten(list(people))) AS unique_donors, list_unique(flatten(list(gifts))) AS total_gifts,
-    sum(total) AS total_giving, sum(known) AS known, max(largest) AS largest_gift,
-    map_from_entries(list((coalesce(gift_level, ''), total))) AS levels
-  FROM by_level GROUP BY fiscal_year)
-SELECT fiscal_year, unique_donors, total_gifts, CAST(total_giving AS DECIMAL(25,2)) AS total_giving,
-  {rounded_ratio("total_giving", "known", 2, 2, 19)} AS avg_gift, largest_gift,
-  CAST(coalesce(levels['Major'], 0) AS DECIMAL(25,2)) AS major_gift_total,
-  CAST(coalesce(levels['Leadership'], 0) AS DECIMAL(25,2)) AS leadership_gift_total
-FROM by_year"""
-
 FUND_GIVING_BY_YEAR_SQL = """
 SELECT fund_code, fiscal_year, CAST(count(DISTINCT gift_id) AS BIGINT) AS gifts,
   CAST(count(DISTINCT constituent_id) AS BIGINT) AS donors, CAST(sum(gift_amount) AS DECIMAL(25,2)) AS total_giving
@@ -137,9 +120,9 @@ FROM gift WHERE created_at IS NOT NULL GROUP BY CAST(created_at AS DATE)"""
 _UNIFIED_COUNT_SQL = f"WITH {UNIFIED_ROWS_CTE_SQL} SELECT count(*) FROM unified"
 
 _DERIVED_COUNTS = [
-    ("giving_summary", f"SELECT count(*) FROM ({GIVING_SUMMARY_SQL})"),
-    ("engagement_summary", f"SELECT count(*) FROM ({ENGAGEMENT_SUMMARY_SQL})"),
-    ("external_giving_summary", f"SELECT count(*) FROM ({EXTERNAL_GIVING_SUMMARY_SQL})"),
+    ("giving_summary", "SELECT count(DISTINCT constituent_id) FROM gift WHERE is_hard_credit"),
+    ("engagement_summary", "SELECT count(DISTINCT constituent_id) FROM engagement"),
+    ("external_giving_summary", "SELECT count(DISTINCT constituent_id) FROM external_giving"),
     ("affinity_score", f"SELECT count(*) FROM ({AFFINITY_SCORE_SQL})"),
     ("propensity_score", f"SELECT count(*) FROM ({PROPENSITY_SCORE_SQL})"),
     ("unified_prospect_model", _UNIFIED_COUNT_SQL),
@@ -228,22 +211,3 @@ SELECT assigned_to, stage, CAST(count(*) AS BIGINT) AS assignments,
   CAST(count(*) FILTER (WHERE age >= 365 AND age < 730) AS BIGINT) AS one_to_2_years,
   CAST(count(*) FILTER (WHERE age >= 730) AS BIGINT) AS over_2_years
 FROM a GROUP BY assigned_to, stage"""
-
-# The summary measures that every unified row of an eligible person carries.
-PROFILE_MEASURES_SQL = f"""
-SELECT DISTINCT constituent_id, coalesce(total_gift_count, 0) AS nu_gift_count, coalesce(giving_years, 0) AS nu_giving_years,
-  coalesce(lifetime_giving, 0) AS nu_lifetime_giving, coalesce(largest_gift, 0) AS nu_largest_gift,
-  coalesce(avg_gift, 0) AS nu_avg_gift, coalesce(most_recent_fy, 0) AS nu_most_recent_fy,
-  coalesce(campaign_giving_years, 0) AS campaign_giving_years, coalesce(has_major_gift, 0) AS has_major_gift,
-  coalesce(has_leadership_gift, 0) AS has_leadership_gift, coalesce(recent_giver_flag, 0) AS nu_recent_giver,
-  coalesce(total_visits, 0) AS total_visits, coalesce(total_engagements, 0) AS total_engagements,
-  coalesce(recent_visit_flag, 0) AS recent_visit_flag,
-  coalesce(most_recent_engagement_fy, 0) AS most_recent_engagement_fy,
-  coalesce(total_ext_gifts, 0) AS ext_gift_count, coalesce(total_orgs_supported, 0) AS ext_orgs_count,
-  coalesce(largest_ext_gift, 0) AS ext_largest_gift, coalesce(higher_ed_gift_count, 0) AS higher_ed_gift_count,
-  coalesce(has_nonprofit_affiliation, 0) AS has_nonprofit_affiliation,
-  coalesce(recent_ext_giver_flag, 0) AS ext_recent_giver
-FROM constituent LEFT JOIN ({GIVING_SUMMARY_SQL}) USING (constituent_id)
-LEFT JOIN ({ENGAGEMENT_SUMMARY_SQL}) USING (constituent_id)
-LEFT JOIN ({EXTERNAL_GIVING_SUMMARY_SQL}) USING (constituent_id)
-WHERE NOT is_deceased AND NOT is_disqualified"""

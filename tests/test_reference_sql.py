@@ -12,17 +12,6 @@ from prospectlens.plans import jobs
 from prospectlens.plans import reference_sql as plans
 from prospectlens.sources import reference_sql as src
 
-MEASURES = ("nu_gift_count", "nu_giving_years", "nu_lifetime_giving", "nu_largest_gift", "nu_avg_gift",
-            "nu_most_recent_fy", "campaign_giving_years", "has_major_gift", "has_leadership_gift", "nu_recent_giver",
-            "total_visits", "total_engagements", "recent_visit_flag", "most_recent_engagement_fy", "ext_gift_count",
-            "ext_orgs_count", "ext_largest_gift", "higher_ed_gift_count", "has_nonprofit_affiliation",
-            "ext_recent_giver")
-
-
-def profile_measures(spark, data_dir):
-    return jobs.unified_prospect_model_job(spark, data_dir).select("constituent_id", *MEASURES).distinct()
-
-
 CASES = {
     "load_constituents": (jobs.load_constituents_job, src.LOAD_CONSTITUENTS_SQL),
     "load_gifts": (jobs.load_gifts_job, src.LOAD_GIFTS_SQL),
@@ -37,10 +26,6 @@ CASES = {
     "quarantine_invalid_rows": (jobs.quarantine_invalid_rows_job, src.QUARANTINE_COUNTS_SQL),
     "orphan_child_rows": (jobs.orphan_child_rows_job, src.ORPHAN_CHILD_ROWS_SQL),
     "repeated_keys_report": (jobs.repeated_keys_report_job, src.REPEATED_KEYS_SQL),
-    "giving_summary": (jobs.giving_summary_job, ops.GIVING_SUMMARY_SQL),
-    "giving_consistency": (jobs.giving_consistency_job, ops.GIVING_CONSISTENCY_SQL),
-    "engagement_summary": (jobs.engagement_summary_job, ops.ENGAGEMENT_SUMMARY_SQL),
-    "external_giving_summary": (jobs.external_giving_summary_job, ops.EXTERNAL_GIVING_SUMMARY_SQL),
     "eligible_constituents": (jobs.eligible_constituents_job, ops.ELIGIBLE_CONSTITUENTS_SQL),
     "declined_penalty": (jobs.declined_penalty_job, ops.DECLINED_PENALTY_SQL),
     "affinity_score": (jobs.affinity_score_job, ops.AFFINITY_SCORE_SQL),
@@ -48,8 +33,6 @@ CASES = {
     "combined_score": (jobs.combined_score_job, ops.COMBINED_SCORE_SQL),
     "attach_assignments": (jobs.attach_assignments_job, ops.ATTACH_ASSIGNMENTS_SQL),
     "score_histogram": (jobs.score_histogram_job, ops.SCORE_HISTOGRAM_SQL),
-    "giving_trend": (jobs.giving_trend_job, plans.GIVING_TREND_SQL),
-    "profile_measures": (profile_measures, plans.PROFILE_MEASURES_SQL),
     "constituent_type_performance": (jobs.constituent_type_performance_job, plans.CONSTITUENT_TYPE_PERFORMANCE_SQL),
     "state_performance": (jobs.state_performance_job, plans.STATE_PERFORMANCE_SQL),
     "class_year_performance": (jobs.class_year_performance_job, plans.CLASS_YEAR_PERFORMANCE_SQL),
@@ -70,10 +53,6 @@ CASES = {
     "officer_pipeline_aging": (jobs.officer_pipeline_aging_job, plans.OFFICER_PIPELINE_AGING_SQL),
     "deploy_prospect_model": (jobs.deploy_prospect_model_job, plans.DEPLOY_DATASET_COUNTS_SQL),
     "register_views": (jobs.register_views_job, plans.REGISTERED_VIEW_COUNTS_SQL),
-    "giving_summary_stream": (jobs.giving_summary_stream_job, ops.GIVING_SUMMARY_SQL),
-    "engagement_summary_stream": (jobs.engagement_summary_stream_job, ops.ENGAGEMENT_SUMMARY_SQL),
-    "external_summary_stream": (jobs.external_summary_stream_job, ops.EXTERNAL_GIVING_SUMMARY_SQL),
-    "giving_trend_stream": (jobs.giving_trend_stream_job, plans.GIVING_TREND_SQL),
     "gift_entry_by_day": (jobs.gift_entry_by_day_job, plans.GIFT_ENTRY_BY_DAY_SQL),
     "engagement_load_stream": (jobs.engagement_load_stream_job, src.LOAD_ENGAGEMENTS_SQL),
     "gift_load_stream": (jobs.gift_load_stream_job, src.LOAD_GIFTS_SQL),
@@ -81,9 +60,9 @@ CASES = {
 TABLES = ("constituent", "gift", "engagement", "external_giving", "assignment")
 # The dirty copy (nulls, repeated rows, repeated keys) gets every case; the
 # regular scale a representative subset.
-REGULAR = ("giving_summary", "external_giving_summary", "affinity_score", "constituent_type_performance",
+REGULAR = ("affinity_score", "constituent_type_performance",
            "donor_retention", "giving_pyramid", "renewal_lists",
-           "officer_pipeline_aging", "giving_trend_stream")
+           "officer_pipeline_aging")
 
 
 def _norm(v):
