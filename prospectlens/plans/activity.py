@@ -264,7 +264,7 @@ def renewal_lists(constituent: DataFrame, gift: DataFrame, assignment: DataFrame
     before ("last year but unfortunately not this"), SYBUNT when it fell in
     an earlier year ("some year but unfortunately not this"); people who
     gave in the renewal year are not listed.  officers is the sorted set of
-    named officers on the person's assignment rows (empty when none).
+    named officers on the person's open assignments (empty when none).
 
     Gifts and assignments are each reduced to one row per person with
     map-side partial aggregation, so a person holding most rows never
@@ -283,7 +283,7 @@ def renewal_lists(constituent: DataFrame, gift: DataFrame, assignment: DataFrame
     names = (constituent.where(eligibility())
              .groupBy(KEY).agg(F.max(F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")))
                                .alias("full_name")))
-    officers = (assignment.where(F.col(KEY).isNotNull())
+    officers = (assignment.where(F.col(KEY).isNotNull() & F.col("status").isin(*config.open_statuses))
                 .groupBy(KEY).agg(F.array_sort(F.collect_set("assigned_to")).alias("_officers")))
     no_officers = F.array().cast("array<string>")
     money = "decimal(25,2)"

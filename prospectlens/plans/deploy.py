@@ -60,7 +60,8 @@ def build_derived(tables: dict[str, DataFrame], config: ModelConfig = DEFAULT_CO
     ext_s = keep(summaries.external_giving_summary(tables["external_giving"], config), "external_giving_summary")
     people = scoring.eligible_constituents(tables["constituent"])
     scored = keep(scoring.score_people(people, gift_s, eng_m, ext_s, config), "scored_people")
-    graded = model.quantile_groups(model.rows_from_scored(scored, tables["assignment"], config),
+    copies = model.most_copies(tables["constituent"], tables["assignment"])
+    graded = model.quantile_groups(model.rows_from_scored(scored, tables["assignment"], config, most_copies=copies),
                                    F.col("score_sum"), config.grade_labels, scoring.score_bounds(config))
     return {
         "giving_summary": gift_s,

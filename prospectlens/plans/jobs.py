@@ -9,6 +9,7 @@ on a cluster is shared storage (see `operators.grading.require_checkpoint_dir`).
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from functools import reduce
 
@@ -465,3 +466,17 @@ def data_dictionary_job(spark, data_dir):
     from .deploy import store_prospect_model
     from .dictionary import data_dictionary
     return data_dictionary(store_prospect_model(spark, data_dir, f"{output_root(spark)}/model_build"))
+
+
+def score_backtest_job(spark, data_dir):
+    """Whether the scores known before the forecast year foretold who gave in it."""
+    from .hindsight import score_backtest
+    t = tables(spark, data_dir)
+    return score_backtest(t["constituent"], t["gift"], t["engagement"], t["external_giving"])
+
+
+def score_changes_job(spark, data_dir, last_run=dt.datetime(2016, 7, 1)):
+    """Eligible people whose scores moved since the last model run."""
+    from .hindsight import score_changes
+    t = tables(spark, data_dir)
+    return score_changes(t["constituent"], t["gift"], t["engagement"], t["external_giving"], last_run)

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ModelConfig
-from ..operators.assignments import attach_assignments
+from ..operators.assignments import assignment_side, attach_assignments
 from ..operators.grading import quantile_groups
 from ..operators.scoring import (affiliation_points, combined_score_column, constituent_type_points,
-                                score_bounds, scored_people)
+                                eligible_constituents, score_bounds, scored_people)
 from ..operators.summaries import KEY
 
 IDENTITY = ("constituent_id", "full_name", "first_name", "last_name", "class_year", "degree_type",
@@ -70,17 +70,31 @@ def ungraded_rows(tables: dict[str, DataFrame], config: ModelConfig = DEFAULT_CO
     """
     scored = scored_people(tables["constituent"], tables["gift"], tables["engagement"],
                            tables["external_giving"], config)
-    return rows_from_scored(scored, tables["assignment"], config)
+    return rows_from_scored(scored, tables["assignment"], config,
+                            most_copies=most_copies(tables["constituent"], tables["assignment"]))
 
 
-def replicate(rows: DataFrame, count_col: str, chunk: int) -> DataFrame:
+def most_copies(constituent: DataFrame, assignment: DataFrame) -> int:
+    """The most rows that repeated records can make of one pair of person and assignment (two small counts)."""
+    people = eligible_constituents(constituent).groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
+    repeats = assignment_side(assignment)
+    repeats = repeats.groupBy(*repeats.columns).agg(F.count(F.lit(1)).alias("n"))
+    rows, equal = people.agg(F.max("n").alias("n")).unionByName(repeats.agg(F.max("n").alias("n"))).collect()
+    return (rows.n or 1) ** 2 * (equal.n or 1)
+
+
+def replicate(rows: DataFrame, count_col: str, chunk: int, most: int | None = None) -> DataFrame:
     """Repeat each row `count_col` times (the column is dropped; counts below one give no row).
 
     Copies are split into chunks of at most `chunk`, spread by (person, chunk),
     so a person with very many repeated records does not produce all of
-    its copies in one task.
+    its copies in one task.  Where no row has more than one chunk (`most`
+    gives the largest count, if known), rows are repeated in place, without a shuffle.
     """
     copies = F.col(count_col)
+    if most is not None and most <= chunk:
+        return (rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies.cast("long"))))
+                .drop("_copy", count_col))
     last_chunk = F.ceil(copies / F.lit(chunk)).cast("long") - 1
     rows = (rows.where(copies >= 1)
             .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
@@ -97,7 +111,7 @@ def _own_points(config: ModelConfig):
 
 
 def rows_from_scored(scored: DataFrame, assignment: DataFrame, config: ModelConfig = DEFAULT_CONFIG,
-                     copies_per_task: int = 100_000) -> DataFrame:
+                     copies_per_task: int = 100_000, most_copies: int | None = None) -> DataFrame:
     """Unified rows before grading from scored eligible people and assignments.
 
     A row's affinity splits into the id's part (summaries) and its own part
@@ -126,7 +140,9 @@ def rows_from_scored(scored: DataFrame, assignment: DataFrame, config: ModelConf
                .drop("mix", "d", "pair", "_id_part"))
     # Assignments are attached before the copies are made, so the join sees
     # one row per (person row, multiset entry), not d^2 copies of it.
-    rows = replicate(attach_assignments(entries, assignment), "_copies", copies_per_task)
+    paired = attach_assignments(entries, assignment, repeats_col="_repeats")
+    paired = paired.withColumn("_copies", F.col("_copies") * F.col("_repeats")).drop("_repeats")
+    rows = replicate(paired, "_copies", copies_per_task, most_copies)
     return rows.select(
         *IDENTITY, *[n for n, _ in GIVING], *[n for n, _ in ENGAGEMENT], *[n for n, _ in EXTERNAL],
         "total_affinity_score", "total_propensity_score",

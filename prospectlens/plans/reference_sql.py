@@ -187,7 +187,7 @@ WITH g AS (SELECT constituent_id, max(fiscal_year) AS last_gift_fy, max(gift_dat
 n AS (SELECT constituent_id, max(first_name || ' ' || last_name) AS full_name FROM constituent
       WHERE is_deceased = FALSE AND is_disqualified = FALSE GROUP BY constituent_id),
 o AS (SELECT constituent_id, list_sort(list(DISTINCT assigned_to) FILTER (WHERE assigned_to IS NOT NULL)) AS officers
-      FROM assignment WHERE constituent_id IS NOT NULL GROUP BY constituent_id)
+      FROM assignment WHERE constituent_id IS NOT NULL AND status IN ('Active', 'Prospect') GROUP BY constituent_id)
 SELECT g.constituent_id, n.full_name,
   CASE WHEN g.last_gift_fy = 2015 THEN 'LYBUNT' ELSE 'SYBUNT' END AS renewal_group,
   g.last_gift_fy, g.last_gift_date,
