@@ -233,6 +233,24 @@ def test_wrapped_licences(spark):
                      ("mit without title", 4, "mit"), ("bsd without title", 5, "bsd"), ("mit in prose", 1, "mit")}
 
 
+def test_licences_are_told_apart(spark):
+    # Notices of close relatives, short forms, and sentences that grant nothing.
+    said = {"agpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the "
+                    "Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+            "lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the "
+                    "Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+            "cc-by-nd": "This text is licensed under CC BY-ND 4.0.", "cc-by-nc-sa": "Licensed under CC BY-NC-SA 4.0.", "mit": "License: MIT", "apache-2.0": "Apache-2.0 licensed",
+            "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright "
+                   "notice and this permission notice appear in all copies.", "bsd": "SPDX-License-Identifier: BSD-3-Clause",
+            "none": "This project is not licensed under the terms of the MIT license.", "none either": "We never released it under the Apache License.",
+            "not any more": "This work is no longer licensed under CC BY 4.0.", "beer": "The museum got a license to sell beer."}
+    docs = spark.createDataFrame([(name, f"{prose(i)}\n{text}\n{prose(i + 50)}") for i, (name, text) in enumerate(said.items())]
+                                 + [(f"prose {i}", prose(i)) for i in range(20, 60)], "doc_id string, text string")
+    found = {(x["doc_id"], x["paragraph"], x["family"]) for x in licence_notices.find_licences(docs).collect()}
+    assert found == {(name, 1, name) for name in said if name in licence_notices.FAMILIES}
+    assert licence_notices.find_licences(docs.limit(0)).count() == 0
+
+
 def test_tool_calls(spark):
     # Made-up turns: a call that uses another's result, wrong arguments, a circle, a result without call.
     calls = [("b", "add", '{"y": 2, "x": "{{a}}"}'), ("a", "add", '{"y":1,"x":"z"}'), ("c", "add", '{"y":"1","q":0}'), ("d", "none", "[]"), ("e", "add", '{"x":"{{e}}","y":1}')]
