@@ -140,8 +140,18 @@ def _terms(text: Column) -> Column:
 
 def _notices(spark: SparkSession) -> DataFrame:
     """label, line and alone of every notice."""
-    rows = [(number, text, alone) for number, family in enumerate(FAMILIES) if family for text, alone in notices_of(family)]
-    return spark.createDataFrame(rows, "label int, line string, alone boolean")
+    rows = [F.struct(F.lit(number).alias("label"), F.lit(text).alias("line"), F.lit(alone).alias("alone"))
+            for number, family in enumerate(FAMILIES) if family for text, alone in notices_of(family)]
+    return spark.range(1).select(F.inline(F.array(*rows)))
+
+
+def _sentences(spark: SparkSession) -> DataFrame:
+    """line and held_out of the sentences that grant no licence."""
+    listed = lambda texts: F.array(*map(F.lit, texts))
+    names = [name for family in NAMES for name in (*NAMES[family][:1], *TITLES.get(family, ())[:1])]
+    mentions = spark.range(1).select(F.posexplode(listed(MENTIONS)).alias("i", "form")).select("i", "form", F.explode(listed(names)).alias("name"))
+    mentions = mentions.select("i", F.replace("form", F.lit("{}"), "name").alias("line"))
+    return mentions.unionByName(spark.range(1).select(F.posexplode(listed(OTHER_SENTENCES)).alias("i", "line"))).select("line", (F.col("i") % 4 == 3).alias("held_out"))
 
 
 def _runs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -176,11 +186,7 @@ def _examples(docs: DataFrame, max_other: int, id_col: str, text_col: str) -> Da
     Sentences that grant no licence are held out whole, with all their variants, so they are new to the model.
     """
     spark = docs.sparkSession
-    mentions = [(0, form.format(name), i % 4 == 3) for i, form in enumerate(MENTIONS) for family in NAMES
-                for name in (*NAMES[family][:1], *TITLES.get(family, ())[:1])]
-    others = mentions + [(0, text, i % 4 == 3) for i, text in enumerate(OTHER_SENTENCES)]
-    sentences = spark.createDataFrame(others, "label int, line string, held_out boolean")
-    sentences = sentences.select("*", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS // 4 - 1))).alias("variant"))
+    sentences = _sentences(spark).select(F.lit(0).alias("label"), "*", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS // 4 - 1))).alias("variant"))
     notices = _notices(spark).select("label", "line", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1))).alias("variant"))
     varied = sentences.unionByName(notices.withColumn("held_out", F.col("variant") % 5 == 4))
     # Words that tell a grant from a refusal are never left out.
