@@ -4,6 +4,7 @@ Spans in a strict form are always taken.  Looser forms are candidates: labelers
 pattern, word list and context vote on each, expectation-maximisation estimates how far
 every labeler can be trusted from their agreement over the whole corpus, and a
 classifier trained on the resulting probabilities decides which candidates are added.
+It also sees what the labelers don't: the span's length and what surrounds it.
 Votes are summed by pattern before anything leaves the executors, so what is fitted does
 not grow with the corpus.
 """
@@ -11,6 +12,7 @@ not grow with the corpus.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import batched
 
@@ -115,21 +117,36 @@ def votes(text: str, kind: int, start: int, end: int, strict: bool) -> int:
     return by_form + 3 * by_list + 9 * by_check + 27 * by_context
 
 
-LABELERS = 4
+LABELERS, SURROUNDINGS = 4, 3
+
+
+def surroundings(text: str, start: int, end: int) -> int:
+    """Facts on a span for the classifier, as bits: it touches a word, it ends its sentence or line, it is long."""
+    around = text[max(0, start - 1):start] + text[end:end + 1]
+    return any(x.isalnum() or x == "_" for x in around) + 2 * (text[end:end + 1] in ("", "\n", ".", ",", ";", ")")) + 4 * (end - start > 16)
 
 
 def all_spans(text: str) -> list[tuple[int, int, int, bool, int]]:
-    """Strict spans, and candidates that overlap none of their kind: (kind, start, end, strict, votes)."""
+    """Strict spans, and candidates that overlap none of their kind: (kind, start, end, strict, votes).
+
+    ``votes`` also holds the surroundings, above the labelers' digits.
+    """
     strict = strict_spans(text)
-    loose = [x for x in loose_spans(text) if not any(x[0] == y[0] and x[1] < y[2] and y[1] < x[2] for y in strict)]
-    return sorted((*x, is_strict, votes(text, *x, is_strict)) for part, is_strict in ((strict, True), (loose, False)) for x in part)
+
+    def free(kind: int, start: int, end: int) -> bool:
+        i = bisect_left(strict, (kind, end)) - 1  # the last strict span that begins before the end
+        return i < 0 or strict[i][0] != kind or strict[i][2] <= start
+
+    loose = [x for x in loose_spans(text) if free(*x)]
+    return sorted((*x, is_strict, votes(text, *x, is_strict) + 3**LABELERS * surroundings(text, *x[1:])) for part, is_strict in ((strict, True), (loose, False)) for x in part)
 
 
 def fit_votes(counts: dict[tuple[int, int], int], rounds: int = 50) -> dict[tuple[int, int], float]:
     """Probability that a span is personal, for each (kind, votes) pattern.
 
     Expectation-maximisation estimates each labeler's votes on personal and other spans; a logistic
-    classifier over kind and votes is then trained on the probabilities.  No spans: no patterns.
+    classifier over kind, votes and surroundings is then trained on the probabilities.  A vote for a span never
+    lowers its probability there, and one against never raises it.  No spans: no patterns.
     """
     if not counts:
         return {}
@@ -145,12 +162,16 @@ def fit_votes(counts: dict[tuple[int, int], int], rounds: int = 50) -> dict[tupl
                 said = np.bincount(digit[:, i], weight, 3) + 1 + np.array([(2, 0, 0), (0, 0, 2)][side])
                 likely[side] += np.log(said / said.sum())[digit[:, i]]
         chance = 1 / (1 + np.exp(np.clip(likely[0] - likely[1], -30, 30)))
-    features = np.column_stack([np.eye(3)[digit].reshape(len(patterns), -1), np.eye(len(KINDS))[[k for k, _ in patterns]]])
+    # Each vote counts by steps, from against to no opinion to for, whose weights can't fall below zero.
+    steps = np.column_stack([digit >= 1, digit >= 2])
+    facts = np.array([[v // 3**LABELERS >> i & 1 for i in range(SURROUNDINGS)] for _, v in patterns])
+    features = np.column_stack([steps, facts, np.eye(len(KINDS))[[k for k, _ in patterns]]]).astype(float)
     weight = np.zeros(features.shape[1])
     for _ in range(500):
         guess = 1 / (1 + np.exp(-features @ weight))
         share = np.log1p(n) / np.log1p(n).sum()
         weight -= 2.0 * (features.T @ (share * (guess - chance)) + 1e-4 * weight)
+        weight[:steps.shape[1]] = weight[:steps.shape[1]].clip(0)
     return dict(zip(patterns, (1 / (1 + np.exp(-features @ weight))).tolist(), strict=True))
 
 
@@ -168,7 +189,7 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def accepted_patterns(candidates: DataFrame, threshold: float = 0.5) -> list[tuple[int, int]]:
-    """The (kind, votes) patterns of loose spans to take; at most 4 x 81 patterns reach the driver."""
+    """The (kind, votes) patterns of loose spans to take; at most 4 x 81 x 8 patterns reach the driver."""
     counted = candidates.select(F.inline("spans")).groupBy("kind", "votes").count().collect()
     chances = fit_votes({(x["kind"], x["votes"]): x["count"] for x in counted})
     return [pattern for pattern, chance in chances.items() if chance >= threshold]
@@ -181,8 +202,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     each, other columns are ignored, an empty table gives no rows.  Offsets count code points.
     """
     candidates = find_candidates(docs, id_col, text_col).checkpoint()
-    taken = [100 * kind + pattern for kind, pattern in accepted_patterns(candidates)]
-    wanted = lambda x: x["strict"] | (100 * x["kind"] + x["votes"]).isin(taken)
+    taken = [1000 * kind + pattern for kind, pattern in accepted_patterns(candidates)]
+    wanted = lambda x: x["strict"] | (1000 * x["kind"] + x["votes"]).isin(taken)
     return candidates.select(F.col("id").alias(id_col), F.filter("spans", wanted).alias("spans"))
 
 

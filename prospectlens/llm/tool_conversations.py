@@ -21,6 +21,14 @@ def json_type(value: Column) -> Column:
             .when(name.startswith("ARRAY"), "array").when(name.startswith("OBJECT"), "object").otherwise("number"))
 
 
+def canonical_json(text: Column) -> Column:
+    """JSON text with sorted keys and no spaces; whole numbers have no decimal point.  Null if it is no JSON.
+
+    Strings are matched whole, so nothing in them changes.
+    """
+    return F.regexp_replace(F.to_json(F.try_parse_json(text)), r'("(?:[^"\\]++|\\.)*+")|(?<=[\[:,])(-?[0-9]+)\.0(?=[,\]}]|$)', "$1$2")
+
+
 def argument_problems(arguments: Column, fields: Column) -> Column:
     """What is wrong with a call's arguments: names of the fields, each with what is amiss; empty if all is well.
 
@@ -47,8 +55,8 @@ def with_latest_call(uses: DataFrame, calls: DataFrame) -> DataFrame:
 def call_depths(calls: DataFrame) -> DataFrame:
     """conv_id, id, nth and depth: 0 for a call that uses no other's result, else one more than the deepest it uses.
 
-    ``nth`` tells calls of one id apart; the latest one is used, or the first if all come later.  Calls that use an
-    id not in the conversation, or each other in a circle, get no row.  There are as many turns as the longest
+    ``nth`` tells calls of one id apart; the latest one by then is used.  Calls that use an id not in the
+    conversation or only in later turns, or each other in a circle, get no row.  There are as many turns as the longest
     chain of calls.
     """
     key = ["conv_id", "id", "nth"]
@@ -56,7 +64,7 @@ def call_depths(calls: DataFrame) -> DataFrame:
     needs = needs.withColumn("needs", F.coalesce("needs", F.array().cast("array<string>")))
     uses = needs.select("conv_id", "turn", F.col("id").alias("user"), "nth", F.size("needs").alias("n"), F.explode("needs").alias("id"))
     before = F.when(F.col("user") == F.col("id"), F.col("nth") - 1).otherwise(F.col("latest"))
-    links = with_latest_call(uses, calls).select("conv_id", F.col("user").alias("id"), "nth", "n", F.col("id").alias("needed"), F.greatest(before, F.lit(1)).alias("needed_nth")).checkpoint()
+    links = with_latest_call(uses, calls).select("conv_id", F.col("user").alias("id"), "nth", "n", F.col("id").alias("needed"), before.alias("needed_nth")).checkpoint()
     placed = needs.where(F.size("needs") == 0).select(*key, F.lit(0).alias("depth")).checkpoint()
     newest = links.limit(1).count()
     while newest:
@@ -75,7 +83,7 @@ def format_tool_conversations(messages: DataFrame, tools: DataFrame) -> DataFram
     tool_call_id (on results); ``tools`` has tool, field, type and required, a row for each field.  Returns
     conv_id, turn, depth, call_id, part (0 message, 1 call, 2 result), problems and line; sorted by the first
     five, a conversation is in order, with results right after their calls.  JSON keys are sorted and
-    without spaces.
+    without spaces, and whole numbers without a decimal point.
 
     Every call and result is kept.  A result belongs to the latest call of its id up to its turn.  Repeated and
     missing ids, a result without call, a call without result, and a call that needs a missing one have
@@ -110,7 +118,7 @@ def format_tool_conversations(messages: DataFrame, tools: DataFrame) -> DataFram
     problems = F.concat(F.coalesce("problems", F.array().cast("array<string>")), problem(F.col("conv_id").isNull(), "no conversation"), problem(F.col("id").isNull(), "no id"),
                         problem(has_call & (F.col("nth") > 1), "repeated id"), problem(identified & ~has_call, "no call"), problem(identified & has_call & ~has_result, "no result"),
                         problem(identified & has_call & F.col("depth").isNull(), "needs a call that cannot come before"))
-    arguments = F.coalesce(F.to_json(F.try_parse_json("arguments")), F.to_json(F.struct("arguments")))
+    arguments = F.coalesce(canonical_json(F.col("arguments")), F.to_json(F.struct("arguments")))
     quoted = lambda x: F.when(x.isNull(), "null").otherwise(F.regexp_extract(F.to_json(F.struct(x.alias("x"))), r'(?s)^\{"x":(.*)\}$', 1))
     call_line = F.concat(F.lit('{"arguments":'), arguments, F.lit(',"id":'), quoted(F.col("id")), F.lit(',"name":'), quoted(F.coalesce("name", F.lit(""))), F.lit(',"role":"assistant"}'))
     result_line = lambda x: F.to_json(F.struct(x["result"].alias("content"), F.col("id"), F.lit("tool").alias("role")))

@@ -99,6 +99,30 @@ def test_personal_data_spans(spark, odd_docs):
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_votes_against_never_raise_a_probability():
+    made = random.Random(4)
+    counts = {(kind, votes): made.randint(1, 500) for kind in range(4) for votes in made.sample(range(81 * 8), 300)}
+    chances = personal_data.fit_votes(counts)
+    for (kind, votes), chance in chances.items():
+        for labeler in range(personal_data.LABELERS):
+            if votes // 3**labeler % 3 < 2 and (kind, votes + 3**labeler) in chances:
+                assert chances[kind, votes + 3**labeler] >= chance - 1e-12
+    assert personal_data.fit_votes({}) == {}
+
+
+def test_votes_on_made_up_numbers(spark):
+    # Made-up telephone and part numbers.
+    texts = ([f"please call 250-{413 + i}-1339 today" for i in range(200)] + [f"part 250-{413 + i}-1339 in stock" for i in range(40)] + [f"serial 050-{113 + i}-1339." for i in range(100)])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    taken = {x["doc_id"]: len(x["spans"]) for x in personal_data.find_personal_data(docs).collect()}
+    assert all(taken[i] == 1 for i in range(200)) and not any(taken[i] for i in range(240, 340))
+
+
+def test_many_spans_take_linear_time():
+    text = "a@b.org x(at)y.org " * 20_000
+    assert len(personal_data.all_spans(text)) == 40_000
+
+
 def test_quality_separates_held_out_text(spark, odd_docs):
     good = [(i, prose(i)) for i in range(300)]
     bad = [(1000 + i, " ".join(f"{x.upper()}!!" for x in prose(i).split())) for i in range(60)]
@@ -277,6 +301,18 @@ def test_repeated_and_missing_call_ids(spark):
                      (6, 1, ["no id"], None), (7, 2, ["no id"], "lost"), (8, 1, ["no conversation"], None)]
 
 
+def test_calls_wait_for_no_later_turn_and_numbers_are_written_alike(spark):
+    # Made-up turns: the first call needs one that is only made later.
+    rows = [(1, 1, [("b", "add", '{"x":"{{a}}"}')]), (1, 3, [("a", "add", '{"x": 1e2, "y": [100.0, 100, -5.0, 1.05], "z": "1.0, :2.0,"}')])]
+    messages = spark.createDataFrame([(c, t, "assistant", None, calls, None) for c, t, calls in rows],
+                                     "conv_id long, turn long, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string")
+    tools = spark.createDataFrame([("add", "x", "string", True)], "tool string, field string, type string, required boolean")
+    found = {x["call_id"]: x for x in tool_conversations.format_tool_conversations(messages, tools).collect()}
+    assert "needs a call that cannot come before" in found["b"]["problems"] and "needs a call that cannot come before" not in found["a"]["problems"]
+    assert json.loads(found["a"]["line"])["arguments"] == {"x": 100, "y": [100, 100, -5, 1.05], "z": "1.0, :2.0,"}
+    assert '{"x":100,"y":[100,100,-5,1.05],"z":"1.0, :2.0,"}' in found["a"]["line"]
+
+
 def test_messages_without_text_keep_their_row(spark):
     # Made-up turns.
     rows = [(1, 0, "user", None, None, None), (1, 1, "assistant", None, [("a", "add", "{}")], None), (1, 2, "assistant", None, None, None)]
