@@ -71,8 +71,9 @@ def test_renewal_lists_groups_and_officers(spark):
         "constituent_id string, first_name string, last_name string, is_deceased boolean, "
         "is_disqualified boolean")
     assignment = spark.createDataFrame(
-        [("LY", "Officer B"), ("LY", "Officer A"), ("LY", "Officer B"), ("SY", None)],
-        "constituent_id string, assigned_to string")
+        [("LY", "Officer B", "Active"), ("LY", "Officer A", "Prospect"), ("LY", "Officer B", "Active"),
+         ("LY", "Officer C", "Inactive"), ("LY", "Officer D", None), ("SY", None, "Active")],
+        "constituent_id string, assigned_to string, status string")
     got = {r["constituent_id"]: r for r in activity.renewal_lists(people, gifts, assignment).collect()}
     assert sorted(got) == ["LATE", "LY", "SY"]
     assert (got["LY"]["renewal_group"], got["LY"]["last_year_giving"], got["LY"]["lifetime_giving"],
