@@ -12,8 +12,7 @@ one task.  Grades here are computed in parallel instead:
    (distinct scores x partitions) rows, and scores are bounded integers, so
    it is small; a running total over it gives each bucket its offset in the
    global order.
-3. The offsets are joined back (broadcast when the bucket table is provably
-   small), giving each row its exact global rank, and the rank maps to a
+3. The offsets are joined back, giving each row its exact global rank, and the rank maps to a
    group with the same arithmetic as `ntile`: with q = n div k and
    e = n mod k, the first e groups hold q + 1 rows and the rest q.
 
@@ -69,17 +68,12 @@ def tile_of(rank: Column, n: Column, k: int) -> Column:
     return F.when(rank <= h, big).otherwise(small).cast("int")
 
 
-def quantile_groups(rows: DataFrame, score: Column, labels: tuple[str, ...],
-                    score_range: tuple[int, int], out_col: str = "prospect_grade") -> DataFrame:
-    """Label every row with its quantile group by descending score.
+def score_ranks(rows: DataFrame, score: Column) -> DataFrame:
+    """Adds every row's place by descending `score` (`_rank`, from 1, without gaps) and the number of rows (`_ranked`).
 
-    `score` must be an integer expression within `score_range` (inclusive);
-    the range bounds the size of the bucket table.  Returns the input columns
-    plus `out_col`.
+    `score` must be an integer of few distinct values: they and the partitions bound the bucket table.
     """
-    spark = rows.sparkSession
-    require_checkpoint_dir(spark)
-    k = len(labels)
+    require_checkpoint_dir(rows.sparkSession)
     cols = rows.columns
     numbered = (rows.withColumn("_grade_score", score.cast("int"))
                 .sortWithinPartitions(F.col("_grade_score").desc())
@@ -93,12 +87,21 @@ def quantile_groups(rows: DataFrame, score: Column, labels: tuple[str, ...],
     buckets = (buckets
                .withColumn("_grade_before",
                            F.sum("_grade_size").over(order.rowsBetween(Window.unboundedPreceding, -1)))
-               .withColumn("_grade_n", F.sum("_grade_size").over(everything))
+               .withColumn("_ranked", F.sum("_grade_size").over(everything))
                .select("_grade_score", "_grade_part",
                        F.coalesce(F.col("_grade_before"), F.lit(0)).alias("_grade_before"),
-                       "_grade_first", "_grade_n"))
+                       "_grade_first", "_ranked"))
     joined = numbered.withColumn("_grade_part", part).join(buckets, ["_grade_score", "_grade_part"])
     rank = F.col("_grade_before") + (F.col(_RID) - F.col("_grade_first")) + F.lit(1)
-    tile = tile_of(rank, F.col("_grade_n"), k)
+    return joined.select(*cols, rank.alias("_rank"), "_ranked")
+
+
+def quantile_groups(rows: DataFrame, score: Column, labels: tuple[str, ...],
+                    out_col: str = "prospect_grade") -> DataFrame:
+    """Label every row with its quantile group by descending score (an integer of few distinct values).
+
+    Returns the input columns plus `out_col`.
+    """
+    tile = tile_of(F.col("_rank"), F.col("_ranked"), len(labels))
     label = F.element_at(F.array(*[F.lit(x) for x in labels]), tile)
-    return joined.select(*cols, label.alias(out_col))
+    return score_ranks(rows, score).select(*rows.columns, label.alias(out_col))

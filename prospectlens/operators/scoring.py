@@ -105,27 +105,6 @@ def total(components: dict[str, Column]) -> Column:
     return reduce(lambda a, b: a + b, components.values()).cast("int")
 
 
-def score_bounds(config: ModelConfig = DEFAULT_CONFIG) -> tuple[int, int]:
-    """Lowest and highest possible affinity + propensity sum under a configuration."""
-    aff_max = (max([p for _, p in config.gift_level_points] + [0])
-               + max([p for _, p in config.consistency_points] + [0])
-               + max([p for _, p in config.constituent_type_points] + [0])
-               + max(config.recent_gift_points, 0) + max(config.visit_points, 0)
-               + max(config.recent_visit_points, 0) + max(config.affiliation_points, 0)
-               + max(config.declined_points, 0))
-    aff_min = (min([p for _, p in config.gift_level_points] + [0])
-               + min([p for _, p in config.consistency_points] + [0])
-               + min([p for _, p in config.constituent_type_points] + [0])
-               + min(config.recent_gift_points, 0) + min(config.visit_points, 0)
-               + min(config.recent_visit_points, 0) + min(config.affiliation_points, 0)
-               + min(config.declined_points, 0))
-    bonus = [config.higher_ed_bonus_gift_points, config.higher_ed_bonus_count_points, 0]
-    flags = (config.ext_recency_points, config.ext_spread_points, config.ext_frequency_points, config.nonprofit_points)
-    prop_max = max([p for _, p in config.ext_amount_tiers] + [0]) + sum(max(p, 0) for p in flags) + max(bonus)
-    prop_min = min([p for _, p in config.ext_amount_tiers] + [0]) + sum(min(p, 0) for p in flags) + min(bonus)
-    return aff_min + prop_min, aff_max + prop_max
-
-
 def score_people(people: DataFrame, giving: DataFrame, engagement_measures_: DataFrame,
                  external_summary: DataFrame | None, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Join precomputed per-person summaries to eligible people and add both scorecards.
@@ -203,3 +182,9 @@ def combined_score(constituent: DataFrame, gift: DataFrame, engagement: DataFram
     return rows.select(KEY, "total_affinity_score", "total_propensity_score",
                        combined_score_column(F.col("total_affinity_score"),
                                              F.col("total_propensity_score")).alias("combined_score"))
+
+
+def best_combined_scores(constituent: DataFrame, gift: DataFrame, engagement: DataFrame, external: DataFrame,
+                         config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per eligible person id, with the highest combined score among its records."""
+    return combined_score(constituent, gift, engagement, external, config).groupBy(KEY).agg(F.max("combined_score").alias("combined_score"))

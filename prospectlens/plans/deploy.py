@@ -62,7 +62,7 @@ def build_derived(tables: dict[str, DataFrame], config: ModelConfig = DEFAULT_CO
     scored = keep(scoring.score_people(people, gift_s, eng_m, ext_s, config), "scored_people")
     copies = model.most_copies(tables["constituent"], tables["assignment"])
     graded = model.quantile_groups(model.rows_from_scored(scored, tables["assignment"], config, most_copies=copies),
-                                   F.col("score_sum"), config.grade_labels, scoring.score_bounds(config))
+                                   F.col("score_sum"), config.grade_labels)
     return {
         "giving_summary": gift_s,
         "engagement_summary": eng_m.drop("declined"),

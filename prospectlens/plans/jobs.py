@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,10 @@ from ..operators.grading import require_checkpoint_dir
 from ..operators.summaries import KEY
 from ..sources import loaders, quality, standardize
 from ..sources.tables import store_and_read
-from . import activity, households, model, officers, pledges, reports
+from . import activity, households, merging, model, officers, pledges, release, reports
 
 OUTPUT_SETTING = "prospectlens.output.dir"
+SECRET_SETTING = "prospectlens.release.secret"
 
 
 def output_root(spark: SparkSession) -> str:
@@ -480,3 +482,57 @@ def score_changes_job(spark, data_dir, last_run=dt.datetime(2016, 7, 1)):
     from .hindsight import score_changes
     t = tables(spark, data_dir)
     return score_changes(t["constituent"], t["gift"], t["engagement"], t["external_giving"], last_run)
+
+
+def assignment_proposal_job(spark, data_dir):
+    """An officer for every eligible person whom nobody looks after yet, in equal shares."""
+    from .proposals import assignment_proposal
+    return assignment_proposal(tables(spark, data_dir))
+
+
+def door_openers_job(spark, data_dir):
+    """Volunteers and board members who could introduce us to wealthy prospects never visited."""
+    from .introductions import door_openers
+    t = tables(spark, data_dir)
+    return door_openers(t["constituent"], t["engagement"], t["external_giving"])
+
+
+def visit_briefings_job(spark, data_dir):
+    """Briefings on every officer's active prospects, stored apart by officer."""
+    from .briefings import store_briefings, visit_briefings
+    return store_briefings(visit_briefings(tables(spark, data_dir)), f"{output_root(spark)}/visit_briefings")
+
+
+def merge_people_job(spark, data_dir):
+    """Combine people on file under several ids, store all six tables with surviving ids and report what each person has."""
+    root = f"{output_root(spark)}/merged"
+    t = tables(spark, data_dir) | {"household": loaders.load_related(spark, data_dir, "household")}
+    constituent = t.pop("constituent")
+    id_map = store_and_read(identity.person_id_map(constituent), f"{root}/id_map")
+    people = store_and_read(merging.combined_people(constituent, id_map), f"{root}/constituent")
+    moved = {name: store_and_read(merging.with_surviving_ids(rows, id_map), f"{root}/{name}") for name, rows in t.items()}
+    return merging.merge_report(people, {"gift_rows": moved["gift"], "engagement_rows": moved["engagement"],
+                                         "external_rows": moved["external_giving"], "assignment_rows": moved["assignment"]})
+
+
+def research_extract_job(spark, data_dir):
+    """Store gifts, interactions and outside gifts for outside analysts, without rare or named people, and report on each person.
+
+    Keys stay the same between releases if the setting `prospectlens.release.secret` does; without it each
+    release has a new secret that is kept nowhere.
+    """
+    secret = spark.conf.get(SECRET_SETTING, None) or secrets.token_hex(32)
+    t = tables(spark, data_dir)
+    require_checkpoint_dir(spark)
+    people = release.released_people(t["constituent"], secret).checkpoint()
+    stored = {table: store_and_read(release.released_rows(table, t[table], people), f"{output_root(spark)}/release/{table}")
+              for table in release.RELEASED}
+    return release.release_report(people, {"gift_rows": stored["gift"], "engagement_rows": stored["engagement"],
+                                           "external_rows": stored["external_giving"]})
+
+
+def major_gift_alerts_job(spark, data_dir):
+    """Alerts for officers whose active prospects make a major gift, from arriving gift files."""
+    from ..streaming.alerts import run_alert_stream
+    root = _stream_folder(spark, data_dir, "major_gift_alerts")
+    return run_alert_stream(spark, data_dir, _table(spark, data_dir, "assignment"), f"{root}/result", f"{root}/_checkpoint")

@@ -26,7 +26,7 @@ from ..config import DEFAULT_CONFIG, ModelConfig
 from ..operators.assignments import assignment_side, attach_assignments
 from ..operators.grading import quantile_groups
 from ..operators.scoring import (affiliation_points, combined_score_column, constituent_type_points,
-                                eligible_constituents, score_bounds, scored_people)
+                                eligible_constituents, scored_people)
 from ..operators.summaries import KEY
 
 IDENTITY = ("constituent_id", "full_name", "first_name", "last_name", "class_year", "degree_type",
@@ -164,7 +164,7 @@ def graded_rows(tables: dict[str, DataFrame], config: ModelConfig = DEFAULT_CONF
     rows = ungraded_rows(tables, config)
     if columns:
         rows = rows.select(*[c for c in rows.columns if c in columns or c == "score_sum"])
-    return quantile_groups(rows, F.col("score_sum"), config.grade_labels, score_bounds(config))
+    return quantile_groups(rows, F.col("score_sum"), config.grade_labels)
 
 
 def unified_columns(graded: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def test_group_sizes_and_order_match_ntile(spark, n):
     rnd = random.Random(n)
     data = [(i, rnd.randint(-2, 20)) for i in range(n)]
     df = spark.createDataFrame(data, "id int, score int").repartition(5)
-    graded = quantile_groups(df, F.col("score"), LABELS, (-2, 20)).collect()
+    graded = quantile_groups(df, F.col("score"), LABELS).collect()
     ntile = (spark.createDataFrame(data, "id int, score int")
              .withColumn("t", F.ntile(4).over(Window.orderBy(F.col("score").desc(), "id"))).collect())
     expected = {}
@@ -46,9 +46,9 @@ def test_grades_do_not_depend_on_partitioning(spark):
     rnd = random.Random(7)
     data = [(i, rnd.randint(0, 5)) for i in range(500)]
     a = quantile_groups(spark.createDataFrame(data, "id int, score int").repartition(1), F.col("score"),
-                        LABELS, (0, 5))
+                        LABELS)
     b = quantile_groups(spark.createDataFrame(data, "id int, score int").repartition(11), F.col("score"),
-                        LABELS, (0, 5))
+                        LABELS)
     def sizes(df):
         return sorted(df.groupBy("prospect_grade").count().collect())
     assert sizes(a) == sizes(b)
@@ -60,12 +60,12 @@ def test_grades_do_not_depend_on_partitioning(spark):
 def test_one_hot_score_is_split_exactly(spark):
     # every row shares one score, so the boundaries fall inside a single value
     df = spark.range(0, 1001).select(F.col("id"), F.lit(3).alias("score")).repartition(7)
-    got = dict((r[0], r[1]) for r in quantile_groups(df, F.col("score"), LABELS, (3, 3))
+    got = dict((r[0], r[1]) for r in quantile_groups(df, F.col("score"), LABELS)
                .groupBy("prospect_grade").count().collect())
     assert got == {"A": 251, "B": 250, "C": 250, "D": 250}
 
 
 def test_plan_has_no_global_window_over_rows(spark):
     df = spark.range(0, 100).select("id", (F.col("id") % 7).cast("int").alias("score")).repartition(4)
-    plan = quantile_groups(df, F.col("score"), LABELS, (0, 6))._jdf.queryExecution().executedPlan().toString()
+    plan = quantile_groups(df, F.col("score"), LABELS)._jdf.queryExecution().executedPlan().toString()
     assert "ntile" not in plan.lower()
