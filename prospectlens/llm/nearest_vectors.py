@@ -68,7 +68,7 @@ def _search(queries: pd.DataFrame, rows: pd.DataFrame, longest: float, k: int) -
             least = norm2[who] + longest**2 - 2 * best_score[who, -1]
             bound[who] = np.minimum(bound[who], np.sqrt(np.maximum(0, least)))
     found = np.isfinite(best_score)
-    return pd.DataFrame({"query": np.repeat(queries["vector"].to_numpy(), found.sum(1)), "id": best_id[found], "score": best_score[found].astype(np.int64)})
+    return pd.DataFrame({"query": np.repeat(queries["query"].to_numpy(), found.sum(1)), "id": best_id[found], "score": best_score[found].astype(np.int64)})
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, pivots: int = 32,
@@ -97,52 +97,60 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale:
             data = np.column_stack((data, last))
             far = np.sqrt(np.maximum(0, (data**2).sum(1)[:, None] + (middle**2).sum(1) - 2 * data @ middle.T))
             row, cell = np.indices(far.shape).reshape(2, -1) if every else (np.arange(len(far)), far.argmin(1))
-            kept = batch.take(pa.array(row))
+            kept = (batch.select(["query", "norm2"]) if every else batch).take(pa.array(row))
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(cell, pa.int32()), pa.array(far[row, cell])],
-                                             names=[*batch.schema.names, "cell", "distance"])
+                                             names=[*kept.schema.names, "cell", "distance"])
 
     # Of equal vectors only the k + 1 smallest ids can be among the best of any query.
     place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     few = rows.select("id", "vector").withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
     keyed = few.mapInArrow(lambda x: to_pivots(x, False), "id long, vector binary, cell int, distance double").checkpoint()
-    cells = keyed.groupBy("cell").agg(F.count("*").alias("n"))
-    steps = max(1, -(-keyed.count() // ANNULUS_ROWS))
-    cuts = keyed.groupBy("cell").agg(F.percentile_approx("distance", [i / steps for i in range(1, steps)] or [1.0]).alias("cuts"))
-    cuts = cuts.join(cells, "cell").withColumn("cuts", F.when(F.col("n") > ANNULUS_ROWS, F.array_distinct("cuts")).otherwise(F.array().cast("array<double>")))
-    annuli = keyed.join(cuts, "cell").withColumn("annulus", F.size(F.filter("cuts", lambda x: x < F.col("distance")))).drop("cuts", "n")
+    cells = keyed.groupBy("cell").agg(F.count("*").alias("n")).checkpoint()
+    # As many cuts as the largest cell needs; a smaller one takes some of them, evenly.
+    steps = max(1, -(-(cells.agg(F.max("n")).first()[0] or 0) // ANNULUS_ROWS))
+    cuts = keyed.groupBy("cell").agg(F.percentile_approx("distance", [i / steps for i in range(1, steps + 1)], max(10_000, 10 * steps)).alias("all"))
+    rings = F.ceil(F.col("n") / F.lit(ANNULUS_ROWS)).cast("int")
+    chosen = F.transform(F.sequence(F.lit(1), rings), lambda i: F.element_at("all", F.ceil(i * F.lit(steps) / rings).cast("int")))
+    cuts = cuts.join(cells, "cell").select("cell", F.array_distinct(F.slice(chosen, 1, rings - 1)).alias("cuts"))
+    annuli = keyed.join(cuts, "cell").withColumn("annulus", F.size(F.filter("cuts", lambda x: x < F.col("distance")))).drop("cuts")
     shape = annuli.groupBy("cell", "annulus").agg(F.min("distance").alias("low"), F.max("distance").alias("high"))
     shape = shape.groupBy("cell").agg(F.collect_list(F.struct("annulus", "low", "high")).alias("rings"))
 
-    asked = rows.where("is_query").select("vector").distinct()
-    groups = max(1, -(-asked.count() // QUERIES_AT_ONCE))
-    asked = asked.mapInArrow(lambda x: to_pivots(x, True), "vector binary, cell int, distance double")
-    asked = asked.join(shape, "cell").select("vector", "cell", "distance", F.inline("rings"))
-    gap = F.greatest(F.lit(0.0), F.col("low") - F.col("distance"), F.col("distance") - F.col("high"))
-    asked = asked.withColumn("gap", gap).withColumn("part", F.pmod(F.xxhash64("vector"), F.lit(groups)).cast("int")).checkpoint()
+    # A query is a number with one distance per pivot; its vector joins it only where an annulus is searched.
+    queries = rows.where("is_query").select("vector", "norm2").distinct().withColumn("query", F.monotonically_increasing_id()).checkpoint()
+    groups = max(1, -(-queries.count() // QUERIES_AT_ONCE))
+    asked = queries.mapInArrow(lambda x: to_pivots(x, True), "query long, norm2 double, cell int, distance double").join(shape, "cell").checkpoint()
     spread = annuli.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
 
-    def search(queries: DataFrame) -> DataFrame:
+    def gap(ring: Column) -> Column:
+        return F.greatest(F.lit(0.0), ring["low"] - F.col("distance"), F.col("distance") - ring["high"])
+
+    def search(pairs: DataFrame) -> DataFrame:
+        """The k + 1 best rows of each query among the annuli paired with it."""
         keys = ["cell", "annulus", "part"]
-        found = queries.groupBy(*keys).cogroup(spread.groupBy(*keys)).applyInPandas(
-            lambda x, y: _search(x, y, longest, k + 1), "query binary, id long, score long")
+        pairs = pairs.join(queries.select("query", "vector"), "query").withColumn("part", F.pmod(F.xxhash64("query"), F.lit(groups)).cast("int"))
+        found = pairs.groupBy(*keys).cogroup(spread.groupBy(*keys)).applyInPandas(
+            lambda x, y: _search(x, y, longest, k + 1), "query long, id long, score long")
         order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1)
 
-    near = asked.groupBy("vector").agg(F.min_by(F.struct("cell", "annulus", "distance"), F.struct("gap", "distance", "cell", "annulus")).alias("x"))
-    near = near.select("vector", "x.*").withColumn("part", F.pmod(F.xxhash64("vector"), F.lit(groups)).cast("int"))
+    nearest = F.array_min(F.transform("rings", lambda x: F.struct(gap(x).alias("gap"), "distance", "cell", x["annulus"].alias("annulus"))))
+    near = asked.groupBy("query").agg(F.min(nearest).alias("x")).select("query", "x.cell", "x.annulus", "x.distance")
     first = search(near.withColumn("bound", F.lit(float("inf")))).where(F.col("rank") == k + 1)
     width = F.lit(longest**2) - 2 * F.col("score")
-    asked = asked.join(first.select(F.col("query").alias("vector"), width.alias("width")), "vector", "left")
-    own2 = rows.where("is_query").select("vector", "norm2").distinct()
-    asked = asked.join(own2, "vector").withColumn("bound", F.coalesce(F.sqrt(F.greatest(F.lit(0.0), F.col("width") + F.col("norm2"))), F.lit(float("inf"))))
-    best = search(asked.where(F.col("gap") <= F.col("bound") + 1e-6 * (1 + longest)))
+    bounded = asked.join(first.select("query", width.alias("width")), "query", "left")
+    # A first annulus of too few rows gives no bound.
+    bound = F.when(F.col("width").isNotNull(), F.sqrt(F.greatest(F.lit(0.0), F.col("width") + F.col("norm2")))).otherwise(F.lit(float("inf")))
+    bounded = bounded.withColumn("bound", bound)
+    within = F.filter("rings", lambda x: gap(x) <= F.col("bound") + 1e-6 * (1 + longest))
+    best = search(bounded.select("query", "cell", "distance", "bound", F.explode(within["annulus"]).alias("annulus")))
     best = best.groupBy("query").agg(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("low"), "id"))).alias("best"))
 
     # Drop the query's own row from its vector's matches, then keep k.
     mine = F.struct((-F.col("norm2").cast("long")).alias("low"), F.col("id"))
     own = F.array_position("best", mine)
     others = F.filter("best", lambda x, i: (own == 0) | (i + 1 != own))
-    answers = rows.where("is_query").join(best, F.col("vector") == F.col("query"))
+    answers = rows.where("is_query").join(best.join(queries.select("query", "vector"), "query"), "vector")
     answers = answers.select(F.col("id").alias("query_id"), F.posexplode(F.slice(others, 1, k)))
     return answers.select("query_id", (F.col("pos") + 1).alias("rank"), F.col("col.id").alias(id_col), (-F.col("col.low")).alias("score"))
 

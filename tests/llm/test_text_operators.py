@@ -198,7 +198,10 @@ def test_leaks_with_changed_words(spark):
     assert found.where("doc_id = item_id").count() >= 1498
 
 
-def test_nearest_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("annulus, together", [(nearest_vectors.ANNULUS_ROWS, nearest_vectors.QUERIES_AT_ONCE), (6, 9)])
+def test_nearest_vectors_equal_brute_force(spark, monkeypatch, annulus, together):
+    monkeypatch.setattr(nearest_vectors, "ANNULUS_ROWS", annulus)
+    monkeypatch.setattr(nearest_vectors, "QUERIES_AT_ONCE", together)
     made = np.random.default_rng(4)
     rows = [(i, v.tolist()) for i, v in enumerate(made.normal(size=(400, 8)))]
     rows += [(400 + i, rows[0][1]) for i in range(100)] + [(900, None), (901, [1.0] * 7 + [None]), (902, [float("nan")] * 8), (903, [1.0]), (20, rows[20][1])]
@@ -212,6 +215,13 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_nearest_vectors_of_few_rows(spark):
+    few = spark.createDataFrame([(0, [1.0, 2.0]), (1, [3.0, 4.0])], "vec_id long, embedding array<double>")
+    search = lambda rows: [tuple(x) for x in nearest_vectors.top_inner_products(rows, F.col("vec_id") == 0).collect()]
+    assert search(few) == [(0, 1, 1, 65536 * 11)]
+    assert search(few.limit(0)) == search(few.where("vec_id = 1")) == search(few.where("vec_id = 0")) == []
+
+
 def test_licences(spark, odd_docs):
     notes = {400: "Released under the MIT License.\n" + prose(1), 401: prose(2) + "\nLicensed under the Apache License, Version 2.0.", 402: "All rights reserved."}
     docs = odd_docs.unionByName(spark.createDataFrame(list(notes.items()), "doc_id long, text string"), True)
