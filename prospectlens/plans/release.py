@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.spread import join_spread
 from ..operators.summaries import KEY
 
 #: What can give a person away when it is rare, in the order in which it is kept longest.
@@ -59,12 +58,12 @@ def released_people(constituent: DataFrame, secret: str, least: int = 10) -> Dat
     """Everyone who can be released, with `person_key` and the traits to show; the original id is still there to find their rows."""
     people = latest_traits(constituent)
     placed = people.select(KEY, F.struct(*TRAITS).alias("traits"))
-    return join_spread(placed, safe_traits(people, least), ["traits"]).select(KEY, person_key(secret).alias("person_key"), "released.*")
+    return placed.join(safe_traits(people, least), "traits").select(KEY, person_key(secret).alias("person_key"), "released.*")
 
 
 def released_rows(table: str, rows: DataFrame, people: DataFrame) -> DataFrame:
     """The rows of released people under their `person_key`, without anything that names somebody."""
-    return join_spread(rows, people.select(KEY, "person_key"), [KEY]).select("person_key", *RELEASED[table])
+    return rows.join(people.select(KEY, "person_key"), KEY).select("person_key", *RELEASED[table])
 
 
 def release_report(people: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
