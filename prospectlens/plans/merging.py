@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.spread import join_spread
 from ..operators.summaries import KEY
 
 #: Columns of a combined person that reports show.
@@ -28,10 +27,10 @@ def combined_people(constituent: DataFrame, id_map: DataFrame) -> DataFrame:
 def with_surviving_ids(rows: DataFrame, id_map: DataFrame) -> DataFrame:
     """The same rows with every id on file replaced by its surviving id; ids not on file stay.
 
-    Only ids that change are looked up, and a much repeated id is dealt over many tasks.
+    Only ids that change are looked up.
     """
     changed = id_map.where(F.col(KEY) != F.col("surviving_id")).select(KEY, F.col("surviving_id").alias("_surviving_id"))
-    return (join_spread(rows, changed, [KEY], "left").withColumn(KEY, F.coalesce("_surviving_id", KEY))
+    return (rows.join(changed, KEY, "left").withColumn(KEY, F.coalesce("_surviving_id", KEY))
             .select(*rows.columns))
 
 

@@ -1,6 +1,7 @@
 """Physical-plan properties that matter at scale."""
 
-from prospectlens.plans import activity, jobs, model, release
+from prospectlens.operators.identity import person_id_map
+from prospectlens.plans import activity, jobs, merging, model, release
 from prospectlens.sources import loaders
 
 
@@ -64,3 +65,9 @@ def test_released_rows_copy_no_person(spark, sf_small):
     people = release.released_people(tables["constituent"], "made-up secret for the test").checkpoint()
     for table in release.RELEASED:
         assert "Generate" not in _plan(release.released_rows(table, tables[table], people)), table
+
+
+def test_surviving_ids_are_looked_up_without_copies(spark, sf_small):
+    tables = jobs.tables(spark, sf_small)
+    id_map = person_id_map(tables["constituent"]).checkpoint()
+    assert "Generate" not in _plan(merging.with_surviving_ids(tables["gift"], id_map))
