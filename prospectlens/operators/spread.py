@@ -1,4 +1,4 @@
-"""Joins that no frequent key can clog."""
+"""Selections that no frequent key can clog."""
 
 from __future__ import annotations
 
@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from .components import SPREAD
 
+#: A key with more than this share of all rows is frequent.
+FREQUENT = 0.005
 
-def join_spread(rows: DataFrame, facts: DataFrame, keys: list[str], how: str = "inner", spread: int = SPREAD) -> DataFrame:
-    """Joins `rows` to `facts`, which has few rows for each key.
 
-    The rows of one key are dealt over `spread` tasks by a hash of all their columns, and its
-    facts are copied to each of them.  So one key may hold a large share of all rows, also
-    where the facts are too many to send to every executor.
+def dealt(rows: DataFrame, keys: DataFrame, key: str, spread: int = SPREAD) -> tuple[DataFrame, DataFrame]:
+    """Both with a column `_part`: the rows of a frequent key are dealt over `spread` parts, and only such a key is copied to each.
+
+    Frequent keys are found first, in a pass over the key column.
     """
-    placed = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(spread)).cast("int"))
-    copies = facts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    return placed.join(copies, [*keys, "_part"], how).drop("_part")
+    frequent = F.col(key).isin(rows.stat.freqItems([key], FREQUENT).first()[0])
+    placed = rows.withColumn("_part", F.when(frequent, F.pmod(F.xxhash64(*rows.columns), F.lit(spread))).otherwise(0).cast("int"))
+    parts = F.when(frequent, F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
+    return placed, keys.select(key, F.explode(parts).alias("_part"))
+
+
+def rows_of(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose `key` is among `keys`, also where one key holds a large share of all rows."""
+    placed, copies = dealt(rows, keys, key)
+    return placed.join(copies, [key, "_part"], "left_semi").drop("_part")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ModelConfig
 from ..operators.scoring import best_combined_scores, eligible_constituents
-from ..operators.spread import join_spread
+from ..operators.spread import rows_of
 from ..operators.summaries import KEY, giving_summary, hard_credit
 from ..sources.tables import replace_table, table_exists
 
@@ -39,7 +39,7 @@ def visit_briefings(tables: dict[str, DataFrame], config: ModelConfig = DEFAULT_
     pairs = (assignment.where((F.col("status") == "Active") & F.col("assigned_to").isNotNull()).select("assigned_to", KEY).distinct())
     people = pairs.select(KEY).distinct()
     constituent, gift, engagement, external = (
-        join_spread(tables[x], people, [KEY], "left_semi") for x in ("constituent", "gift", "engagement", "external_giving"))
+        rows_of(tables[x], people, KEY) for x in ("constituent", "gift", "engagement", "external_giving"))
     names = (eligible_constituents(constituent).groupBy(KEY).agg(F.max(F.struct("updated_at", "full_name")).alias("latest"))
              .select(KEY, F.col("latest.full_name").alias("full_name")))
     gifts = latest_entries(hard_credit(gift), GIFT_FIELDS, "last_gifts")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prospectlens.operators.identity import person_id_map
+from prospectlens.operators.spread import dealt, rows_of
 from prospectlens.plans import merging, model, refresh, release
 from prospectlens.sources import loaders
 
@@ -101,6 +102,18 @@ def test_released_rows_name_nobody(odd):
     assert report.agg(F.sum("gifts")).first()[0] == stored["gift"].count() and report.count() == len(keys)
 
 
+def test_only_frequent_people_are_copied_to_many_tasks(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") % 2 == 0, "roll-up").otherwise(F.col("id").cast("string")).alias("constituent_id"), "id")
+    touched = rows.where("id % 5 = 0").select("constituent_id").distinct()
+    placed, copies = dealt(rows, touched, "constituent_id")
+    assert placed.where("constituent_id = 'roll-up'").select("_part").distinct().count() == 32
+    assert touched.count() + 31 <= copies.count() < 5 * touched.count()
+    found = rows_of(rows, touched, "constituent_id")
+    assert found.columns == rows.columns
+    assert sorted(x["id"] for x in found.collect()) == [i for i in range(20_000) if i % 2 == 0 or i % 5 == 0]
+    assert rows_of(rows.limit(0), touched, "constituent_id").count() == 0
+
+
 class Stopped(Exception):
     pass
 
