@@ -71,3 +71,8 @@ def test_surviving_ids_are_looked_up_without_copies(spark, sf_small):
     tables = jobs.tables(spark, sf_small)
     id_map = person_id_map(tables["constituent"]).checkpoint()
     assert "Generate" not in _plan(merging.with_surviving_ids(tables["gift"], id_map))
+
+
+def test_segments_do_not_score_people_again(spark, sf_small):
+    plan = _plan(jobs.prospect_segmentation_job(spark, sf_small))
+    assert "gift.parquet" not in plan and "constituent.parquet" not in plan
