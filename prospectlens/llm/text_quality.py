@@ -48,7 +48,7 @@ def text_features(text: bytes) -> np.ndarray:
 def fit_non_negative_risk(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 500, rate: float = 0.1,
                           penalty: float = 1e-4) -> np.ndarray:
     """Weights (the last is the constant) that minimise the non-negative unbiased risk with logistic loss."""
-    good, unlabelled = (np.column_stack((x, np.ones(len(x)))).astype(np.float32) for x in (good, unlabelled))
+    good, unlabelled = (np.column_stack((x.astype(np.float32), np.ones(len(x), np.float32))) for x in (good, unlabelled))
     weight, first, second = np.zeros(good.shape[1], dtype=np.float32), 0.0, 0.0
     for step in range(1, steps + 1):
         on_good, on_rest = good @ weight, unlabelled @ weight
@@ -71,6 +71,23 @@ def _matrix(rows) -> np.ndarray:
     return np.frombuffer(b"".join(rows), dtype=np.uint8).reshape(-1, FEATURES) / 255.0
 
 
+def _drawn(rows: DataFrame, most: int) -> np.ndarray:
+    """Features of the `most` rows with the least hashes, in their order.
+
+    Rows are first counted by the leading bits of their hash.  So only rows near the front are sorted, and
+    what reaches the driver does not grow with the number of partitions, each of which would send as many as asked for.
+    """
+    drawn = F.xxhash64("id", "features")
+    lead = F.shiftright(drawn, 52)
+    last, before = 0, 0
+    for last, n in sorted(map(tuple, rows.groupBy(lead.alias("lead")).count().collect())):
+        before += n
+        if before >= most:
+            break
+    first = rows.where(lead <= last).orderBy(drawn).select("features").limit(most)
+    return _matrix(x[0] for x in first.collect()).astype(np.float32)
+
+
 def _scored(rows: DataFrame, weight: np.ndarray) -> DataFrame:
     def score(batches):
         for batch in batches:
@@ -118,9 +135,7 @@ def score_quality(docs: DataFrame, trusted: DataFrame, max_fit_rows: int = 5_000
     described = rows.mapInArrow(describe, T.StructType([rows.schema["id"], T.StructField("features", T.BinaryType())]))
     known = trusted.select(F.col(id_col).alias("id"), F.lit(True).alias("known")).distinct()
     described = described.join(known, "id", "left").select("id", "features", F.col("known").isNotNull().alias("trusted")).checkpoint()
-    drawn = F.xxhash64("id", "features")
-    good = _matrix(x[0] for x in described.where("trusted").orderBy(drawn).select("features").limit(max_fit_rows).collect())
-    rest = _matrix(x[0] for x in described.orderBy(drawn).select("features").limit(max_fit_rows).collect())
+    good, rest = _drawn(described.where("trusted"), max_fit_rows), _drawn(described, max_fit_rows)
     weight = np.zeros(FEATURES + 1)
     if len(good):
         separating = fit_non_negative_risk(good, rest, 0.5, steps=200)

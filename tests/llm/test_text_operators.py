@@ -135,6 +135,15 @@ def test_quality_separates_held_out_text(spark, odd_docs):
     assert text_quality.score_quality(odd_docs.limit(0), trusted).count() == 0
 
 
+def test_quality_is_fitted_on_the_rows_of_least_hash(spark):
+    rows = spark.range(3000, numPartitions=7).select(
+        "id", F.expr(f"cast(rpad(cast(id as string), {text_quality.FEATURES}, 'x') as binary)").alias("features"))
+    for most in (0, 1, 40, 5000):
+        expected = [x[0] for x in rows.orderBy(F.xxhash64("id", "features")).select("features").limit(most).collect()]
+        found = text_quality._drawn(rows, most)
+        assert np.array_equal(np.rint(found * 255).astype(np.uint8).tobytes(), b"".join(map(bytes, expected)))
+
+
 def grouped(texts, percent):
     """Groups by comparing all pairs of shingle sets."""
     sets = []
